@@ -21,6 +21,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import in_range, lookback_range, parse_moment, slot_label
+from slotwatch.functions.numeric import round1
 from slotwatch.functions.text import alert_message, percent_text, time_text, value_text
 from slotwatch.operators import rollup, scoring
 from slotwatch.settings import SLICE_KEYS, DetectorSettings
@@ -109,6 +110,10 @@ class Check:
     def sample_rows(self) -> DataFrame:
         return scoring.sample_rows(self.long, self.targets, self.keys, self.settings)
 
+    def sample_rows_all(self) -> DataFrame:
+        """Sample rows, keeping targets without any sample (NULL h_* columns)."""
+        return scoring.sample_rows(self.long, self.targets, self.keys, self.settings, how="left")
+
     @cached_property
     def scored(self) -> DataFrame:
         return scoring.score(self.long, self.targets, self.keys, self.settings)
@@ -263,3 +268,50 @@ def slice_current_alerts(spark: SparkSession, data_dir: str, as_of=None) -> Data
     """The check at as_of run for every (os, source, country) slice at once."""
     check = Check(spark, data_dir, as_of, keys=SLICE_KEYS)
     return check.alerts.select(*SLICE_KEYS, "ts", "metric", "value", "detector", "side", "deviation")
+
+
+def approx_iqr_band(spark: SparkSession, data_dir: str, as_of=None, accuracy: int = 10000) -> DataFrame:
+    """IQR band from sketched quartiles (rank error about n / accuracy) instead of exact ones.
+
+    percentile_approx keeps a bounded-size sketch per group, so this suits many
+    series with long histories where exact quantiles would hold every value.
+    """
+    rows = Check(spark, data_dir, as_of).sample_rows_all()
+    q = rows.groupBy("metric").agg(
+        F.count("h_value").alias("n"),
+        F.percentile_approx("h_value", [0.25, 0.75], accuracy).alias("q"),
+    )
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    return q.select(
+        "metric",
+        "n",
+        q1.alias("q1"),
+        q3.alias("q3"),
+        round1(q1 - (q3 - q1)).alias("low"),
+        round1(q3 + (q3 - q1)).alias("up"),
+    )
+
+
+def database_metric_extract(
+    spark: SparkSession,
+    url: str,
+    as_of,
+    feed_table: str = "feed_actions",
+    message_table: str = "message_actions",
+    parts: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """The wide metrics of as_of's range, rolled up from logs that live in a relational database.
+
+    Only rows inside the range leave the database (the range predicate runs
+    there, in `parts` parallel slices); the roll-up runs on Spark.
+    """
+    from slotwatch.sources.database import read_time_range
+
+    settings = DetectorSettings()
+    start, end = lookback_range(parse_moment(as_of), settings.bucket_minutes, settings.lookback_days)
+    feed = read_time_range(spark, url, feed_table, start, end, parts, properties=properties)
+    msgs = read_time_range(spark, url, message_table, start, end, parts, properties=properties)
+    feed = feed.select("time", "user_id", "action")
+    msgs = msgs.select("time", "user_id")
+    return rollup.merged_metrics(feed, msgs).select(*rollup.WIDE_COLS)
