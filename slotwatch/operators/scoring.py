@@ -89,16 +89,27 @@ def sample_arrays(
     settings: DetectorSettings = DetectorSettings(),
     carry: Sequence[str] = ("event_date", "hm", "slot", "value"),
 ) -> DataFrame:
-    """One row per target with the sorted mean sample and the sorted IQR sample."""
+    """One row per target with the sample statistics both bands need.
+
+    The statistics are computed in the aggregate's result expressions, so the
+    array folds run once per target and no later filter can be pushed below
+    them (which would evaluate them twice).
+    """
     rows = sample_rows(history, targets, keys, settings, how="left")
+    mean_xs = F.array_sort(F.collect_list(F.when(F.col("offset") == 0, F.col("h_value"))))
+    iqr_xs = F.array_sort(F.collect_list("h_value"))
     return rows.groupBy(*keys, "metric", "ts", *carry).agg(
-        F.array_sort(F.collect_list(F.when(F.col("offset") == 0, F.col("h_value")))).alias("mean_xs"),
-        F.array_sort(F.collect_list("h_value")).alias("iqr_xs"),
+        F.size(mean_xs).cast("long").alias("mean_n"),
+        ordered_mean(mean_xs).alias("mean"),
+        ordered_std(mean_xs, ordered_mean(mean_xs)).alias("std"),
+        F.size(iqr_xs).cast("long").alias("iqr_n"),
+        interpolated_quantile(iqr_xs, 0.25).alias("q1"),
+        interpolated_quantile(iqr_xs, 0.75).alias("q3"),
     )
 
 
 def with_bands(samples: DataFrame, settings: DetectorSettings = DetectorSettings(), iqr_multiplier=None) -> DataFrame:
-    """Add both bands from the sample arrays.
+    """Add both bands from the sample statistics.
 
     Mean band: round1(mean - std - margin * mean) .. round1(mean + std + margin * mean),
     mean and sample std as ordered folds; NULL below two values.
@@ -109,17 +120,13 @@ def with_bands(samples: DataFrame, settings: DetectorSettings = DetectorSettings
     k = iqr_multiplier if iqr_multiplier is not None else F.lit(float(settings.iqr_multiplier))
     mean, std = F.col("mean"), F.col("std")
     q1, q3 = F.col("q1"), F.col("q3")
-    return (
-        samples.withColumn("mean_n", F.size("mean_xs").cast("long"))
-        .withColumn("mean", ordered_mean("mean_xs"))
-        .withColumn("std", ordered_std("mean_xs", "mean"))
-        .withColumn("mean_low", F.when(std.isNotNull(), round1(mean - std - margin * mean)))
-        .withColumn("mean_up", F.when(std.isNotNull(), round1(mean + std + margin * mean)))
-        .withColumn("iqr_n", F.size("iqr_xs").cast("long"))
-        .withColumn("q1", interpolated_quantile("iqr_xs", 0.25))
-        .withColumn("q3", interpolated_quantile("iqr_xs", 0.75))
-        .withColumn("iqr_low", round1(q1 - k * (q3 - q1)))
-        .withColumn("iqr_up", round1(q3 + k * (q3 - q1)))
+    return samples.withColumns(
+        {
+            "mean_low": F.when(std.isNotNull(), round1(mean - std - margin * mean)),
+            "mean_up": F.when(std.isNotNull(), round1(mean + std + margin * mean)),
+            "iqr_low": round1(q1 - k * (q3 - q1)),
+            "iqr_up": round1(q3 + k * (q3 - q1)),
+        }
     )
 
 

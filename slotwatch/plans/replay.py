@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import parse_moment, slot_of
 from slotwatch.operators import rollup, scoring
+from slotwatch.session import shared
 from slotwatch.settings import METRICS, SLICE_KEYS, DetectorSettings
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
 
@@ -73,7 +74,9 @@ class Replay:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return rollup.merged_metrics(self.feed, self.messages, self.settings.bucket_minutes, self.keys)
+        # Targets, samples and the current bucket all read the small rolled-up
+        # table: compute it once and cut the lineage (reliable checkpoint).
+        return shared(rollup.merged_metrics(self.feed, self.messages, self.settings.bucket_minutes, self.keys))
 
     @cached_property
     def long(self) -> DataFrame:

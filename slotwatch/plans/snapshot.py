@@ -24,6 +24,7 @@ from slotwatch.functions.buckets import in_range, lookback_range, parse_moment,
 from slotwatch.functions.numeric import round1
 from slotwatch.functions.text import alert_message, percent_text, time_text, value_text
 from slotwatch.operators import rollup, scoring
+from slotwatch.session import shared
 from slotwatch.settings import SLICE_KEYS, DetectorSettings
 from slotwatch.sources.logs import read_feed_actions, read_message_actions, read_metric_catalog
 
@@ -84,7 +85,9 @@ class Check:
     # -- metric tables ------------------------------------------------------
     @cached_property
     def wide(self) -> DataFrame:
-        return rollup.merged_metrics(self.feed, self.messages, self.settings.bucket_minutes, self.keys)
+        # Targets, samples and the current bucket all read the small rolled-up
+        # table: compute it once and cut the lineage (reliable checkpoint).
+        return shared(rollup.merged_metrics(self.feed, self.messages, self.settings.bucket_minutes, self.keys))
 
     @cached_property
     def long(self) -> DataFrame:

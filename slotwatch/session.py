@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +32,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate table that several branches read.
+
+    A reliable checkpoint in the shared folder: computed once, read by every
+    branch (self-joins included), and recoverable after losing an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_session(app: str = "slotwatch", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A session configured the way the jobs expect (UTC clock, adaptive execution, no UI)."""
     return (
