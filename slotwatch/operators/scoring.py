@@ -46,7 +46,9 @@ def sample_rows(
 ) -> DataFrame:
     """Every (target, sample value) pair.
 
-    history: keys, metric, ts, event_date, hm, slot, value (NULL values are ignored).
+    history: keys, metric, ts, event_date, hm, slot, value (NULL values are ignored);
+    optionally valid_from / valid_to, when a bucket is known in versions valid
+    for targets scored in [valid_from, valid_to).
     targets: keys, metric, ts, event_date, slot, history_from (plus any carried columns).
     Output: the target columns, ``offset`` (slot step), and h_ts, h_date, h_hm, h_slot, h_value.
     With how="left" a target without any sample keeps one row with NULL h_* columns per offset.
@@ -57,10 +59,12 @@ def sample_rows(
         targets.withColumn("offset", F.explode(F.array(*[F.lit(k) for k in offsets])))
         .withColumn("n_slot", F.pmod(F.col("slot") + F.col("offset"), F.lit(slots)))
     )
+    versioned = "valid_from" in history.columns
     h = (
         history.where(F.col("value").isNotNull())
         .select(
             *[F.col(k).alias(f"h_{k}") for k in keys],
+            *([F.col("valid_from").alias("h_valid_from"), F.col("valid_to").alias("h_valid_to")] if versioned else []),
             F.col("metric").alias("h_metric"),
             F.col("ts").alias("h_ts"),
             F.col("event_date").alias("h_date"),
@@ -77,8 +81,13 @@ def sample_rows(
         & (t["n_slot"] == h["h_slot"])
         & (h["h_date"] >= t["history_from"])
     )
+    if versioned:
+        # a history bucket known in several versions: use the one current when the target is scored
+        cond = cond & (t["ts"] >= h["h_valid_from"]) & (h["h_valid_to"].isNull() | (t["ts"] < h["h_valid_to"]))
     joined = t.join(h, cond, how)
     drop = [f"h_{k}" for k in keys] + ["h_metric", "lag_days", "h_t_date", "n_slot"]
+    if versioned:
+        drop += ["h_valid_from", "h_valid_to"]
     return joined.drop(*drop)
 
 
@@ -176,6 +185,7 @@ def alert_rows(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "ts",
         "event_date",
         "hm",
+        "slot",
         "metric",
         "value",
         F.when(iqr, F.lit("iqr")).otherwise(F.lit("mean")).alias("detector"),
