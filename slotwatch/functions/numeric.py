@@ -36,7 +36,7 @@ def nan_to_null(x) -> Column:
 
 def sorted_sample(values) -> Column:
     """Ascending array of a group's non-NULL values (aggregate expression)."""
-    return F.array_sort(F.collect_list(_col(values)))
+    return F.sort_array(F.collect_list(_col(values)))
 
 
 def ordered_sum(xs) -> Column:
@@ -50,9 +50,18 @@ def ordered_mean(xs) -> Column:
 
 
 def ordered_std(xs, mean) -> Column:
-    """Sample standard deviation (n - 1) as a fold over the sorted array; NULL below two values."""
+    """Sample standard deviation (n - 1) as a fold over the sorted array; NULL below two values.
+
+    The mean travels in the accumulator, so it is evaluated once, not per element.
+    """
     xs, mean = _col(xs), _col(mean)
-    squares = F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    start = F.struct(mean.alias("m"), F.lit(0.0).alias("ss"))
+    squares = F.aggregate(
+        xs,
+        start,
+        lambda acc, x: F.struct(acc["m"].alias("m"), (acc["ss"] + (x - acc["m"]) * (x - acc["m"])).alias("ss")),
+        lambda acc: acc["ss"],
+    )
     return F.when(F.size(xs) >= 2, F.sqrt(squares / (F.size(xs) - 1)))
 
 

@@ -22,13 +22,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from slotwatch.functions.numeric import interpolated_quantile, ordered_mean, ordered_std, round1
+from slotwatch.functions.buckets import hm_label, slot_of
+from slotwatch.functions.numeric import interpolated_quantile, nan_to_null, ordered_mean, ordered_std, round1
+from slotwatch.operators import seasonal_kernel
+from slotwatch.operators.seasonal_kernel import score_check_date
 from slotwatch.functions.verdicts import verdict_columns
 from slotwatch.settings import DetectorSettings
 
+# The grouped-map kernel runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(seasonal_kernel)
+
 
 def _series_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], right_prefix: str):
     cond = left["metric"] == right[f"{right_prefix}metric"]
@@ -100,20 +108,32 @@ def sample_arrays(
 ) -> DataFrame:
     """One row per target with the sample statistics both bands need.
 
-    The statistics are computed in the aggregate's result expressions, so the
-    array folds run once per target and no later filter can be pushed below
-    them (which would evaluate them twice).
+    Each sample is sorted once, inside the aggregate (sort_array, a compiled
+    comparator); the statistics then read the sorted arrays by index or with
+    short folds.
     """
     rows = sample_rows(history, targets, keys, settings, how="left")
-    mean_xs = F.array_sort(F.collect_list(F.when(F.col("offset") == 0, F.col("h_value"))))
-    iqr_xs = F.array_sort(F.collect_list("h_value"))
-    return rows.groupBy(*keys, "metric", "ts", *carry).agg(
-        F.size(mean_xs).cast("long").alias("mean_n"),
-        ordered_mean(mean_xs).alias("mean"),
-        ordered_std(mean_xs, ordered_mean(mean_xs)).alias("std"),
-        F.size(iqr_xs).cast("long").alias("iqr_n"),
-        interpolated_quantile(iqr_xs, 0.25).alias("q1"),
-        interpolated_quantile(iqr_xs, 0.75).alias("q3"),
+    arrays = rows.groupBy(*keys, "metric", "ts", *carry).agg(
+        F.sort_array(F.collect_list(F.when(F.col("offset") == 0, F.col("h_value")))).alias("mean_xs"),
+        F.sort_array(F.collect_list("h_value")).alias("iqr_xs"),
+    )
+    return sample_statistics(arrays, keys, carry)
+
+
+def sample_statistics(arrays: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """mean_n, mean, std, iqr_n, q1, q3 from the sorted sample arrays (each array sorted once)."""
+    with_mean = arrays.withColumn("mean", ordered_mean("mean_xs"))
+    return with_mean.select(
+        *keys,
+        "metric",
+        "ts",
+        *carry,
+        F.size("mean_xs").cast("long").alias("mean_n"),
+        "mean",
+        ordered_std("mean_xs", "mean").alias("std"),
+        F.size("iqr_xs").cast("long").alias("iqr_n"),
+        interpolated_quantile("iqr_xs", 0.25).alias("q1"),
+        interpolated_quantile("iqr_xs", 0.75).alias("q3"),
     )
 
 
@@ -215,3 +235,75 @@ def fired_bands(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .where(F.col("b").isNotNull())
         .select(*keys, "ts", "metric", "b.*")
     )
+
+
+def grouped_sample_statistics(
+    history: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str] = (),
+    settings: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
+    """The statistics of sample_arrays, computed per (series, check date) group.
+
+    For scoring every bucket of a period: each non-NULL history bucket is sent
+    to the ``lookback_days`` check dates that read it (check date = date of
+    ts + bucket), targets to their own check date, and one grouped-map call
+    scores all targets of a (slice, check date), metric by metric, from a
+    dates x slots matrix.
+    A group holds at most (lookback_days + 1) x slots_per_day rows whatever
+    the data volume, and the shuffle carries each bucket lookback_days times
+    instead of each target's whole sample.
+    Targets need history_from >= check date - lookback_days (true for the replay).
+    """
+    s = settings
+    check_day = F.unix_date(F.to_date(F.timestamp_add("MINUTE", F.lit(s.bucket_minutes), F.col("ts"))))
+    t = targets.select(
+        *keys, "metric", "ts", F.unix_date("event_date").alias("day"), "slot", "value",
+        F.unix_date("history_from").alias("from_day"), check_day.alias("check_day"), F.lit(1).alias("role"),
+    )
+    h = (
+        history.where(F.col("value").isNotNull())
+        .select(
+            *keys, "metric", "ts", F.unix_date("event_date").alias("day"), "slot", "value",
+            F.lit(None).cast("int").alias("from_day"),
+            F.explode(F.sequence(F.lit(1), F.lit(s.lookback_days))).alias("lag"),
+            F.lit(0).alias("role"),
+        )
+        .withColumn("check_day", F.col("day") + F.col("lag"))
+        .drop("lag")
+    )
+    rows = h.unionByName(t)
+    key_fields = [f for f in targets.schema.fields if f.name in keys]
+    schema = StructType(
+        [*key_fields]
+        + [
+            StructField("metric", StringType()),
+            StructField("ts", TimestampNTZType()),
+            StructField("value", DoubleType()),
+            StructField("mean_n", LongType()),
+            StructField("mean", DoubleType()),
+            StructField("std", DoubleType()),
+            StructField("iqr_n", LongType()),
+            StructField("q1", DoubleType()),
+            StructField("q3", DoubleType()),
+        ]
+    )
+    key_names, slots, lookback, offsets = list(keys), s.slots_per_day, s.lookback_days, s.neighbor_offsets()
+
+    def score_group(pdf):
+        return score_check_date(pdf, key_names, slots, lookback, offsets)
+
+    out = rows.groupBy(*keys, "check_day").applyInPandas(score_group, schema)
+    return out.select(
+        *keys,
+        "metric",
+        "ts",
+        F.to_date("ts").alias("event_date"),
+        hm_label("ts").alias("hm"),
+        slot_of("ts", s.bucket_minutes).alias("slot"),
+        *[nan_to_null(c).alias(c) for c in ("value",)],
+        "mean_n",
+        *[nan_to_null(c).alias(c) for c in ("mean", "std")],
+        "iqr_n",
+        *[nan_to_null(c).alias(c) for c in ("q1", "q3")],
+    )

@@ -171,7 +171,7 @@ def with_forecast_band(fits: DataFrame, keys: Sequence[str], draws: int = 10, se
     drawn = fits.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).withColumn(
         "sim", F.col("forecast") + F.col("sigma") * z
     )
-    xs = F.array_sort(F.collect_list("sim"))
+    xs = F.sort_array(F.collect_list("sim"))
     return drawn.groupBy(*keys, "metric", "ts").agg(
         round1(interpolated_quantile(xs, 0.025)).alias("hw_low"),
         round1(interpolated_quantile(xs, 0.975)).alias("hw_up"),

@@ -100,7 +100,7 @@ class Replay:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return scoring.sample_arrays(self.long, self.targets, self.keys, self.settings)
+        return scoring.grouped_sample_statistics(self.long, self.targets, self.keys, self.settings)
 
     @cached_property
     def scored(self) -> DataFrame:
