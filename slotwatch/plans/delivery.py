@@ -24,6 +24,38 @@ from slotwatch.sources.logs import read_alert_log, read_metric_catalog
 
 OUTBOX_COLS = ALERT_COLS + ("message", "chart")
 
+# Reference SQL (DuckDB dialect) for the delivery-log reports.
+ALERT_LOG_DEDUP_SQL = r"""
+WITH l AS (
+    SELECT alert_ts, lower(regexp_replace(metric, '^\s+|\s+$', '', 'g')) AS metric,
+           detector, side, value, deviation, chat, sent_at
+    FROM alert_log),
+r AS (
+    SELECT *, ROW_NUMBER() OVER (
+                  PARTITION BY alert_ts, metric
+                  ORDER BY sent_at, detector NULLS FIRST, side NULLS FIRST, value NULLS FIRST,
+                           deviation NULLS FIRST, chat NULLS FIRST) AS rn,
+              COUNT(*) OVER (PARTITION BY alert_ts, metric) AS deliveries
+    FROM l),
+g AS (
+    SELECT alert_ts, metric, COUNT(DISTINCT sent_at) - 1 AS retries FROM l GROUP BY alert_ts, metric)
+SELECT r.alert_ts, r.metric, detector, side, value, deviation, chat, sent_at AS first_sent_at,
+       deliveries, retries
+FROM r JOIN g ON r.alert_ts = g.alert_ts AND r.metric = g.metric
+WHERE rn = 1
+"""
+
+DELIVERY_LATENCY_SQL = f"""
+WITH d AS ({ALERT_LOG_DEDUP_SQL}),
+x AS (
+    SELECT CAST(alert_ts AS DATE) AS event_date, chat, retries,
+           (epoch_us(first_sent_at) - epoch_us(alert_ts + INTERVAL 15 MINUTE)) / 1e6 AS delay_s
+    FROM d)
+SELECT event_date, chat, COUNT(*) AS alerts, MIN(delay_s) AS min_delay_s, MAX(delay_s) AS max_delay_s,
+       AVG(delay_s) AS avg_delay_s, COUNT(*) FILTER (WHERE retries > 0) AS retried
+FROM x GROUP BY event_date, chat
+"""
+
 
 def normalized_metric(c="metric"):
     """Metric code trimmed of surrounding white space and lower-cased ('CTR' is 'ctr')."""
@@ -69,16 +101,17 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of_list: Sequence | None
 def alert_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery log cleaned to one row per (alert_ts, metric) with delivery counts."""
     log = read_alert_log(spark, data_dir).withColumn("metric", normalized_metric())
-    first = F.min_by(F.struct("detector", "side", "value", "deviation", "chat"), "sent_at")
+    # The earliest delivery; should two rows share that sent_at, the smallest
+    # (NULLs first) of them, so that reruns pick the same row.
+    first = F.min(F.struct(F.col("sent_at").alias("first_sent_at"), "detector", "side", "value", "deviation", "chat"))
     return (
         log.groupBy("alert_ts", "metric")
         .agg(
             first.alias("f"),
-            F.min("sent_at").alias("first_sent_at"),
             F.count(F.lit(1)).alias("deliveries"),
             (F.count_distinct("sent_at") - 1).alias("retries"),
         )
-        .select("alert_ts", "metric", "f.*", "first_sent_at", "deliveries", "retries")
+        .select("alert_ts", "metric", "f.detector", "f.side", "f.value", "f.deviation", "f.chat", "f.first_sent_at", "deliveries", "retries")
     )
 
 

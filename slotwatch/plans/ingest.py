@@ -26,6 +26,34 @@ QUARANTINE_COLS = (
 )
 
 
+def _quality_sql(log: str, table: str, unknown_action: str) -> str:
+    return f"""
+    SELECT a.log, a.date, a.rows, a.null_time, a.clock_ahead,
+           a.rows - d1.n AS exact_repeats, d1.n - d2.n AS redeliveries, a.null_user, a.unknown_action
+    FROM (SELECT '{log}' AS log, CAST(received_at AS DATE) AS date, COUNT(*) AS rows,
+                 COUNT(*) FILTER (WHERE time IS NULL) AS null_time,
+                 COUNT(*) FILTER (WHERE time > received_at) AS clock_ahead,
+                 COUNT(*) FILTER (WHERE user_id IS NULL) AS null_user,
+                 COUNT(*) FILTER (WHERE {unknown_action}) AS unknown_action
+          FROM {table} GROUP BY 2) a
+    JOIN (SELECT date, COUNT(*) AS n
+          FROM (SELECT DISTINCT CAST(received_at AS DATE) AS date, * FROM {table}) GROUP BY date) d1
+      ON a.date = d1.date
+    JOIN (SELECT date, COUNT(*) AS n
+          FROM (SELECT DISTINCT CAST(received_at AS DATE) AS date, * EXCLUDE (received_at) FROM {table})
+          GROUP BY date) d2
+      ON a.date = d2.date
+    """
+
+
+# Reference SQL (DuckDB dialect) for the ingest defect report.
+INGEST_QUALITY_REPORT_SQL = (
+    _quality_sql("feed", "feed_actions", "action IS NOT NULL AND action NOT IN ('view', 'like')")
+    + "UNION ALL"
+    + _quality_sql("messages", "message_actions", "FALSE")
+)
+
+
 def reject_reason(log: str) -> Column:
     """First matching reason a row is set aside, or NULL for a good row."""
     reason = F.when(F.col("time").isNull(), F.lit("null_time"))

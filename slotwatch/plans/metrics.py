@@ -14,6 +14,110 @@ from slotwatch.sources.logs import read_feed_actions, read_message_actions
 FEED_COLS = ("ts", "event_date", "hm", *FEED_METRICS)
 MESSAGE_COLS = ("ts", "event_date", "hm", *MESSAGE_METRICS)
 
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the roll-up jobs below return; the tests compare each job with it.
+_BUCKET_SQL = "CAST(time AS DATE) + to_minutes(CAST((hour(time) * 60 + minute(time)) // 15 * 15 AS BIGINT))"
+_SLOT_SQL = "CAST((hour(time) * 60 + minute(time)) // 15 AS INTEGER)"
+
+TIME_BUCKETS_SQL = f"""
+SELECT time, user_id, action, {_BUCKET_SQL} AS ts, CAST(time AS DATE) AS event_date,
+       strftime({_BUCKET_SQL}, '%H:%M') AS hm, {_SLOT_SQL} AS slot
+FROM feed_actions
+WHERE time IS NOT NULL
+"""
+
+_FEED_ROLLUP_SQL = f"""
+SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, feed_users, views, likes,
+       CASE WHEN views > 0 THEN CAST(likes AS DOUBLE) * 100 / views END AS ctr
+FROM (SELECT {_BUCKET_SQL} AS ts,
+             COUNT(DISTINCT user_id) AS feed_users,
+             COUNT(*) FILTER (WHERE action = 'view') AS views,
+             COUNT(*) FILTER (WHERE action = 'like') AS likes
+      FROM feed_actions WHERE time IS NOT NULL GROUP BY 1)
+"""
+
+_MESSAGE_ROLLUP_SQL = f"""
+SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, msg_users, sent_msgs
+FROM (SELECT {_BUCKET_SQL} AS ts, COUNT(DISTINCT user_id) AS msg_users, COUNT(user_id) AS sent_msgs
+      FROM message_actions WHERE time IS NOT NULL GROUP BY 1)
+"""
+
+FEED_METRICS_SQL = _FEED_ROLLUP_SQL
+MESSAGE_METRICS_SQL = _MESSAGE_ROLLUP_SQL
+
+MERGED_METRICS_SQL = f"""
+WITH f AS ({_FEED_ROLLUP_SQL}), m AS ({_MESSAGE_ROLLUP_SQL})
+SELECT COALESCE(f.ts, m.ts) AS ts, COALESCE(f.event_date, m.event_date) AS event_date,
+       COALESCE(f.hm, m.hm) AS hm, f.feed_users, f.views, f.likes, f.ctr, m.msg_users, m.sent_msgs
+FROM f FULL OUTER JOIN m ON f.ts = m.ts
+"""
+
+METRICS_LONG_SQL = f"""
+WITH w AS (
+    SELECT *, CAST((hour(ts) * 60 + minute(ts)) // 15 AS INTEGER) AS slot FROM ({MERGED_METRICS_SQL}))
+SELECT ts, event_date, hm, slot, 'feed_users' AS metric, CAST(feed_users AS DOUBLE) AS value FROM w
+UNION ALL SELECT ts, event_date, hm, slot, 'views', CAST(views AS DOUBLE) FROM w
+UNION ALL SELECT ts, event_date, hm, slot, 'likes', CAST(likes AS DOUBLE) FROM w
+UNION ALL SELECT ts, event_date, hm, slot, 'ctr', ctr FROM w
+UNION ALL SELECT ts, event_date, hm, slot, 'msg_users', CAST(msg_users AS DOUBLE) FROM w
+UNION ALL SELECT ts, event_date, hm, slot, 'sent_msgs', CAST(sent_msgs AS DOUBLE) FROM w
+"""
+
+FEED_SLICE_METRICS_SQL = f"""
+SELECT ts, os, source, country, feed_users, views, likes,
+       CASE WHEN views > 0 THEN CAST(likes AS DOUBLE) * 100 / views END AS ctr
+FROM (SELECT {_BUCKET_SQL} AS ts, os, source, country,
+             COUNT(DISTINCT user_id) AS feed_users,
+             COUNT(*) FILTER (WHERE action = 'view') AS views,
+             COUNT(*) FILTER (WHERE action = 'like') AS likes
+      FROM feed_actions WHERE time IS NOT NULL GROUP BY 1, 2, 3, 4)
+"""
+
+MESSAGE_SLICE_METRICS_SQL = f"""
+SELECT {_BUCKET_SQL} AS ts, os, source, country,
+       COUNT(DISTINCT user_id) AS msg_users, COUNT(user_id) AS sent_msgs
+FROM message_actions WHERE time IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_METRIC_SUMMARY_SQL = """
+WITH f AS (
+    SELECT CAST(time AS DATE) AS event_date, COUNT(DISTINCT user_id) AS feed_users,
+           COUNT(*) FILTER (WHERE action = 'view') AS views,
+           COUNT(*) FILTER (WHERE action = 'like') AS likes
+    FROM feed_actions WHERE time IS NOT NULL GROUP BY 1),
+m AS (
+    SELECT CAST(time AS DATE) AS event_date, COUNT(DISTINCT user_id) AS msg_users, COUNT(user_id) AS sent_msgs
+    FROM message_actions WHERE time IS NOT NULL GROUP BY 1)
+SELECT COALESCE(f.event_date, m.event_date) AS event_date, f.feed_users, f.views, f.likes,
+       CASE WHEN f.views > 0 THEN CAST(f.likes AS DOUBLE) * 100 / f.views END AS ctr,
+       m.msg_users, m.sent_msgs
+FROM f FULL OUTER JOIN m ON f.event_date = m.event_date
+"""
+
+# Without bounds, the period runs from the first to the last bucket holding a row of either log.
+MISSING_BUCKETS_SQL = f"""
+WITH present AS (
+    SELECT DISTINCT 'feed' AS log, {_BUCKET_SQL} AS ts FROM feed_actions WHERE time IS NOT NULL
+    UNION
+    SELECT DISTINCT 'messages' AS log, {_BUCKET_SQL} AS ts FROM message_actions WHERE time IS NOT NULL),
+grid AS (
+    SELECT unnest(generate_series(MIN(ts), MAX(ts), INTERVAL 15 MINUTE)) AS ts FROM present),
+logs AS (SELECT * FROM (VALUES ('feed'), ('messages')) AS t(log))
+SELECT logs.log, grid.ts
+FROM logs JOIN grid ON TRUE
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.log = logs.log AND p.ts = grid.ts)
+"""
+
+# Over every date of the logs (no from_date / to_date).
+SEASONAL_PROFILE_SQL = f"""
+WITH long AS ({METRICS_LONG_SQL})
+SELECT metric, hm, slot, COUNT(*) AS days, AVG(value) AS mean, STDDEV_SAMP(value) AS std,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+       MIN(value) AS min_value, MAX(value) AS max_value
+FROM long WHERE value IS NOT NULL
+GROUP BY metric, hm, slot
+"""
+
 
 def time_buckets(spark: SparkSession, data_dir: str, bucket_minutes: int = 15) -> DataFrame:
     """Each feed event with its bucket start, calendar date, 'HH:MM' label and slot."""

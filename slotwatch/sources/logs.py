@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwatch.sources import schemas
 
+# Reference SQL (DuckDB dialect) for the two column-pruned scans.
+FEED_EVENTS_SQL = "SELECT time, user_id, action FROM feed_actions"
+MESSAGE_EVENTS_SQL = "SELECT time, user_id FROM message_actions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
