@@ -26,42 +26,58 @@ FROM feed_actions
 WHERE time IS NOT NULL
 """
 
-_FEED_ROLLUP_SQL = f"""
-SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, feed_users, views, likes,
-       CASE WHEN views > 0 THEN CAST(likes AS DOUBLE) * 100 / views END AS ctr
-FROM (SELECT {_BUCKET_SQL} AS ts,
-             COUNT(DISTINCT user_id) AS feed_users,
-             COUNT(*) FILTER (WHERE action = 'view') AS views,
-             COUNT(*) FILTER (WHERE action = 'like') AS likes
-      FROM feed_actions WHERE time IS NOT NULL GROUP BY 1)
-"""
 
-_MESSAGE_ROLLUP_SQL = f"""
-SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, msg_users, sent_msgs
-FROM (SELECT {_BUCKET_SQL} AS ts, COUNT(DISTINCT user_id) AS msg_users, COUNT(user_id) AS sent_msgs
-      FROM message_actions WHERE time IS NOT NULL GROUP BY 1)
-"""
+def feed_rollup_sql(source: str = "feed_actions") -> str:
+    """Reference SQL of the feed roll-up over a table or parenthesised query."""
+    return f"""
+    SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, feed_users, views, likes,
+           CASE WHEN views > 0 THEN CAST(likes AS DOUBLE) * 100 / views END AS ctr
+    FROM (SELECT {_BUCKET_SQL} AS ts,
+                 COUNT(DISTINCT user_id) AS feed_users,
+                 COUNT(*) FILTER (WHERE action = 'view') AS views,
+                 COUNT(*) FILTER (WHERE action = 'like') AS likes
+          FROM {source} WHERE time IS NOT NULL GROUP BY 1)
+    """
 
-FEED_METRICS_SQL = _FEED_ROLLUP_SQL
-MESSAGE_METRICS_SQL = _MESSAGE_ROLLUP_SQL
 
-MERGED_METRICS_SQL = f"""
-WITH f AS ({_FEED_ROLLUP_SQL}), m AS ({_MESSAGE_ROLLUP_SQL})
-SELECT COALESCE(f.ts, m.ts) AS ts, COALESCE(f.event_date, m.event_date) AS event_date,
-       COALESCE(f.hm, m.hm) AS hm, f.feed_users, f.views, f.likes, f.ctr, m.msg_users, m.sent_msgs
-FROM f FULL OUTER JOIN m ON f.ts = m.ts
-"""
+def message_rollup_sql(source: str = "message_actions") -> str:
+    """Reference SQL of the message roll-up over a table or parenthesised query."""
+    return f"""
+    SELECT ts, CAST(ts AS DATE) AS event_date, strftime(ts, '%H:%M') AS hm, msg_users, sent_msgs
+    FROM (SELECT {_BUCKET_SQL} AS ts, COUNT(DISTINCT user_id) AS msg_users, COUNT(user_id) AS sent_msgs
+          FROM {source} WHERE time IS NOT NULL GROUP BY 1)
+    """
 
-METRICS_LONG_SQL = f"""
-WITH w AS (
-    SELECT *, CAST((hour(ts) * 60 + minute(ts)) // 15 AS INTEGER) AS slot FROM ({MERGED_METRICS_SQL}))
-SELECT ts, event_date, hm, slot, 'feed_users' AS metric, CAST(feed_users AS DOUBLE) AS value FROM w
-UNION ALL SELECT ts, event_date, hm, slot, 'views', CAST(views AS DOUBLE) FROM w
-UNION ALL SELECT ts, event_date, hm, slot, 'likes', CAST(likes AS DOUBLE) FROM w
-UNION ALL SELECT ts, event_date, hm, slot, 'ctr', ctr FROM w
-UNION ALL SELECT ts, event_date, hm, slot, 'msg_users', CAST(msg_users AS DOUBLE) FROM w
-UNION ALL SELECT ts, event_date, hm, slot, 'sent_msgs', CAST(sent_msgs AS DOUBLE) FROM w
-"""
+
+def merged_metrics_sql(feed: str = "feed_actions", messages: str = "message_actions") -> str:
+    """Reference SQL of the wide table: outer join of the two roll-ups on the bucket."""
+    return f"""
+    WITH f AS ({feed_rollup_sql(feed)}), m AS ({message_rollup_sql(messages)})
+    SELECT COALESCE(f.ts, m.ts) AS ts, COALESCE(f.event_date, m.event_date) AS event_date,
+           COALESCE(f.hm, m.hm) AS hm, f.feed_users, f.views, f.likes, f.ctr, m.msg_users, m.sent_msgs
+    FROM f FULL OUTER JOIN m ON f.ts = m.ts
+    """
+
+
+def metrics_long_sql(feed: str = "feed_actions", messages: str = "message_actions") -> str:
+    """Reference SQL of the long table: six rows per bucket, NULL values kept."""
+    return f"""
+    WITH w AS (
+        SELECT *, CAST((hour(ts) * 60 + minute(ts)) // 15 AS INTEGER) AS slot
+        FROM ({merged_metrics_sql(feed, messages)}))
+    SELECT ts, event_date, hm, slot, 'feed_users' AS metric, CAST(feed_users AS DOUBLE) AS value FROM w
+    UNION ALL SELECT ts, event_date, hm, slot, 'views', CAST(views AS DOUBLE) FROM w
+    UNION ALL SELECT ts, event_date, hm, slot, 'likes', CAST(likes AS DOUBLE) FROM w
+    UNION ALL SELECT ts, event_date, hm, slot, 'ctr', ctr FROM w
+    UNION ALL SELECT ts, event_date, hm, slot, 'msg_users', CAST(msg_users AS DOUBLE) FROM w
+    UNION ALL SELECT ts, event_date, hm, slot, 'sent_msgs', CAST(sent_msgs AS DOUBLE) FROM w
+    """
+
+
+FEED_METRICS_SQL = feed_rollup_sql()
+MESSAGE_METRICS_SQL = message_rollup_sql()
+MERGED_METRICS_SQL = merged_metrics_sql()
+METRICS_LONG_SQL = metrics_long_sql()
 
 FEED_SLICE_METRICS_SQL = f"""
 SELECT ts, os, source, country, feed_users, views, likes,

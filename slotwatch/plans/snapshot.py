@@ -24,11 +24,129 @@ from slotwatch.functions.buckets import in_range, lookback_range, parse_moment,
 from slotwatch.functions.numeric import round1
 from slotwatch.functions.text import alert_message, percent_text, time_text, value_text
 from slotwatch.operators import rollup, scoring
+from slotwatch.plans.metrics import metrics_long_sql
 from slotwatch.session import shared
 from slotwatch.settings import SLICE_KEYS, DetectorSettings
 from slotwatch.sources.logs import read_feed_actions, read_message_actions, read_metric_catalog
 
 
+# Reference SQL (DuckDB dialect) of the check run as of the newest arrival, with
+# the default settings: 15-minute buckets, 14 dates, 5% mean margin, nine
+# neighbouring slots, IQR multiplier 1 and 5% tolerance. One chain of named
+# steps; each query below selects from it.
+_CHECK_STEPS_SQL = f"""
+WITH latest AS (
+    SELECT MAX(received_at) AS m
+    FROM (SELECT received_at FROM feed_actions UNION ALL SELECT received_at FROM message_actions)),
+rng AS (
+    SELECT CAST(CAST(m AS DATE) - INTERVAL 14 DAY AS TIMESTAMP) AS lo,
+           CAST(m AS DATE) + to_minutes(CAST((hour(m) * 60 + minute(m)) // 15 * 15 AS BIGINT)) AS hi
+    FROM latest),
+frows AS (SELECT f.* FROM feed_actions f JOIN rng ON f.time >= rng.lo AND f.time < rng.hi),
+mrows AS (SELECT m.* FROM message_actions m JOIN rng ON m.time >= rng.lo AND m.time < rng.hi),
+lng AS ({metrics_long_sql("frows", "mrows")}),
+cur AS (
+    SELECT ts AS c_ts, CAST(ts AS DATE) AS c_date, strftime(ts, '%H:%M') AS c_hm,
+           CAST((hour(ts) * 60 + minute(ts)) // 15 AS INTEGER) AS c_slot
+    FROM (SELECT MAX(ts) AS ts FROM lng) WHERE ts IS NOT NULL),
+curv AS (SELECT l.ts, l.event_date, l.hm, l.metric, l.value FROM lng l JOIN cur ON l.ts = cur.c_ts),
+same AS (
+    SELECT l.metric, l.ts, l.event_date, l.value
+    FROM lng l JOIN cur ON l.hm = cur.c_hm AND l.event_date <> cur.c_date
+    WHERE l.value IS NOT NULL),
+nslots AS (
+    SELECT CAST(k AS INTEGER) AS "offset", CAST(((c_slot + k) % 96 + 96) % 96 AS INTEGER) AS slot
+    FROM cur, range(-4, 5) AS t(k)),
+nhist AS (
+    SELECT l.metric, l.ts, l.event_date, l.hm, l.value
+    FROM lng l JOIN nslots s ON l.slot = s.slot JOIN cur ON l.event_date <> cur.c_date
+    WHERE l.value IS NOT NULL),
+msample AS (
+    SELECT c.metric, c.ts, COUNT(s.value) AS n, list_sort(list(s.value) FILTER (WHERE s.value IS NOT NULL)) AS xs
+    FROM curv c LEFT JOIN same s ON s.metric = c.metric GROUP BY c.metric, c.ts),
+mmean AS (
+    SELECT *, CASE WHEN n > 0 THEN list_reduce(xs, lambda a, b: a + b) / n END AS mean FROM msample),
+mstd AS (
+    SELECT *, CASE WHEN n >= 2 THEN sqrt(list_reduce(list_transform(xs, lambda x: (x - mean) * (x - mean)),
+                                                     lambda a, b: a + b) / (n - 1)) END AS std
+    FROM mmean),
+mband AS (
+    SELECT metric, ts, n, mean, std,
+           round_even((mean - std - 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS low,
+           round_even((mean + std + 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS up
+    FROM mstd),
+isample AS (
+    SELECT c.metric, c.ts, COUNT(h.value) AS n, list_sort(list(h.value) FILTER (WHERE h.value IS NOT NULL)) AS xs
+    FROM curv c LEFT JOIN nhist h ON h.metric = c.metric GROUP BY c.metric, c.ts),
+ipos AS (
+    SELECT *, CAST(n - 1 AS DOUBLE) * 0.25 AS h1, CAST(n - 1 AS DOUBLE) * 0.75 AS h3 FROM isample),
+iq AS (
+    SELECT metric, ts, n,
+           CASE WHEN n > 0 THEN xs[CAST(floor(h1) AS BIGINT) + 1] + (h1 - floor(h1))
+                * (coalesce(xs[CAST(floor(h1) AS BIGINT) + 2], xs[CAST(floor(h1) AS BIGINT) + 1])
+                   - xs[CAST(floor(h1) AS BIGINT) + 1]) END AS q1,
+           CASE WHEN n > 0 THEN xs[CAST(floor(h3) AS BIGINT) + 1] + (h3 - floor(h3))
+                * (coalesce(xs[CAST(floor(h3) AS BIGINT) + 2], xs[CAST(floor(h3) AS BIGINT) + 1])
+                   - xs[CAST(floor(h3) AS BIGINT) + 1]) END AS q3
+    FROM ipos),
+iband AS (
+    SELECT metric, ts, n, q1, q3,
+           round_even((q1 - (q3 - q1)) * 10, 0) / 10 + 0.0 AS low,
+           round_even((q3 + (q3 - q1)) * 10, 0) / 10 + 0.0 AS up
+    FROM iq),
+vin AS (
+    SELECT c.ts, c.metric, 'mean' AS detector, c.value, b.low, b.up FROM curv c JOIN mband b USING (metric)
+    UNION ALL
+    SELECT c.ts, c.metric, 'iqr' AS detector, c.value, b.low, b.up FROM curv c JOIN iband b USING (metric)),
+vstate AS (
+    SELECT *,
+           CASE WHEN value IS NULL OR isnan(value) THEN 'no_value'
+                WHEN low IS NULL OR up IS NULL THEN 'no_baseline' ELSE 'ok' END AS status,
+           low <= round_even(value * 10, 0) / 10 + 0.0 AND round_even(value * 10, 0) / 10 + 0.0 <= up AS inside,
+           CASE WHEN value < low THEN low ELSE up END AS bound
+    FROM vin),
+vdiff AS (
+    SELECT *,
+           CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN value < low THEN low - value
+                                             ELSE value - up END END AS diff
+    FROM vstate),
+verdicts AS (
+    SELECT ts, metric, detector, value, low, up,
+           CASE WHEN status = 'ok' AND NOT inside THEN CASE WHEN value < low THEN 'lower' ELSE 'upper' END END AS side,
+           diff,
+           CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN bound <> 0 THEN diff / bound END END
+               AS deviation,
+           coalesce(status = 'ok' AND NOT inside AND (bound = 0 OR diff / nullif(bound, 0) > 0.05::DOUBLE), FALSE)
+               AS is_alert,
+           status
+    FROM vdiff),
+votes AS (
+    SELECT m.ts, m.metric, m.value, m.is_alert AS m_alert, m.side AS m_side, m.deviation AS m_dev,
+           i.is_alert AS i_alert, i.side AS i_side, i.deviation AS i_dev
+    FROM verdicts m JOIN verdicts i ON m.metric = i.metric AND m.detector = 'mean' AND i.detector = 'iqr')
+"""
+
+LOOKBACK_WINDOW_SQL = _CHECK_STEPS_SQL + "SELECT time, user_id, action FROM frows"
+CURRENT_BUCKET_SQL = _CHECK_STEPS_SQL + "SELECT ts, event_date, hm, metric, value FROM curv"
+SAME_SLOT_HISTORY_SQL = _CHECK_STEPS_SQL + "SELECT metric, ts, event_date, value FROM same"
+NEIGHBOR_SLOTS_SQL = _CHECK_STEPS_SQL + (
+    """SELECT "offset", slot, printf('%02d:%02d', slot * 15 // 60, slot * 15 % 60) AS hm FROM nslots"""
+)
+NEIGHBOR_HISTORY_SQL = _CHECK_STEPS_SQL + "SELECT metric, ts, event_date, hm, value FROM nhist"
+MEAN_BAND_SQL = _CHECK_STEPS_SQL + "SELECT metric, ts, n, mean, std, low, up FROM mband"
+IQR_BAND_SQL = _CHECK_STEPS_SQL + "SELECT metric, ts, n, q1, q3, low, up FROM iband"
+BAND_VERDICTS_SQL = _CHECK_STEPS_SQL + (
+    "SELECT ts, metric, detector, value, low, up, side, diff, deviation, is_alert, status FROM verdicts"
+)
+ALERTS_SQL = _CHECK_STEPS_SQL + """
+SELECT ts, metric, value, CASE WHEN i_alert THEN 'iqr' ELSE 'mean' END AS detector,
+       CASE WHEN i_alert THEN i_side ELSE m_side END AS side,
+       CASE WHEN i_alert THEN i_dev ELSE m_dev END AS deviation,
+       CAST(CAST(m_alert AS INTEGER) + CAST(i_alert AS INTEGER) AS INTEGER) AS fired
+FROM votes WHERE m_alert OR i_alert
+"""
+
+
 def newest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime:
     """Latest received_at across both logs (a two-value aggregate)."""
     feed = read_feed_actions(spark, data_dir).agg(F.max("received_at").alias("m"))

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from slotwatch.plans import delivery, ingest, metrics
+from slotwatch.plans import delivery, ingest, metrics, snapshot
 from slotwatch.sources import logs
 
 TABLES = ("feed_actions", "message_actions", "metric_catalog", "alert_log")
@@ -32,8 +32,20 @@ CASES = {
     "alert_log_dedup": (delivery.alert_log_dedup, delivery.ALERT_LOG_DEDUP_SQL),
     "delivery_latency": (delivery.delivery_latency, delivery.DELIVERY_LATENCY_SQL),
     "ingest_quality_report": (ingest.ingest_quality_report, ingest.INGEST_QUALITY_REPORT_SQL),
+    "lookback_window": (snapshot.lookback_window, snapshot.LOOKBACK_WINDOW_SQL),
+    "current_bucket": (snapshot.current_bucket, snapshot.CURRENT_BUCKET_SQL),
+    "same_slot_history": (snapshot.same_slot_history, snapshot.SAME_SLOT_HISTORY_SQL),
+    "neighbor_slots": (snapshot.neighbor_slots, snapshot.NEIGHBOR_SLOTS_SQL),
+    "neighbor_history": (snapshot.neighbor_history, snapshot.NEIGHBOR_HISTORY_SQL),
+    "mean_band": (snapshot.mean_band, snapshot.MEAN_BAND_SQL),
+    "iqr_band": (snapshot.iqr_band, snapshot.IQR_BAND_SQL),
+    "band_verdicts": (snapshot.band_verdicts, snapshot.BAND_VERDICTS_SQL),
+    "alerts": (snapshot.alerts, snapshot.ALERTS_SQL),
 }
 
+# Checks whose result may rightly be empty (no metric alerts at that moment).
+MAY_BE_EMPTY = {"alerts"}
+
 
 def duck(data_dir):
     con = duckdb.connect()
@@ -78,5 +90,5 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     cols = [d[0] for d in res.description]
     want = res.fetchall()
     assert cols == df.columns
-    assert got, "the tables should give the job something to return"
+    assert got or name in MAY_BE_EMPTY, "the tables should give the job something to return"
     assert_same_rows(got, want)
