@@ -30,7 +30,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from slotwatch.functions.buckets import hm_label, slot_of
 from slotwatch.functions.numeric import interpolated_quantile, nan_to_null, ordered_mean, ordered_std, round1
 from slotwatch.operators import seasonal_kernel
-from slotwatch.operators.seasonal_kernel import score_check_date
+from slotwatch.operators.seasonal_kernel import score_block
 from slotwatch.functions.verdicts import verdict_columns
 from slotwatch.settings import DetectorSettings
 
@@ -242,35 +242,37 @@ def grouped_sample_statistics(
     targets: DataFrame,
     keys: Sequence[str] = (),
     settings: DetectorSettings = DetectorSettings(),
+    block_days: int | None = None,
 ) -> DataFrame:
-    """The statistics of sample_arrays, computed per (series, check date) group.
-
-    For scoring every bucket of a period: each non-NULL history bucket is sent
-    to the ``lookback_days`` check dates that read it (check date = date of
-    ts + bucket), targets to their own check date, and one grouped-map call
-    scores all targets of a (slice, check date), metric by metric, from a
-    dates x slots matrix.
-    A group holds at most (lookback_days + 1) x slots_per_day rows whatever
-    the data volume, and the shuffle carries each bucket lookback_days times
-    instead of each target's whole sample.
+    """The statistics of sample_arrays, computed per (series, block of check dates) group.
+
+    For scoring every bucket of a period: check dates (date of ts + bucket) are
+    cut into blocks of ``block_days`` (twice the lookback by default). Each
+    non-NULL history bucket is sent to the blocks holding the ``lookback_days``
+    check dates that read it (one or two blocks), targets to the block of
+    their own check date, and one grouped-map call scores all targets of a
+    (slice, block), metric by metric, from a dates x slots matrix.
+    A group holds at most (block_days + lookback_days) x slots_per_day rows per
+    metric whatever the data volume, and the shuffle carries each bucket at
+    most twice instead of lookback_days times or each target's whole sample.
     Targets need history_from >= check date - lookback_days (true for the replay).
     """
     s = settings
+    block = block_days or 2 * s.lookback_days
     check_day = F.unix_date(F.to_date(F.timestamp_add("MINUTE", F.lit(s.bucket_minutes), F.col("ts"))))
     t = targets.select(
         *keys, "metric", "ts", F.unix_date("event_date").alias("day"), "slot", "value",
         F.unix_date("history_from").alias("from_day"), check_day.alias("check_day"), F.lit(1).alias("role"),
-    )
-    h = (
-        history.where(F.col("value").isNotNull())
-        .select(
-            *keys, "metric", "ts", F.unix_date("event_date").alias("day"), "slot", "value",
-            F.lit(None).cast("int").alias("from_day"),
-            F.explode(F.sequence(F.lit(1), F.lit(s.lookback_days))).alias("lag"),
-            F.lit(0).alias("role"),
-        )
-        .withColumn("check_day", F.col("day") + F.col("lag"))
-        .drop("lag")
+    ).withColumn("block", F.floor(F.col("check_day") / block))
+    day = F.unix_date("event_date")
+    first_block = F.floor((day + 1) / block)
+    last_block = F.floor((day + s.lookback_days) / block)
+    h = history.where(F.col("value").isNotNull()).select(
+        *keys, "metric", "ts", day.alias("day"), "slot", "value",
+        F.lit(None).cast("int").alias("from_day"),
+        F.lit(None).cast("int").alias("check_day"),
+        F.lit(0).alias("role"),
+        F.explode(F.sequence(first_block, last_block)).alias("block"),
     )
     rows = h.unionByName(t)
     key_fields = [f for f in targets.schema.fields if f.name in keys]
@@ -291,9 +293,9 @@ def grouped_sample_statistics(
     key_names, slots, lookback, offsets = list(keys), s.slots_per_day, s.lookback_days, s.neighbor_offsets()
 
     def score_group(pdf):
-        return score_check_date(pdf, key_names, slots, lookback, offsets)
+        return score_block(pdf, key_names, slots, lookback, block, offsets)
 
-    out = rows.groupBy(*keys, "check_day").applyInPandas(score_group, schema)
+    out = rows.groupBy(*keys, "block").applyInPandas(score_group, schema)
     return out.select(
         *keys,
         "metric",

@@ -1,9 +1,9 @@
-"""Sample statistics of many targets at once, for one series and one check date.
+"""Sample statistics of many targets at once, for one series and a block of check dates.
 
 Used by the replay, which scores every bucket: instead of materialising each
 target's samples (up to 9 slots x 14 dates = 126 rows per target), each
-history bucket is sent to the 14 check dates that can read it, and the
-targets of one (series, check date) are scored together from a small
+history bucket is sent to the block(s) of check dates that can read it, and
+the targets of one (series, block) are scored together from a small
 dates x slots matrix. The arithmetic follows the column expressions in
 ``slotwatch.functions.numeric`` exactly: ascending sorted samples, sums taken
 left to right (cumulative sums), sample standard deviation with n - 1, and
@@ -46,25 +46,27 @@ def _quantile(sorted_rows: np.ndarray, n: np.ndarray, p: float) -> np.ndarray:
 def sample_statistics(
     matrix: np.ndarray,
     target_slot: np.ndarray,
+    window_start: np.ndarray,
     first_row: np.ndarray,
     end_row: np.ndarray,
     offsets: np.ndarray,
+    window: int,
 ) -> dict[str, np.ndarray]:
     """Statistics of the mean and IQR samples of each target.
 
     matrix[j, s]: value of history date j (0 = oldest) at slot s, NaN when absent.
-    A target samples rows first_row <= j < end_row, at its own slot (mean) and
-    at (slot + offset) mod slots for every offset (IQR).
+    A target reads the ``window`` dates from window_start, of which only rows
+    first_row <= j < end_row count, at its own slot (mean) and at
+    (slot + offset) mod slots for every offset (IQR).
     """
-    dates, slots = matrix.shape
-    j = np.arange(dates)
-    in_range = (j[None, :] >= first_row[:, None]) & (j[None, :] < end_row[:, None])  # (T, dates)
+    slots = matrix.shape[1]
+    rows = window_start[:, None] + np.arange(window)[None, :]  # (T, W)
+    in_range = (rows >= first_row[:, None]) & (rows < end_row[:, None])
 
-    same = matrix[:, target_slot].T  # (T, dates)
-    same = np.where(in_range, same, np.nan)
+    same = np.where(in_range, matrix[rows, target_slot[:, None]], np.nan)  # (T, W)
     near_slots = (target_slot[:, None] + offsets[None, :]) % slots  # (T, K)
-    near = matrix[:, near_slots]  # (dates, T, K)
-    near = np.where(in_range.T[:, :, None], near, np.nan).transpose(1, 0, 2).reshape(len(target_slot), -1)
+    near = matrix[rows[:, :, None], near_slots[:, None, :]]  # (T, W, K)
+    near = np.where(in_range[:, :, None], near, np.nan).reshape(len(target_slot), -1)
 
     mean_sorted = np.sort(same, axis=1)
     mean_n = np.count_nonzero(~np.isnan(mean_sorted), axis=1)
@@ -86,11 +88,14 @@ def sample_statistics(
     }
 
 
-def score_check_date(pdf: pd.DataFrame, keys: list[str], slots: int, lookback_days: int, offsets: list[int]) -> pd.DataFrame:
-    """Grouped-map body: rows of one (slice, check date), every metric; role 1 marks targets.
+def score_block(
+    pdf: pd.DataFrame, keys: list[str], slots: int, lookback_days: int, block_days: int, offsets: list[int]
+) -> pd.DataFrame:
+    """Grouped-map body: rows of one (slice, block of check dates), every metric; role 1 marks targets.
 
-    Dates arrive as day numbers (days since the epoch) so that no date objects
-    are converted per row.
+    The block holds the check dates [block * block_days, (block + 1) * block_days);
+    their history spans lookback_days more dates before it. Dates arrive as day
+    numbers (days since the epoch) so that no date objects are converted per row.
     """
     out_cols = [*keys, "metric", "ts", "value", "mean_n", "mean", "std", "iqr_n", "q1", "q3"]
     role = pdf["role"].to_numpy()
@@ -100,7 +105,8 @@ def score_check_date(pdf: pd.DataFrame, keys: list[str], slots: int, lookback_da
     day = pdf["day"].to_numpy().astype(np.int64)
     slot = pdf["slot"].to_numpy().astype(np.int64)
     value = pdf["value"].to_numpy(dtype=float)
-    base = int(pdf["check_day"].iloc[0]) - lookback_days
+    base = int(pdf["block"].iloc[0]) * block_days - lookback_days
+    dates = block_days + lookback_days
     offs = np.array(offsets)
     parts = []
     for m in np.unique(metric):
@@ -109,13 +115,14 @@ def score_check_date(pdf: pd.DataFrame, keys: list[str], slots: int, lookback_da
         tgt = np.flatnonzero(is_m & (role == 1))
         if tgt.size == 0:
             continue
-        matrix = np.full((lookback_days, slots), np.nan)
+        matrix = np.full((dates, slots), np.nan)
         row = day[hist] - base
-        keep = (row >= 0) & (row < lookback_days)
+        keep = (row >= 0) & (row < dates)
         matrix[row[keep], slot[hist][keep]] = value[hist][keep]
-        first_row = np.maximum(pdf["from_day"].to_numpy()[tgt].astype(np.int64) - base, 0)
-        end_row = np.minimum(day[tgt] - base, lookback_days)
-        stats = sample_statistics(matrix, slot[tgt], first_row, end_row, offs)
+        window_start = pdf["check_day"].to_numpy()[tgt].astype(np.int64) - lookback_days - base
+        first_row = np.maximum(pdf["from_day"].to_numpy()[tgt].astype(np.int64) - base, window_start)
+        end_row = np.minimum(day[tgt] - base, window_start + lookback_days)
+        stats = sample_statistics(matrix, slot[tgt], window_start, first_row, end_row, offs, lookback_days)
         part = pdf.iloc[tgt][[*keys, "metric", "ts", "value"]].reset_index(drop=True)
         for name, values in stats.items():
             part[name] = values

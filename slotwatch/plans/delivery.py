@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.plans.replay import ALERT_COLS, Replay
 from slotwatch.plans.snapshot import Check, newest_arrival, resolve_as_of, with_messages
-from slotwatch.session import fresh_dir
+from slotwatch.session import fresh_dir, shared
 from slotwatch.sinks.tables import append_unique, overwrite, read_if_exists
 from slotwatch.sources.logs import read_alert_log, read_metric_catalog
 
@@ -63,9 +63,14 @@ def normalized_metric(c="metric"):
 
 
 def outbox_rows(check: Check) -> DataFrame:
-    """Alerts of one check with message and chart points (newest first)."""
-    msgs = check.messages_for(check.alerts)
-    pts = check.chart_points().groupBy("metric").agg(
+    """Alerts of one check with message and chart points (newest first).
+
+    The alerts (a few rows per slice) are stored once, so that the message and
+    the chart branches do not each score the check again.
+    """
+    alerts = shared(check.alerts)
+    msgs = check.messages_for(alerts)
+    pts = check.chart_points(alerts).groupBy("metric").agg(
         F.sort_array(F.collect_list(F.struct("ts", "value")), asc=False).alias("chart")
     )
     return msgs.join(pts, "metric", "left").select(*OUTBOX_COLS)
@@ -74,7 +79,8 @@ def outbox_rows(check: Check) -> DataFrame:
 def scheduled_alert_run(spark: SparkSession, data_dir: str, as_of=None, outbox: str | None = None) -> DataFrame:
     """The 15-minute check: score the newest bucket, append new alerts to the outbox, return the alerts."""
     check = Check(spark, data_dir, as_of)
-    rows = outbox_rows(check)
+    # stored once: the append and the returned alerts read the same rows
+    rows = shared(outbox_rows(check))
     append_unique(spark, rows, outbox or fresh_dir(spark, "alert_outbox"))
     return rows.select(*ALERT_COLS, "message")
 

@@ -246,9 +246,9 @@ class Check:
     def messages_for(self, alerts: DataFrame) -> DataFrame:
         return with_messages(alerts, read_metric_catalog(self.spark, self.data_dir))
 
-    def chart_points(self) -> DataFrame:
+    def chart_points(self, alerts: DataFrame | None = None) -> DataFrame:
         """Each alert's metric at the alert's time of day on every date of the range."""
-        alerted = self.alerts.select(*self.keys, "metric", F.col("hm").alias("a_hm"))
+        alerted = (alerts if alerts is not None else self.alerts).select(*self.keys, "metric", F.col("hm").alias("a_hm"))
         pts = self._chart_join(alerted)
         w = Window.partitionBy(*self.keys, "metric").orderBy(F.col("ts").desc())
         return pts.withColumn("recency", F.row_number().over(w))
