@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import parse_moment, slot_of
 from slotwatch.operators import rollup, scoring
+from slotwatch.plans.metrics import metrics_long_sql
 from slotwatch.session import shared
 from slotwatch.settings import METRICS, SLICE_KEYS, DetectorSettings
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
@@ -28,6 +29,95 @@ from slotwatch.sources.logs import read_feed_actions, read_message_actions
 ALERT_COLS = ("ts", "metric", "value", "detector", "side", "deviation")
 
 
+# Reference SQL (DuckDB dialect) of the replay over the whole table with the
+# default settings: every non-empty bucket scored as the check at ts + 15
+# minutes would score it. History dates run from midnight of
+# date(ts + 15 minutes) - 14 to the day before the bucket's date; the IQR
+# sample takes the nine slots within an hour, wrapping at midnight.
+_REPLAY_STEPS_SQL = f"""
+WITH lng AS ({metrics_long_sql()}),
+tg AS (
+    SELECT ts, event_date, slot, metric, value, CAST(ts + INTERVAL 15 MINUTE AS DATE) - 14 AS hist_from
+    FROM lng),
+tk AS (
+    SELECT tg.*, k, CAST(((slot + k) % 96 + 96) % 96 AS INTEGER) AS n_slot FROM tg, range(-4, 5) AS r(k)),
+pairs AS (
+    SELECT t.metric, t.ts, t.k, h.value AS hv
+    FROM tk t LEFT JOIN lng h
+      ON h.metric = t.metric AND h.slot = t.n_slot AND h.value IS NOT NULL
+         AND h.event_date >= t.hist_from AND h.event_date < t.event_date),
+smp AS (
+    SELECT metric, ts,
+           COUNT(hv) FILTER (WHERE k = 0) AS mn,
+           list_sort(list(hv) FILTER (WHERE k = 0 AND hv IS NOT NULL)) AS mxs,
+           COUNT(hv) AS qn,
+           list_sort(list(hv) FILTER (WHERE hv IS NOT NULL)) AS qxs
+    FROM pairs GROUP BY metric, ts),
+mmean AS (SELECT *, CASE WHEN mn > 0 THEN list_reduce(mxs, lambda a, b: a + b) / mn END AS mean FROM smp),
+stats AS (
+    SELECT *,
+           CASE WHEN mn >= 2 THEN sqrt(list_reduce(list_transform(mxs, lambda x: (x - mean) * (x - mean)),
+                                                   lambda a, b: a + b) / (mn - 1)) END AS std,
+           CAST(qn - 1 AS DOUBLE) * 0.25 AS h1, CAST(qn - 1 AS DOUBLE) * 0.75 AS h3
+    FROM mmean),
+quart AS (
+    SELECT *,
+           CASE WHEN qn > 0 THEN qxs[CAST(floor(h1) AS BIGINT) + 1] + (h1 - floor(h1))
+                * (coalesce(qxs[CAST(floor(h1) AS BIGINT) + 2], qxs[CAST(floor(h1) AS BIGINT) + 1])
+                   - qxs[CAST(floor(h1) AS BIGINT) + 1]) END AS q1,
+           CASE WHEN qn > 0 THEN qxs[CAST(floor(h3) AS BIGINT) + 1] + (h3 - floor(h3))
+                * (coalesce(qxs[CAST(floor(h3) AS BIGINT) + 2], qxs[CAST(floor(h3) AS BIGINT) + 1])
+                   - qxs[CAST(floor(h3) AS BIGINT) + 1]) END AS q3
+    FROM stats),
+bands AS (
+    SELECT metric, ts,
+           round_even((mean - std - 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_low,
+           round_even((mean + std + 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_up,
+           round_even((q1 - (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_low,
+           round_even((q3 + (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_up
+    FROM quart),
+vin AS (
+    SELECT t.ts, t.metric, 'mean' AS detector, t.value, b.m_low AS low, b.m_up AS up
+    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts
+    UNION ALL
+    SELECT t.ts, t.metric, 'iqr' AS detector, t.value, b.i_low AS low, b.i_up AS up
+    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts),
+vstate AS (
+    SELECT *,
+           CASE WHEN value IS NULL OR isnan(value) THEN 'no_value'
+                WHEN low IS NULL OR up IS NULL THEN 'no_baseline' ELSE 'ok' END AS status,
+           low <= round_even(value * 10, 0) / 10 + 0.0 AND round_even(value * 10, 0) / 10 + 0.0 <= up AS inside,
+           CASE WHEN value < low THEN low ELSE up END AS bound
+    FROM vin),
+vdiff AS (
+    SELECT *,
+           CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN value < low THEN low - value
+                                             ELSE value - up END END AS diff
+    FROM vstate),
+verdicts AS (
+    SELECT ts, metric, detector, value, low, up,
+           CASE WHEN status = 'ok' AND NOT inside THEN CASE WHEN value < low THEN 'lower' ELSE 'upper' END END AS side,
+           CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN bound <> 0 THEN diff / bound END END
+               AS deviation,
+           coalesce(status = 'ok' AND NOT inside AND (bound = 0 OR diff / nullif(bound, 0) > 0.05::DOUBLE), FALSE)
+               AS is_alert,
+           status
+    FROM vdiff)
+"""
+
+VERDICT_REPLAY_SQL = _REPLAY_STEPS_SQL + (
+    "SELECT ts, metric, detector, value, low, up, side, deviation, is_alert, status FROM verdicts"
+)
+ALERT_REPLAY_SQL = _REPLAY_STEPS_SQL + """
+SELECT m.ts, m.metric, m.value,
+       CASE WHEN i.is_alert THEN 'iqr' ELSE 'mean' END AS detector,
+       CASE WHEN i.is_alert THEN i.side ELSE m.side END AS side,
+       CASE WHEN i.is_alert THEN i.deviation ELSE m.deviation END AS deviation
+FROM verdicts m JOIN verdicts i ON m.ts = i.ts AND m.metric = i.metric AND m.detector = 'mean' AND i.detector = 'iqr'
+WHERE m.is_alert OR i.is_alert
+"""
+
+
 def _time_filter(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int) -> DataFrame:
     """Keep the rows the replay can use: history from lookback_days before start, nothing at or after end."""
     cond = F.col("time").isNotNull()

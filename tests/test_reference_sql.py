@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from slotwatch.plans import delivery, ingest, metrics, snapshot
+from slotwatch.plans import delivery, ingest, metrics, replay, snapshot
 from slotwatch.sources import logs
 
 TABLES = ("feed_actions", "message_actions", "metric_catalog", "alert_log")
@@ -41,6 +41,8 @@ CASES = {
     "iqr_band": (snapshot.iqr_band, snapshot.IQR_BAND_SQL),
     "band_verdicts": (snapshot.band_verdicts, snapshot.BAND_VERDICTS_SQL),
     "alerts": (snapshot.alerts, snapshot.ALERTS_SQL),
+    "verdict_replay": (replay.verdict_replay, replay.VERDICT_REPLAY_SQL),
+    "alert_replay": (replay.alert_replay, replay.ALERT_REPLAY_SQL),
 }
 
 # Checks whose result may rightly be empty (no metric alerts at that moment).
