@@ -33,26 +33,32 @@ ALERT_COLS = ("ts", "metric", "value", "detector", "side", "deviation")
 # default settings: every non-empty bucket scored as the check at ts + 15
 # minutes would score it. History dates run from midnight of
 # date(ts + 15 minutes) - 14 to the day before the bucket's date; the IQR
-# sample takes the nine slots within an hour, wrapping at midnight.
-_REPLAY_STEPS_SQL = f"""
-WITH lng AS ({metrics_long_sql()}),
+# sample takes the nine slots within an hour, wrapping at midnight. With slice
+# keys every slice is its own set of series (NULL is a slice value).
+def replay_steps_sql(long_sql: str, keys: Sequence[str] = ()) -> str:
+    k = "".join(f"{c}, " for c in keys)
+    tk_ = "".join(f"t.{c}, " for c in keys)
+    same_h = "".join(f" AND h.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
+    same_b = "".join(f" AND b.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
+    return f"""
+WITH lng AS ({long_sql}),
 tg AS (
-    SELECT ts, event_date, slot, metric, value, CAST(ts + INTERVAL 15 MINUTE AS DATE) - 14 AS hist_from
+    SELECT {k}ts, event_date, slot, metric, value, CAST(ts + INTERVAL 15 MINUTE AS DATE) - 14 AS hist_from
     FROM lng),
 tk AS (
     SELECT tg.*, k, CAST(((slot + k) % 96 + 96) % 96 AS INTEGER) AS n_slot FROM tg, range(-4, 5) AS r(k)),
 pairs AS (
-    SELECT t.metric, t.ts, t.k, h.value AS hv
+    SELECT {tk_}t.metric, t.ts, t.k, h.value AS hv
     FROM tk t LEFT JOIN lng h
-      ON h.metric = t.metric AND h.slot = t.n_slot AND h.value IS NOT NULL
+      ON h.metric = t.metric AND h.slot = t.n_slot AND h.value IS NOT NULL{same_h}
          AND h.event_date >= t.hist_from AND h.event_date < t.event_date),
 smp AS (
-    SELECT metric, ts,
+    SELECT {k}metric, ts,
            COUNT(hv) FILTER (WHERE k = 0) AS mn,
            list_sort(list(hv) FILTER (WHERE k = 0 AND hv IS NOT NULL)) AS mxs,
            COUNT(hv) AS qn,
            list_sort(list(hv) FILTER (WHERE hv IS NOT NULL)) AS qxs
-    FROM pairs GROUP BY metric, ts),
+    FROM pairs GROUP BY ALL),
 mmean AS (SELECT *, CASE WHEN mn > 0 THEN list_reduce(mxs, lambda a, b: a + b) / mn END AS mean FROM smp),
 stats AS (
     SELECT *,
@@ -70,18 +76,18 @@ quart AS (
                    - qxs[CAST(floor(h3) AS BIGINT) + 1]) END AS q3
     FROM stats),
 bands AS (
-    SELECT metric, ts,
+    SELECT {k}metric, ts,
            round_even((mean - std - 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_low,
            round_even((mean + std + 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_up,
            round_even((q1 - (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_low,
            round_even((q3 + (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_up
     FROM quart),
 vin AS (
-    SELECT t.ts, t.metric, 'mean' AS detector, t.value, b.m_low AS low, b.m_up AS up
-    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts
+    SELECT {tk_}t.ts, t.metric, 'mean' AS detector, t.value, b.m_low AS low, b.m_up AS up
+    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts{same_b}
     UNION ALL
-    SELECT t.ts, t.metric, 'iqr' AS detector, t.value, b.i_low AS low, b.i_up AS up
-    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts),
+    SELECT {tk_}t.ts, t.metric, 'iqr' AS detector, t.value, b.i_low AS low, b.i_up AS up
+    FROM tg t JOIN bands b ON b.metric = t.metric AND b.ts = t.ts{same_b}),
 vstate AS (
     SELECT *,
            CASE WHEN value IS NULL OR isnan(value) THEN 'no_value'
@@ -95,7 +101,7 @@ vdiff AS (
                                              ELSE value - up END END AS diff
     FROM vstate),
 verdicts AS (
-    SELECT ts, metric, detector, value, low, up,
+    SELECT {k}ts, metric, detector, value, low, up,
            CASE WHEN status = 'ok' AND NOT inside THEN CASE WHEN value < low THEN 'lower' ELSE 'upper' END END AS side,
            CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN bound <> 0 THEN diff / bound END END
                AS deviation,
@@ -105,19 +111,57 @@ verdicts AS (
     FROM vdiff)
 """
 
-VERDICT_REPLAY_SQL = _REPLAY_STEPS_SQL + (
-    "SELECT ts, metric, detector, value, low, up, side, deviation, is_alert, status FROM verdicts"
-)
-ALERT_REPLAY_SQL = _REPLAY_STEPS_SQL + """
-SELECT m.ts, m.metric, m.value,
+
+def alerts_from_verdicts_sql(keys: Sequence[str] = ()) -> str:
+    """The vote over the verdicts of replay_steps_sql: the IQR detector is reported when it fired."""
+    mk = "".join(f"m.{c}, " for c in keys)
+    same = "".join(f" AND m.{c} IS NOT DISTINCT FROM i.{c}" for c in keys)
+    return f"""
+SELECT {mk}m.ts, m.metric, m.value,
        CASE WHEN i.is_alert THEN 'iqr' ELSE 'mean' END AS detector,
        CASE WHEN i.is_alert THEN i.side ELSE m.side END AS side,
        CASE WHEN i.is_alert THEN i.deviation ELSE m.deviation END AS deviation
-FROM verdicts m JOIN verdicts i ON m.ts = i.ts AND m.metric = i.metric AND m.detector = 'mean' AND i.detector = 'iqr'
+FROM verdicts m JOIN verdicts i
+  ON m.ts = i.ts AND m.metric = i.metric AND m.detector = 'mean' AND i.detector = 'iqr'{same}
 WHERE m.is_alert OR i.is_alert
 """
 
 
+def slice_metrics_long_sql(keys: Sequence[str] = SLICE_KEYS) -> str:
+    """Reference SQL of the long table per slice: both logs rolled up per (slice, bucket), merged."""
+    k = ", ".join(keys)
+    merged_keys = ", ".join(f"COALESCE(f.{c}, m.{c}) AS {c}" for c in keys)
+    same = "".join(f" AND f.{c} IS NOT DISTINCT FROM m.{c}" for c in keys)
+    return f"""
+    WITH f AS (
+        SELECT {k}, time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS feed_users,
+               COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+        FROM feed_actions WHERE time IS NOT NULL GROUP BY ALL),
+    m AS (
+        SELECT {k}, time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS msg_users,
+               COUNT(user_id) AS sent_msgs
+        FROM message_actions WHERE time IS NOT NULL GROUP BY ALL),
+    w AS (
+        SELECT {merged_keys}, COALESCE(f.ts, m.ts) AS ts, f.feed_users, f.views, f.likes,
+               CASE WHEN f.views > 0 THEN CAST(f.likes AS DOUBLE) * 100 / f.views END AS ctr, m.msg_users, m.sent_msgs
+        FROM f FULL OUTER JOIN m ON f.ts = m.ts{same}),
+    b AS (
+        SELECT *, CAST(ts AS DATE) AS event_date, CAST((hour(ts) * 60 + minute(ts)) // 15 AS INTEGER) AS slot FROM w)
+    SELECT {k}, ts, event_date, slot, 'feed_users' AS metric, CAST(feed_users AS DOUBLE) AS value FROM b
+    UNION ALL SELECT {k}, ts, event_date, slot, 'views', CAST(views AS DOUBLE) FROM b
+    UNION ALL SELECT {k}, ts, event_date, slot, 'likes', CAST(likes AS DOUBLE) FROM b
+    UNION ALL SELECT {k}, ts, event_date, slot, 'ctr', ctr FROM b
+    UNION ALL SELECT {k}, ts, event_date, slot, 'msg_users', CAST(msg_users AS DOUBLE) FROM b
+    UNION ALL SELECT {k}, ts, event_date, slot, 'sent_msgs', CAST(sent_msgs AS DOUBLE) FROM b
+    """
+
+
+VERDICT_REPLAY_SQL = replay_steps_sql(metrics_long_sql()) + (
+    "SELECT ts, metric, detector, value, low, up, side, deviation, is_alert, status FROM verdicts"
+)
+ALERT_REPLAY_SQL = replay_steps_sql(metrics_long_sql()) + alerts_from_verdicts_sql()
+SLICE_ALERT_REPLAY_SQL = replay_steps_sql(slice_metrics_long_sql(), SLICE_KEYS) + alerts_from_verdicts_sql(SLICE_KEYS)
+
 def _time_filter(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int) -> DataFrame:
     """Keep the rows the replay can use: history from lookback_days before start, nothing at or after end."""
     cond = F.col("time").isNotNull()

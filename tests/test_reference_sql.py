@@ -43,6 +43,7 @@ CASES = {
     "alerts": (snapshot.alerts, snapshot.ALERTS_SQL),
     "verdict_replay": (replay.verdict_replay, replay.VERDICT_REPLAY_SQL),
     "alert_replay": (replay.alert_replay, replay.ALERT_REPLAY_SQL),
+    "slice_alert_replay": (replay.slice_alert_replay, replay.SLICE_ALERT_REPLAY_SQL),
 }
 
 # Checks whose result may rightly be empty (no metric alerts at that moment).
