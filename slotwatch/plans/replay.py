@@ -162,6 +162,61 @@ VERDICT_REPLAY_SQL = replay_steps_sql(metrics_long_sql()) + (
 ALERT_REPLAY_SQL = replay_steps_sql(metrics_long_sql()) + alerts_from_verdicts_sql()
 SLICE_ALERT_REPLAY_SQL = replay_steps_sql(slice_metrics_long_sql(), SLICE_KEYS) + alerts_from_verdicts_sql(SLICE_KEYS)
 
+# Reference SQL of the reports on top of the replay (whole table).
+_REPLAY_ALERTS_SQL = replay_steps_sql(metrics_long_sql()) + f", a AS ({alerts_from_verdicts_sql()})\n"
+
+ALERT_DAILY_SUMMARY_SQL = _REPLAY_ALERTS_SQL + """
+SELECT CAST(ts AS DATE) AS event_date, metric, detector, COUNT(*) AS alerts,
+       COUNT(*) FILTER (WHERE side = 'upper') AS "upper", COUNT(*) FILTER (WHERE side = 'lower') AS "lower",
+       MAX(deviation) AS max_deviation
+FROM a GROUP BY ALL
+"""
+
+DETECTOR_AGREEMENT_SQL = replay_steps_sql(metrics_long_sql()) + """,
+p AS (
+    SELECT ts, metric,
+           MAX(status) FILTER (WHERE detector = 'mean') AS m_status, MAX(status) FILTER (WHERE detector = 'iqr') AS i_status,
+           bool_or(is_alert) FILTER (WHERE detector = 'mean') AS m_alert,
+           bool_or(is_alert) FILTER (WHERE detector = 'iqr') AS i_alert
+    FROM verdicts GROUP BY ts, metric)
+SELECT metric,
+       COUNT(*) FILTER (WHERE m_status = 'ok' AND i_status = 'ok') AS scored,
+       COUNT(*) FILTER (WHERE m_status = 'no_value') AS no_value,
+       COUNT(*) FILTER (WHERE m_alert) AS mean_fires, COUNT(*) FILTER (WHERE i_alert) AS iqr_fires,
+       COUNT(*) FILTER (WHERE m_alert AND i_alert) AS both_fire, COUNT(*) FILTER (WHERE m_alert OR i_alert) AS alerts
+FROM p GROUP BY metric
+"""
+
+TOP_ALERTS_PER_DAY_SQL = _REPLAY_ALERTS_SQL + """,
+r AS (
+    SELECT CAST(ts AS DATE) AS event_date,
+           CAST(ROW_NUMBER() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY deviation DESC NULLS FIRST, ts, metric)
+                AS INTEGER) AS "rank",
+           ts, metric, value, detector, side, deviation
+    FROM a)
+SELECT * FROM r WHERE "rank" <= 5
+"""
+
+ALERT_EPISODES_SQL = _REPLAY_ALERTS_SQL + """,
+i AS (
+    SELECT *, CAST(epoch(ts) AS BIGINT) // 900 - ROW_NUMBER() OVER (PARTITION BY metric ORDER BY ts) AS island FROM a)
+SELECT metric, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS buckets,
+       CASE WHEN COUNT(DISTINCT side) = 1 THEN MIN(side) ELSE 'mixed' END AS sides,
+       MAX(deviation) AS max_deviation,
+       CASE WHEN COUNT(DISTINCT detector) = 1 THEN MIN(detector) ELSE 'both' END AS detectors
+FROM i GROUP BY metric, island
+"""
+
+ALERT_SLOT_PROFILE_SQL = _REPLAY_ALERTS_SQL + """,
+sc AS (SELECT strftime(ts, '%H:%M') AS hm, COUNT(*) AS scored FROM (SELECT DISTINCT ts FROM lng) GROUP BY 1),
+g AS (
+    SELECT m.metric, sc.hm, sc.scored
+    FROM sc, (VALUES ('feed_users'), ('views'), ('likes'), ('ctr'), ('msg_users'), ('sent_msgs')) AS m(metric)),
+ac AS (SELECT metric, strftime(ts, '%H:%M') AS hm, COUNT(*) AS alerts FROM a GROUP BY ALL)
+SELECT g.metric, g.hm, g.scored, COALESCE(ac.alerts, 0) AS alerts, CAST(COALESCE(ac.alerts, 0) AS DOUBLE) / g.scored AS rate
+FROM g LEFT JOIN ac ON ac.metric = g.metric AND ac.hm = g.hm
+"""
+
 def _time_filter(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int) -> DataFrame:
     """Keep the rows the replay can use: history from lookback_days before start, nothing at or after end."""
     cond = F.col("time").isNotNull()

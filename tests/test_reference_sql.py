@@ -44,6 +44,11 @@ CASES = {
     "verdict_replay": (replay.verdict_replay, replay.VERDICT_REPLAY_SQL),
     "alert_replay": (replay.alert_replay, replay.ALERT_REPLAY_SQL),
     "slice_alert_replay": (replay.slice_alert_replay, replay.SLICE_ALERT_REPLAY_SQL),
+    "alert_daily_summary": (replay.alert_daily_summary, replay.ALERT_DAILY_SUMMARY_SQL),
+    "detector_agreement": (replay.detector_agreement, replay.DETECTOR_AGREEMENT_SQL),
+    "top_alerts_per_day": (replay.top_alerts_per_day, replay.TOP_ALERTS_PER_DAY_SQL),
+    "alert_episodes": (replay.alert_episodes, replay.ALERT_EPISODES_SQL),
+    "alert_slot_profile": (replay.alert_slot_profile, replay.ALERT_SLOT_PROFILE_SQL),
 }
 
 # Checks whose result may rightly be empty (no metric alerts at that moment).
