@@ -145,6 +145,20 @@ SELECT ts, metric, value, CASE WHEN i_alert THEN 'iqr' ELSE 'mean' END AS detect
        CAST(CAST(m_alert AS INTEGER) + CAST(i_alert AS INTEGER) AS INTEGER) AS fired
 FROM votes WHERE m_alert OR i_alert
 """
+ALERT_BANDS_SQL = _CHECK_STEPS_SQL + "SELECT ts, metric, detector, low, up FROM verdicts WHERE is_alert"
+_CHART_POINTS_SQL = _CHECK_STEPS_SQL + """,
+am AS (SELECT DISTINCT v.metric, cur.c_hm FROM verdicts v, cur WHERE v.is_alert),
+pts AS (
+    SELECT l.metric, l.ts, l.value,
+           CAST(ROW_NUMBER() OVER (PARTITION BY l.metric ORDER BY l.ts DESC) AS INTEGER) AS recency
+    FROM lng l JOIN am ON l.metric = am.metric AND l.hm = am.c_hm)
+"""
+CHART_SERIES_SQL = _CHART_POINTS_SQL + "SELECT metric, ts, value, recency FROM pts"
+CHART_ENDPOINTS_SQL = _CHART_POINTS_SQL + """
+SELECT metric, MIN(ts) AS first_ts, arg_min_null(value, ts) AS first_value,
+       MAX(ts) AS last_ts, arg_max_null(value, ts) AS last_value
+FROM pts GROUP BY metric
+"""
 
 
 def newest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime:

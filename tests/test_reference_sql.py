@@ -41,6 +41,9 @@ CASES = {
     "iqr_band": (snapshot.iqr_band, snapshot.IQR_BAND_SQL),
     "band_verdicts": (snapshot.band_verdicts, snapshot.BAND_VERDICTS_SQL),
     "alerts": (snapshot.alerts, snapshot.ALERTS_SQL),
+    "alert_bands": (snapshot.alert_bands, snapshot.ALERT_BANDS_SQL),
+    "chart_series": (snapshot.chart_series, snapshot.CHART_SERIES_SQL),
+    "chart_endpoints": (snapshot.chart_endpoints, snapshot.CHART_ENDPOINTS_SQL),
     "verdict_replay": (replay.verdict_replay, replay.VERDICT_REPLAY_SQL),
     "alert_replay": (replay.alert_replay, replay.ALERT_REPLAY_SQL),
     "slice_alert_replay": (replay.slice_alert_replay, replay.SLICE_ALERT_REPLAY_SQL),
@@ -52,7 +55,7 @@ CASES = {
 }
 
 # Checks whose result may rightly be empty (no metric alerts at that moment).
-MAY_BE_EMPTY = {"alerts"}
+MAY_BE_EMPTY = {"alerts", "alert_bands", "chart_series", "chart_endpoints"}
 
 
 def duck(data_dir):
