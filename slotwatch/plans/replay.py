@@ -35,7 +35,9 @@ ALERT_COLS = ("ts", "metric", "value", "detector", "side", "deviation")
 # date(ts + 15 minutes) - 14 to the day before the bucket's date; the IQR
 # sample takes the nine slots within an hour, wrapping at midnight. With slice
 # keys every slice is its own set of series (NULL is a slice value).
-def replay_steps_sql(long_sql: str, keys: Sequence[str] = ()) -> str:
+def replay_steps_sql(
+    long_sql: str, keys: Sequence[str] = (), tolerance: float = 0.05, iqr_multiplier: float = 1.0
+) -> str:
     k = "".join(f"{c}, " for c in keys)
     tk_ = "".join(f"t.{c}, " for c in keys)
     same_h = "".join(f" AND h.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
@@ -79,8 +81,8 @@ bands AS (
     SELECT {k}metric, ts,
            round_even((mean - std - 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_low,
            round_even((mean + std + 0.05::DOUBLE * mean) * 10, 0) / 10 + 0.0 AS m_up,
-           round_even((q1 - (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_low,
-           round_even((q3 + (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_up
+           round_even((q1 - {float(iqr_multiplier)!r}::DOUBLE * (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_low,
+           round_even((q3 + {float(iqr_multiplier)!r}::DOUBLE * (q3 - q1)) * 10, 0) / 10 + 0.0 AS i_up
     FROM quart),
 vin AS (
     SELECT {tk_}t.ts, t.metric, 'mean' AS detector, t.value, b.m_low AS low, b.m_up AS up
@@ -105,8 +107,8 @@ verdicts AS (
            CASE WHEN status = 'ok' AND NOT inside THEN CASE WHEN value < low THEN 'lower' ELSE 'upper' END END AS side,
            CASE WHEN status = 'ok' THEN CASE WHEN inside THEN 0.0::DOUBLE WHEN bound <> 0 THEN diff / bound END END
                AS deviation,
-           coalesce(status = 'ok' AND NOT inside AND (bound = 0 OR diff / nullif(bound, 0) > 0.05::DOUBLE), FALSE)
-               AS is_alert,
+           coalesce(status = 'ok' AND NOT inside
+                    AND (bound = 0 OR diff / nullif(bound, 0) > {float(tolerance)!r}::DOUBLE), FALSE) AS is_alert,
            status
     FROM vdiff)
 """
@@ -217,6 +219,21 @@ SELECT g.metric, g.hm, g.scored, COALESCE(ac.alerts, 0) AS alerts, CAST(COALESCE
 FROM g LEFT JOIN ac ON ac.metric = g.metric AND ac.hm = g.hm
 """
 
+def threshold_sweep_sql(tolerances: Sequence[float], multipliers: Sequence[float]) -> str:
+    """Reference SQL of the sweep: the whole-table replay once per (tolerance, multiplier) pair."""
+    parts = []
+    for t in tolerances:
+        for m in multipliers:
+            steps = replay_steps_sql(metrics_long_sql(), tolerance=t, iqr_multiplier=m)
+            parts.append(f"""
+SELECT {float(t)!r}::DOUBLE AS tolerance, {float(m)!r}::DOUBLE AS iqr_multiplier, metric,
+       COUNT(*) FILTER (WHERE alert) AS alerts
+FROM ({steps}
+      SELECT metric, bool_or(is_alert) AS alert FROM verdicts GROUP BY ts, metric)
+GROUP BY metric""")
+    return "\nUNION ALL\n".join(parts)
+
+
 def _time_filter(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int) -> DataFrame:
     """Keep the rows the replay can use: history from lookback_days before start, nothing at or after end."""
     cond = F.col("time").isNotNull()
@@ -413,6 +430,7 @@ def top_alerts_per_day(spark: SparkSession, data_dir: str, start=None, end=None,
 
 SWEEP_TOLERANCES = (0.0, 0.05, 0.1, 0.2)
 SWEEP_MULTIPLIERS = (1.0, 1.5, 3.0)
+THRESHOLD_SWEEP_SQL = threshold_sweep_sql(SWEEP_TOLERANCES, SWEEP_MULTIPLIERS)
 
 
 def threshold_sweep(

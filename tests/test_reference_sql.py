@@ -52,6 +52,7 @@ CASES = {
     "top_alerts_per_day": (replay.top_alerts_per_day, replay.TOP_ALERTS_PER_DAY_SQL),
     "alert_episodes": (replay.alert_episodes, replay.ALERT_EPISODES_SQL),
     "alert_slot_profile": (replay.alert_slot_profile, replay.ALERT_SLOT_PROFILE_SQL),
+    "threshold_sweep": (replay.threshold_sweep, replay.THRESHOLD_SWEEP_SQL),
 }
 
 # Checks whose result may rightly be empty (no metric alerts at that moment).
