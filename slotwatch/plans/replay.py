@@ -36,17 +36,37 @@ ALERT_COLS = ("ts", "metric", "value", "detector", "side", "deviation")
 # sample takes the nine slots within an hour, wrapping at midnight. With slice
 # keys every slice is its own set of series (NULL is a slice value).
 def replay_steps_sql(
-    long_sql: str, keys: Sequence[str] = (), tolerance: float = 0.05, iqr_multiplier: float = 1.0
+    long_sql: str,
+    keys: Sequence[str] = (),
+    tolerance: float = 0.05,
+    iqr_multiplier: float = 1.0,
+    prelude: str = "",
+    current_only: bool = False,
 ) -> str:
+    """The named steps up to the verdicts; ``prelude`` adds CTEs the long table reads.
+
+    With ``current_only`` the long table holds one check's range and only each
+    slice's newest bucket is scored, against every earlier date of the range.
+    """
     k = "".join(f"{c}, " for c in keys)
     tk_ = "".join(f"t.{c}, " for c in keys)
     same_h = "".join(f" AND h.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
     same_b = "".join(f" AND b.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
-    return f"""
-WITH lng AS ({long_sql}),
-tg AS (
+    if current_only:
+        newest = "".join(f" AND n.{c} IS NOT DISTINCT FROM l.{c}" for c in keys)
+        group = f"GROUP BY {', '.join(keys)}" if keys else ""
+        targets = f"""
+    SELECT {"".join(f"l.{c}, " for c in keys)}l.ts, l.event_date, l.slot, l.metric, l.value,
+           DATE '0001-01-01' AS hist_from
+    FROM lng l JOIN (SELECT {k}MAX(ts) AS n_ts FROM lng {group}) n ON l.ts = n.n_ts{newest}"""
+    else:
+        targets = f"""
     SELECT {k}ts, event_date, slot, metric, value, CAST(ts + INTERVAL 15 MINUTE AS DATE) - 14 AS hist_from
-    FROM lng),
+    FROM lng"""
+    start = f"WITH {prelude},\nlng" if prelude else "WITH lng"
+    return f"""
+{start} AS ({long_sql}),
+tg AS ({targets}),
 tk AS (
     SELECT tg.*, k, CAST(((slot + k) % 96 + 96) % 96 AS INTEGER) AS n_slot FROM tg, range(-4, 5) AS r(k)),
 pairs AS (
@@ -129,7 +149,9 @@ WHERE m.is_alert OR i.is_alert
 """
 
 
-def slice_metrics_long_sql(keys: Sequence[str] = SLICE_KEYS) -> str:
+def slice_metrics_long_sql(
+    keys: Sequence[str] = SLICE_KEYS, feed: str = "feed_actions", messages: str = "message_actions"
+) -> str:
     """Reference SQL of the long table per slice: both logs rolled up per (slice, bucket), merged."""
     k = ", ".join(keys)
     merged_keys = ", ".join(f"COALESCE(f.{c}, m.{c}) AS {c}" for c in keys)
@@ -138,11 +160,11 @@ def slice_metrics_long_sql(keys: Sequence[str] = SLICE_KEYS) -> str:
     WITH f AS (
         SELECT {k}, time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS feed_users,
                COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
-        FROM feed_actions WHERE time IS NOT NULL GROUP BY ALL),
+        FROM {feed} WHERE time IS NOT NULL GROUP BY ALL),
     m AS (
         SELECT {k}, time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS msg_users,
                COUNT(user_id) AS sent_msgs
-        FROM message_actions WHERE time IS NOT NULL GROUP BY ALL),
+        FROM {messages} WHERE time IS NOT NULL GROUP BY ALL),
     w AS (
         SELECT {merged_keys}, COALESCE(f.ts, m.ts) AS ts, f.feed_users, f.views, f.likes,
                CASE WHEN f.views > 0 THEN CAST(f.likes AS DOUBLE) * 100 / f.views END AS ctr, m.msg_users, m.sent_msgs

@@ -25,6 +25,7 @@ from slotwatch.functions.numeric import round1
 from slotwatch.functions.text import alert_message, percent_text, time_text, value_text
 from slotwatch.operators import rollup, scoring
 from slotwatch.plans.metrics import metrics_long_sql
+from slotwatch.plans.replay import alerts_from_verdicts_sql, replay_steps_sql, slice_metrics_long_sql
 from slotwatch.session import shared
 from slotwatch.settings import SLICE_KEYS, DetectorSettings
 from slotwatch.sources.logs import read_feed_actions, read_message_actions, read_metric_catalog
@@ -34,8 +35,8 @@ from slotwatch.sources.logs import read_feed_actions, read_message_actions, read
 # the default settings: 15-minute buckets, 14 dates, 5% mean margin, nine
 # neighbouring slots, IQR multiplier 1 and 5% tolerance. One chain of named
 # steps; each query below selects from it.
-_CHECK_STEPS_SQL = f"""
-WITH latest AS (
+_CHECK_RANGE_SQL = """
+latest AS (
     SELECT MAX(received_at) AS m
     FROM (SELECT received_at FROM feed_actions UNION ALL SELECT received_at FROM message_actions)),
 rng AS (
@@ -43,7 +44,9 @@ rng AS (
            CAST(m AS DATE) + to_minutes(CAST((hour(m) * 60 + minute(m)) // 15 * 15 AS BIGINT)) AS hi
     FROM latest),
 frows AS (SELECT f.* FROM feed_actions f JOIN rng ON f.time >= rng.lo AND f.time < rng.hi),
-mrows AS (SELECT m.* FROM message_actions m JOIN rng ON m.time >= rng.lo AND m.time < rng.hi),
+mrows AS (SELECT m.* FROM message_actions m JOIN rng ON m.time >= rng.lo AND m.time < rng.hi)"""
+_CHECK_STEPS_SQL = f"""
+WITH {_CHECK_RANGE_SQL},
 lng AS ({metrics_long_sql("frows", "mrows")}),
 cur AS (
     SELECT ts AS c_ts, CAST(ts AS DATE) AS c_date, strftime(ts, '%H:%M') AS c_hm,
@@ -145,6 +148,11 @@ SELECT ts, metric, value, CASE WHEN i_alert THEN 'iqr' ELSE 'mean' END AS detect
        CAST(CAST(m_alert AS INTEGER) + CAST(i_alert AS INTEGER) AS INTEGER) AS fired
 FROM votes WHERE m_alert OR i_alert
 """
+# The check per (os, source, country) slice: the replay steps over the rows in
+# range, with each slice's newest bucket as its only target.
+SLICE_CURRENT_ALERTS_SQL = replay_steps_sql(
+    slice_metrics_long_sql(SLICE_KEYS, "frows", "mrows"), SLICE_KEYS, prelude=_CHECK_RANGE_SQL, current_only=True
+) + alerts_from_verdicts_sql(SLICE_KEYS)
 ALERT_BANDS_SQL = _CHECK_STEPS_SQL + "SELECT ts, metric, detector, low, up FROM verdicts WHERE is_alert"
 _CHART_POINTS_SQL = _CHECK_STEPS_SQL + """,
 am AS (SELECT DISTINCT v.metric, cur.c_hm FROM verdicts v, cur WHERE v.is_alert),

@@ -41,6 +41,7 @@ CASES = {
     "iqr_band": (snapshot.iqr_band, snapshot.IQR_BAND_SQL),
     "band_verdicts": (snapshot.band_verdicts, snapshot.BAND_VERDICTS_SQL),
     "alerts": (snapshot.alerts, snapshot.ALERTS_SQL),
+    "slice_current_alerts": (snapshot.slice_current_alerts, snapshot.SLICE_CURRENT_ALERTS_SQL),
     "alert_bands": (snapshot.alert_bands, snapshot.ALERT_BANDS_SQL),
     "chart_series": (snapshot.chart_series, snapshot.CHART_SERIES_SQL),
     "chart_endpoints": (snapshot.chart_endpoints, snapshot.CHART_ENDPOINTS_SQL),
