@@ -51,9 +51,17 @@ def sample_rows(
     keys: Sequence[str] = (),
     settings: DetectorSettings = DetectorSettings(),
     how: str = "inner",
+    range_history: bool = False,
 ) -> DataFrame:
     """Every (target, sample value) pair.
 
+    range_history: the history holds only the dates of one check's range (at
+    most lookback_days + 1), so targets join it on (series, slot) and the date
+    bounds are a filter; each target row meets at most one row per date of
+    the range. Otherwise history rows fan out to the lookback_days dates they
+    can serve and the date is part of the equi-join key, which keeps the join
+    bounded however long the history is.
+
     history: keys, metric, ts, event_date, hm, slot, value (NULL values are ignored);
     optionally valid_from / valid_to, when a bucket is known in versions valid
     for targets scored in [valid_from, valid_to).
@@ -80,12 +88,19 @@ def sample_rows(
             F.col("slot").alias("h_slot"),
             F.col("value").alias("h_value"),
         )
-        .withColumn("lag_days", F.explode(F.sequence(F.lit(1), F.lit(settings.lookback_days))))
-        .withColumn("h_t_date", F.date_add(F.col("h_date"), F.col("lag_days")))
     )
+    if range_history:
+        dates = (h["h_date"] < t["event_date"]) & (
+            h["h_date"] >= F.date_sub(t["event_date"], settings.lookback_days)
+        )
+    else:
+        h = h.withColumn("lag_days", F.explode(F.sequence(F.lit(1), F.lit(settings.lookback_days)))).withColumn(
+            "h_t_date", F.date_add(F.col("h_date"), F.col("lag_days"))
+        )
+        dates = t["event_date"] == h["h_t_date"]
     cond = (
         _series_condition(t, h, keys, "h_")
-        & (t["event_date"] == h["h_t_date"])
+        & dates
         & (t["n_slot"] == h["h_slot"])
         & (h["h_date"] >= t["history_from"])
     )
@@ -93,7 +108,7 @@ def sample_rows(
         # a history bucket known in several versions: use the one current when the target is scored
         cond = cond & (t["ts"] >= h["h_valid_from"]) & (h["h_valid_to"].isNull() | (t["ts"] < h["h_valid_to"]))
     joined = t.join(h, cond, how)
-    drop = [f"h_{k}" for k in keys] + ["h_metric", "lag_days", "h_t_date", "n_slot"]
+    drop = [f"h_{k}" for k in keys] + ["h_metric", "n_slot"] + ([] if range_history else ["lag_days", "h_t_date"])
     if versioned:
         drop += ["h_valid_from", "h_valid_to"]
     return joined.drop(*drop)
@@ -105,6 +120,7 @@ def sample_arrays(
     keys: Sequence[str] = (),
     settings: DetectorSettings = DetectorSettings(),
     carry: Sequence[str] = ("event_date", "hm", "slot", "value"),
+    range_history: bool = False,
 ) -> DataFrame:
     """One row per target with the sample statistics both bands need.
 
@@ -112,7 +128,7 @@ def sample_arrays(
     comparator); the statistics then read the sorted arrays by index or with
     short folds.
     """
-    rows = sample_rows(history, targets, keys, settings, how="left")
+    rows = sample_rows(history, targets, keys, settings, how="left", range_history=range_history)
     arrays = rows.groupBy(*keys, "metric", "ts", *carry).agg(
         F.sort_array(F.collect_list(F.when(F.col("offset") == 0, F.col("h_value")))).alias("mean_xs"),
         F.sort_array(F.collect_list("h_value")).alias("iqr_xs"),
@@ -176,9 +192,11 @@ def score(
     targets: DataFrame,
     keys: Sequence[str] = (),
     settings: DetectorSettings = DetectorSettings(),
+    range_history: bool = False,
 ) -> DataFrame:
     """Targets with samples, both bands and both verdicts, one row per target."""
-    return with_verdicts(with_bands(sample_arrays(history, targets, keys, settings), settings), settings)
+    arrays = sample_arrays(history, targets, keys, settings, range_history=range_history)
+    return with_verdicts(with_bands(arrays, settings), settings)
 
 
 def verdict_rows(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -251,15 +251,15 @@ class Check:
 
     # -- samples, bands, verdicts ------------------------------------------
     def sample_rows(self) -> DataFrame:
-        return scoring.sample_rows(self.long, self.targets, self.keys, self.settings)
+        return scoring.sample_rows(self.long, self.targets, self.keys, self.settings, range_history=True)
 
     def sample_rows_all(self) -> DataFrame:
         """Sample rows, keeping targets without any sample (NULL h_* columns)."""
-        return scoring.sample_rows(self.long, self.targets, self.keys, self.settings, how="left")
+        return scoring.sample_rows(self.long, self.targets, self.keys, self.settings, how="left", range_history=True)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score(self.long, self.targets, self.keys, self.settings)
+        return scoring.score(self.long, self.targets, self.keys, self.settings, range_history=True)
 
     @cached_property
     def alerts(self) -> DataFrame:
