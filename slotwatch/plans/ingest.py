@@ -54,6 +54,34 @@ INGEST_QUALITY_REPORT_SQL = (
 )
 
 
+# Reference SQL (DuckDB dialect) of the clean tables and the quarantine. A
+# clock-ahead test with a NULL received_at is unknown, so such rows are kept.
+FEED_LOG_INGEST_SQL = """
+SELECT DISTINCT time, user_id, action, post_id, os, source, country, city, received_at, CAST(time AS DATE) AS event_date
+FROM feed_actions
+WHERE time IS NOT NULL AND action IS NOT NULL AND NOT coalesce(time > received_at, FALSE)
+"""
+
+MESSAGE_LOG_INGEST_SQL = """
+SELECT DISTINCT time, user_id, receiver_id, os, source, country, city, received_at, CAST(time AS DATE) AS event_date
+FROM message_actions
+WHERE time IS NOT NULL AND NOT coalesce(time > received_at, FALSE)
+"""
+
+INGEST_QUARANTINE_SQL = """
+SELECT 'feed' AS log,
+       CASE WHEN time IS NULL THEN 'null_time' WHEN action IS NULL THEN 'null_action' ELSE 'clock_ahead' END AS reason,
+       time, user_id, CAST(NULL AS BIGINT) AS receiver_id, action, post_id, os, source, country, city, received_at
+FROM feed_actions
+WHERE time IS NULL OR action IS NULL OR time > received_at
+UNION ALL
+SELECT 'messages' AS log, CASE WHEN time IS NULL THEN 'null_time' ELSE 'clock_ahead' END AS reason,
+       time, user_id, receiver_id, CAST(NULL AS VARCHAR) AS action, CAST(NULL AS BIGINT) AS post_id,
+       os, source, country, city, received_at
+FROM message_actions
+WHERE time IS NULL OR time > received_at
+"""
+
 def reject_reason(log: str) -> Column:
     """First matching reason a row is set aside, or NULL for a good row."""
     reason = F.when(F.col("time").isNull(), F.lit("null_time"))

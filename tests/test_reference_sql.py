@@ -32,6 +32,9 @@ CASES = {
     "alert_log_dedup": (delivery.alert_log_dedup, delivery.ALERT_LOG_DEDUP_SQL),
     "delivery_latency": (delivery.delivery_latency, delivery.DELIVERY_LATENCY_SQL),
     "ingest_quality_report": (ingest.ingest_quality_report, ingest.INGEST_QUALITY_REPORT_SQL),
+    "feed_log_ingest": (ingest.feed_log_ingest, ingest.FEED_LOG_INGEST_SQL),
+    "message_log_ingest": (ingest.message_log_ingest, ingest.MESSAGE_LOG_INGEST_SQL),
+    "ingest_quarantine": (ingest.ingest_quarantine, ingest.INGEST_QUARANTINE_SQL),
     "lookback_window": (snapshot.lookback_window, snapshot.LOOKBACK_WINDOW_SQL),
     "current_bucket": (snapshot.current_bucket, snapshot.CURRENT_BUCKET_SQL),
     "same_slot_history": (snapshot.same_slot_history, snapshot.SAME_SLOT_HISTORY_SQL),
