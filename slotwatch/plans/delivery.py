@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.plans.replay import ALERT_COLS, Replay
+from slotwatch.plans.replay import ALERT_COLS, ALERT_REPLAY_SQL, Replay
 from slotwatch.plans.snapshot import Check, newest_arrival, resolve_as_of, with_messages
 from slotwatch.session import fresh_dir, shared
 from slotwatch.sinks.tables import append_unique, overwrite, read_if_exists
@@ -57,6 +57,18 @@ FROM x GROUP BY event_date, chat
 """
 
 
+# Reference SQL of the reconciliation over the whole table: the cleaned
+# delivery log against the replay, matched on (ts, metric).
+ALERT_LOG_RECONCILIATION_SQL = f"""
+WITH d AS ({ALERT_LOG_DEDUP_SQL}), r AS ({ALERT_REPLAY_SQL})
+SELECT COALESCE(d.alert_ts, r.ts) AS ts, COALESCE(d.metric, r.metric) AS metric,
+       CASE WHEN d.deliveries IS NOT NULL AND r.detector IS NOT NULL THEN 'both'
+            WHEN d.deliveries IS NOT NULL THEN 'log_only' ELSE 'replay_only' END AS status,
+       d.value AS log_value, r.value AS replay_value,
+       CASE WHEN d.deliveries IS NOT NULL AND r.detector IS NOT NULL THEN d.detector = r.detector END AS same_detector
+FROM d FULL OUTER JOIN r ON d.alert_ts IS NOT DISTINCT FROM r.ts AND d.metric IS NOT DISTINCT FROM r.metric
+"""
+
 def normalized_metric(c="metric"):
     """Metric code trimmed of surrounding white space and lower-cased ('CTR' is 'ctr')."""
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))

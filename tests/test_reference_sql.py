@@ -31,6 +31,7 @@ CASES = {
     "seasonal_profile": (metrics.seasonal_profile, metrics.SEASONAL_PROFILE_SQL),
     "alert_log_dedup": (delivery.alert_log_dedup, delivery.ALERT_LOG_DEDUP_SQL),
     "delivery_latency": (delivery.delivery_latency, delivery.DELIVERY_LATENCY_SQL),
+    "alert_log_reconciliation": (delivery.alert_log_reconciliation, delivery.ALERT_LOG_RECONCILIATION_SQL),
     "ingest_quality_report": (ingest.ingest_quality_report, ingest.INGEST_QUALITY_REPORT_SQL),
     "feed_log_ingest": (ingest.feed_log_ingest, ingest.FEED_LOG_INGEST_SQL),
     "message_log_ingest": (ingest.message_log_ingest, ingest.MESSAGE_LOG_INGEST_SQL),
