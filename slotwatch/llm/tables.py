@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwatch.session import fresh_dir
 
@@ -44,3 +45,11 @@ def slices(texts: Sequence[str], limit: int) -> Iterator[tuple[list[int], list[s
             size += len(piece)
     if held:
         yield at, held
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def with_listed_size(ids: DataFrame) -> DataFrame:
+    """A table of ids for one side of a join: broadcast after its size is checked, shuffled beyond."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
