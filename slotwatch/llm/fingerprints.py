@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from slotwatch.llm.tables import read_table, with_listed_size
+from slotwatch.llm.tables import read_table, small_batches, with_listed_size
 
 LANES = 128
 RUN_ROWS = 4000
@@ -91,7 +91,7 @@ RESULT = pa.schema(
 def compare_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint each document, its edited text and its successor; one document is held at a time."""
     held: tuple[int, int, str, np.ndarray] | None = None
-    for batch in batches:
+    for batch in small_batches(batches):
         out = []
         for run, last, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
             text = text or ""

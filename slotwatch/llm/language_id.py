@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.tables import read_table, slices
+from slotwatch.llm.tables import read_table, slices, small_batches
 
 BIN_BITS = 16
 BINS = 1 << BIN_BITS
@@ -70,7 +70,7 @@ def train(documents: DataFrame, sample_documents: int = 20_000, smoothing: float
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lang in set(langs):
                 own = counts.setdefault(lang, np.zeros(BINS, dtype=np.int64))
@@ -123,7 +123,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             best, sure = score_texts(batch.column(1).to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(best, pa.string()), pa.array(sure)], ["doc_id", "lang_pred", "score"]
@@ -139,7 +139,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             best, _ = score_texts(batch.column("text").to_pylist(), shared.value)
             yield batch.filter(pa.array(best != UNDETERMINED, pa.bool_()))
 

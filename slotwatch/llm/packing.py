@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.tables import read_table, stored
+from slotwatch.llm.tables import read_table, small_batches, stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -77,7 +77,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _shipped_encoding(name)
-        for batch in batches:
+        for batch in small_batches(batches):
             out: list[tuple[int, int, int, int, bytes]] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encode(encoding, text or "") + end

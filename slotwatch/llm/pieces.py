@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.tables import read_table
+from slotwatch.llm.tables import read_table, small_batches
 
 BLANK = "▁"
 MASK_CHARACTERS = 60
@@ -132,7 +132,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     dealt = documents.select(chunk, F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("chunk")
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             seen: dict[int, set[str]] = {}
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if text:

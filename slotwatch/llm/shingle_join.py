@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.llm.components import connected_components
-from slotwatch.llm.tables import read_table, stored, with_listed_size
+from slotwatch.llm.tables import read_table, small_batches, stored, with_listed_size
 
 COUNTER_BITS = 24
 COUNTER_CHUNKS = 64
 SHARED_RARE = 3  # rarest n-grams that similar documents have in common at least
 SMALL_BUCKET = 16
 FRAGMENTS = 4
-RUN_CHARACTERS = 1 << 20
+RUN_CHARACTERS = 1 << 18
 
 MULTIPLIER = 0x5851F42D4C957F2D
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -60,7 +60,7 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     visible = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
     edges = np.flatnonzero(visible[1:] != visible[:-1])
     begin, end = edges[::2], edges[1::2]
-    length = 1 << max(20, int(len(data)).bit_length())
+    length = 1 << max(18, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * _powers(MULTIPLIER, length)[: len(data)], out=sums[1:])
     return _mix((sums[end] - sums[begin]) * _powers(INVERSE, length)[begin] + (end - begin).astype(np.uint64))
@@ -110,12 +110,13 @@ def shingle_frequencies(documents: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(bins, dtype=np.uint16)
-        for batch in batches:
+        for batch in small_batches(batches):
             for hashes in shingle_sets(batch.column(0).to_pylist(), words):
                 own = (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
                 counts[own] += counts[own] < 65535
-        chunks = [counts[i : i + width].tobytes() for i in range(0, bins, width)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_CHUNKS), pa.int32()), pa.array(chunks)], ["chunk", "counts"])
+        for chunk in range(COUNTER_CHUNKS):
+            part = counts[chunk * width : (chunk + 1) * width].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([part])], ["chunk", "counts"])
 
     def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(width, dtype=np.int64)
@@ -157,7 +158,7 @@ def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
         return hashes[chosen[np.argsort(order[chosen])]]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, rare = [], []
             for hashes in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(hashes))
@@ -184,7 +185,7 @@ def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     wanted = with_listed_size(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, fragments, parts = [], [], [], []
             for doc_id, hashes in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), words)):
                 bounds = np.searchsorted(hashes, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - 2))
