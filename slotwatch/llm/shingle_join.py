@@ -11,6 +11,7 @@ one hub first; only members that stay unconnected are compared further.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,6 +41,11 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _whole(hashes: np.ndarray) -> np.ndarray:
+    """One hash of a set of hashes."""
+    return _mix(np.array([hashes.sum(dtype=np.uint64)]) + np.uint64(len(hashes)))
+
+
 @lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     """A 64-bit value for every byte; A-Z have those of a-z."""
@@ -115,14 +121,14 @@ def shingle_frequencies(documents: DataFrame, words: int) -> np.ndarray:
                 own = (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
                 counts[own] += counts[own] < 65535
         for chunk in range(COUNTER_CHUNKS):
-            part = counts[chunk * width : (chunk + 1) * width].tobytes()
+            part = zlib.compress(counts[chunk * width : (chunk + 1) * width].tobytes(), 1)
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([part])], ["chunk", "counts"])
 
     def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(width, dtype=np.int64)
         for part in parts:
             for counts in part["counts"]:
-                total += np.frombuffer(counts, dtype=np.uint16)
+                total += np.frombuffer(zlib.decompress(counts), dtype=np.uint16)
         levels = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
         yield pd.DataFrame({"chunk": [key[0]], "levels": [levels.tobytes()]})
 
@@ -140,34 +146,40 @@ def least_overlap(a: int, b: int, percent: int) -> int:
 
 
 def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n, rare): the size of the set and its first n-grams in the global order.
+    """Rows (doc_id, n, whole, rarity, rare): each set's size, hash, how rare its rarest n-gram is, and its first n-grams in the global order.
 
     Similar sets share at least SHARED_RARE of these. Sets so small that only an
     equal one is similar give a single hash of the whole set instead.
     """
     levels = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, words))
 
-    def first(hashes: np.ndarray) -> np.ndarray:
+    def first(hashes: np.ndarray) -> tuple[int, np.ndarray]:
         n = len(hashes)
         if 100 * n < percent * (n + 1):
-            return _mix(np.array([hashes.sum(dtype=np.uint64) + np.uint64(n)])) if n else hashes
+            return 0, _whole(hashes) if n else hashes
         length = min(n, n - least_overlap(n, -(-percent * n // 100), percent) + SHARED_RARE)
         level = levels.value[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
         order = (level << np.uint64(56)) | (hashes & np.uint64((1 << 56) - 1))
         chosen = np.argpartition(order, length - 1)[:length]
-        return hashes[chosen[np.argsort(order[chosen])]]
+        chosen = chosen[np.argsort(order[chosen])]
+        return 255 - int(level[chosen[0]]), hashes[chosen]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, rare = [], []
+            sizes, wholes, rarities, rare = [], [], [], []
             for hashes in shingle_sets(batch.column(1).to_pylist(), words):
+                rarity, chosen = first(hashes)
                 sizes.append(len(hashes))
-                rare.append(first(hashes).view(np.int64))
+                wholes.append(_whole(hashes).view(np.int64)[0])
+                rarities.append(rarity)
+                rare.append(chosen.view(np.int64))
+            numbers = [pa.array(sizes, pa.int32()), pa.array(wholes, pa.int64()), pa.array(rarities, pa.int32())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "rare"]
+                [batch.column(0), *numbers, pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "whole", "rarity", "rare"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, "doc_id long, n int, rare array<long>")
+    schema = "doc_id long, n int, whole long, rarity int, rare array<long>"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, schema)
 
 
 def _may_match(a: Column, b: Column, percent: int) -> Column:
@@ -222,10 +234,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     nothing. Rows with a repeated doc_id count as one document.
     """
     rare = stored(rare_shingles(documents, words, percent), "rare")
-    held = rare.select("doc_id", "n", F.posexplode("rare").alias("place", "shingle"))
-    one = F.struct("place", "doc_id", "n")
-    buckets = held.groupBy("shingle").agg(F.count("*").alias("size"), F.min(one).alias("hub")).where("size > 1")
-    shared = stored(held.join(buckets, "shingle").withColumn("own", one).select("shingle", "size", "hub", "own"), "shared")
+    # Documents with equal sets are one from here on.
+    first = rare.where("n > 0").groupBy("n", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    equal = rare.select("doc_id", "n", "whole").join(first.where("copies > 1"), ["n", "whole"]).where("doc_id != first")
+    equal = stored(equal.select("doc_id", "first"), "equal")
+    distinct = rare.join(with_listed_size(equal.select("doc_id")), "doc_id", "left_anti")
+    held = distinct.select("rarity", "doc_id", "n", F.posexplode("rare").alias("place", "shingle"))
+    buckets = held.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1")
+    one = F.struct("rarity", "doc_id", "n", "place").alias("own")
+    shared = stored(held.join(buckets, "shingle").select("shingle", "size", one), "shared")
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
         x, y = F.col(a), F.col(b)
@@ -239,9 +256,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         "x", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("y")
     )
     large = shared.where(F.col("size") > SMALL_BUCKET)
+    # The member with the least rare n-grams has none of its own: most likely what the others were copied from.
+    met = large.join(large.groupBy("shingle").agg(F.min("own").alias("hub")), "shingle")
     enough = F.when(100 * F.first("n") < percent * (F.first("n") + 1), 1).otherwise(SHARED_RARE)
     several = pairs(few, "x", "y").groupBy("a", "b").agg((F.count("*") >= enough).alias("enough")).where("enough")
-    candidates = stored(several.select("a", "b").unionAll(pairs(large, "own", "hub").select("a", "b")).distinct(), "pairs")
+    candidates = stored(several.select("a", "b").unionAll(pairs(met, "own", "hub").select("a", "b")).distinct(), "pairs")
     links = stored(similar(candidates, documents, words, percent), "similar")
     groups = stored(connected_components(links), "groups")
 
@@ -260,10 +279,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         more = similar(rest, documents, words, percent)
         known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = connected_components(known.unionAll(more))
-    return (
-        rare.join(groups, F.col("doc_id") == F.col("id"), "left")
-        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    placed = rare.select("doc_id", "n").join(equal, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+    component = F.coalesce("component", "first").alias("component_id")
+    return placed.join(groups, F.col("first") == F.col("id"), "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), component)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
