@@ -182,10 +182,10 @@ def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, schema)
 
 
-def _may_match(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets sharing this n-gram among their first common ones can be similar, from sizes and places."""
+def _may_match(a: Column, b: Column, percent: int, earlier: int) -> Column:
+    """Whether two sets that share this n-gram, and at most `earlier` ones before it, can be similar, from sizes and places."""
     need = F.ceil(percent * (a["n"] + b["n"]) / F.lit(100 + percent) - 1e-9)
-    return SHARED_RARE - 1 + F.least(a["n"] - a["place"], b["n"] - b["place"]) >= need
+    return earlier + F.least(a["n"] - a["place"], b["n"] - b["place"]) >= need
 
 
 def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -244,9 +244,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     one = F.struct("rarity", "doc_id", "n", "place").alias("own")
     shared = stored(held.join(buckets, "shingle").select("shingle", "size", one), "shared")
 
-    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    def pairs(rows: DataFrame, a: str, b: str, earlier: int) -> DataFrame:
         x, y = F.col(a), F.col(b)
-        close = rows.where((x["doc_id"] != y["doc_id"]) & _may_match(x, y, percent))
+        close = rows.where((x["doc_id"] != y["doc_id"]) & _may_match(x, y, percent, earlier))
         return close.select(
             F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"), x["n"].alias("n")
         )
@@ -258,9 +258,14 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     large = shared.where(F.col("size") > SMALL_BUCKET)
     # The member with the least rare n-grams has none of its own: most likely what the others were copied from.
     met = large.join(large.groupBy("shingle").agg(F.min("own").alias("hub")), "shingle")
-    enough = F.when(100 * F.first("n") < percent * (F.first("n") + 1), 1).otherwise(SHARED_RARE)
-    several = pairs(few, "x", "y").groupBy("a", "b").agg((F.count("*") >= enough).alias("enough")).where("enough")
-    candidates = stored(several.select("a", "b").unionAll(pairs(met, "own", "hub").select("a", "b")).distinct(), "pairs")
+    # Common n-grams in small buckets are counted per pair; those in large ones can only make up for missing ones.
+    wanted = F.when(100 * F.col("n") < percent * (F.col("n") + 1), 1).otherwise(SHARED_RARE)
+    common = pairs(few, "x", "y", SHARED_RARE - 1).groupBy("a", "b").agg(F.count("*").alias("common"), F.first("n").alias("n"))
+    frequent = large.groupBy("own.doc_id").agg(F.count("*").alias("frequent"))
+    of_a, of_b = (frequent.select(F.col("doc_id").alias(x), F.col("frequent").alias(f"of_{x}")) for x in ("a", "b"))
+    more = F.least(F.coalesce("of_a", F.lit(0)), F.coalesce("of_b", F.lit(0)))
+    several = common.join(of_a, "a", "left").join(of_b, "b", "left").where(F.col("common") + more >= wanted)
+    candidates = stored(several.select("a", "b").unionAll(pairs(met, "own", "hub", 0).select("a", "b")).distinct(), "pairs")
     links = stored(similar(candidates, documents, words, percent), "similar")
     groups = stored(connected_components(links), "groups")
 
@@ -273,12 +278,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
     unsettled = stored(placed.join(main.where("groups > 1"), "shingle"), "unsettled")
     outside = unsettled.where("component != main").select("shingle", F.col("own").alias("x"), F.col("component").alias("apart"))
-    rest = pairs(unsettled.join(outside, "shingle").where("component != apart"), "x", "own").select("a", "b").distinct()
+    rest = pairs(unsettled.join(outside, "shingle").where("component != apart"), "x", "own", 0).select("a", "b").distinct()
     rest = stored(rest.join(candidates, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        more = similar(rest, documents, words, percent)
+        late = similar(rest, documents, words, percent)
         known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionAll(more))
+        groups = connected_components(known.unionAll(late))
     placed = rare.select("doc_id", "n").join(equal, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     component = F.coalesce("component", "first").alias("component_id")
     return placed.join(groups, F.col("first") == F.col("id"), "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), component)
