@@ -80,7 +80,7 @@ def _fit_group(m: int):
         y = _series(pdf)
         n = len(y)
         if n < 2 * m or usable_prefix(y) < n:
-            row = dict(metric=metric, n=n, alpha=None, gamma=None, sse=None, forecast=None, sigma=None, status="no_baseline")
+            row = dict(metric=metric, n=None, alpha=None, gamma=None, sse=None, forecast=None, sigma=None, status="no_baseline")
             return pd.DataFrame([row])
         pred, sse = forward_pass(y, m)
         j, fc, s, sigma = fit_at(pred, sse, n, m)
@@ -93,8 +93,11 @@ def _fit_group(m: int):
 def holt_winters_forecast(spark: SparkSession, data_dir: str, as_of=None, bucket_minutes: int = 15) -> DataFrame:
     """Fit per metric on its training series and forecast the current bucket."""
     settings = DetectorSettings(bucket_minutes=bucket_minutes)
-    series = training_frame(Check(spark, data_dir, as_of, settings))
-    return series.groupBy("metric").applyInPandas(_fit_group(settings.slots_per_day), FIT_SCHEMA)
+    check = Check(spark, data_dir, as_of, settings)
+    fits = training_frame(check).groupBy("metric").applyInPandas(_fit_group(settings.slots_per_day), FIT_SCHEMA)
+    # A metric without any earlier bucket has no series, but still a row.
+    rows = check.current.select("metric").join(fits, "metric", "left")
+    return rows.withColumn("status", F.coalesce("status", F.lit("no_baseline"))).select(*fits.columns)
 
 
 def holt_winters_grid_errors(spark: SparkSession, data_dir: str, as_of=None, bucket_minutes: int = 15) -> DataFrame:

@@ -178,17 +178,18 @@ def message_slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("ts", *SLICE_KEYS, *MESSAGE_METRICS)
 
 
-def approx_feed_users(spark: SparkSession, data_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Active feed users per bucket and slice from a HyperLogLog++ sketch.
+def approx_feed_users(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
+    """Active feed users per bucket and slice from a HyperLogLog sketch.
 
-    The sketch has a fixed size per group, so this stays cheap when slices are
-    too many for exact distinct counts (which shuffle every (group, user) pair).
+    The sketch grows with its group up to a fixed size and is near exact for
+    small groups. It stays cheap when slices are too many for exact distinct
+    counts, which shuffle every (group, user) pair.
     """
     feed = read_feed_actions(spark, data_dir).where(F.col("time").isNotNull())
     return (
         feed.withColumn("ts", bucket_start("time"))
         .groupBy("ts", *SLICE_KEYS)
-        .agg(F.approx_count_distinct("user_id", relative_sd).cast("double").alias("users_est"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_registers))), F.lit(0)).cast("double").alias("users_est"))
     )
 
 
@@ -227,6 +228,10 @@ def missing_buckets(spark: SparkSession, data_dir: str, start=None, end=None, bu
     }
     present = None
     for name, df in logs.items():
+        if start is not None and end is not None:
+            # Rows of a bucket that starts before `end` can be up to a bucket later.
+            last = F.timestamp_add("MINUTE", F.lit(bucket_minutes), F.lit(end).cast("timestamp_ntz"))
+            df = df.where((F.col("time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("time") < last))
         p = df.where(F.col("time").isNotNull()).select(F.lit(name).alias("log"), bucket_start("time", bucket_minutes).alias("ts"))
         present = p if present is None else present.unionByName(p)
     present = present.distinct()

@@ -256,13 +256,18 @@ GROUP BY metric""")
     return "\nUNION ALL\n".join(parts)
 
 
-def _time_filter(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int) -> DataFrame:
-    """Keep the rows the replay can use: history from lookback_days before start, nothing at or after end."""
+def _time_filter(
+    df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, lookback_days: int, bucket_minutes: int
+) -> DataFrame:
+    """Keep the rows the replay can use: history from lookback_days before start, and all of the last bucket that starts before end."""
     cond = F.col("time").isNotNull()
     if start is not None:
         first = dt.datetime(start.year, start.month, start.day) - dt.timedelta(days=lookback_days)
         cond = cond & (F.col("time") >= F.lit(first).cast("timestamp_ntz"))
     if end is not None:
+        midnight = dt.datetime(end.year, end.month, end.day)
+        buckets = -(-(end - midnight) // dt.timedelta(minutes=bucket_minutes))
+        end = midnight + buckets * dt.timedelta(minutes=bucket_minutes)
         cond = cond & (F.col("time") < F.lit(end).cast("timestamp_ntz"))
     return df.where(cond)
 
@@ -293,12 +298,12 @@ class Replay:
     @cached_property
     def feed(self) -> DataFrame:
         src = self._feed if self._feed is not None else read_feed_actions(self.spark, self.data_dir)
-        return _time_filter(src, self.start, self.end, self.settings.lookback_days + 1)
+        return _time_filter(src, self.start, self.end, self.settings.lookback_days + 1, self.settings.bucket_minutes)
 
     @cached_property
     def messages(self) -> DataFrame:
         src = self._messages if self._messages is not None else read_message_actions(self.spark, self.data_dir)
-        return _time_filter(src, self.start, self.end, self.settings.lookback_days + 1)
+        return _time_filter(src, self.start, self.end, self.settings.lookback_days + 1, self.settings.bucket_minutes)
 
     @cached_property
     def wide(self) -> DataFrame:
@@ -359,11 +364,6 @@ def alert_replay(spark: SparkSession, data_dir: str, start=None, end=None, bucke
     return replay.alerts.select(*ALERT_COLS)
 
 
-def hourly_alert_replay(spark: SparkSession, data_dir: str, start=None, end=None, bucket_minutes: int = 60) -> DataFrame:
-    """The replay with longer buckets (hourly by default); all other rules unchanged."""
-    return alert_replay(spark, data_dir, start, end, bucket_minutes)
-
-
 def verdict_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Every verdict of both detectors for every bucket of [start, end), alerting or not."""
     return Replay(spark, data_dir, start, end).verdicts().select(

@@ -24,8 +24,10 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         df = reader.parquet(path)
         df.schema  # resolves the file listing
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _anti_condition(new: DataFrame, old: DataFrame, key: Sequence[str]):
@@ -57,7 +59,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str = "event_d
 
 
 def overwrite(rows: DataFrame, path: str, partition_col: str | None = None) -> None:
-    writer = rows.write.mode("overwrite")
+    """Replace the whole table, partitions that the new rows lack included; each date's rows meet before they are written."""
+    if partition_col:
+        rows = rows.hint("rebalance", partition_col)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

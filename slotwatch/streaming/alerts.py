@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slotwatch.operators import rollup, scoring
 from slotwatch.plans.replay import ALERT_COLS
 from slotwatch.settings import DetectorSettings
-from slotwatch.sinks.tables import append_unique
+from slotwatch.sinks.tables import append_unique, read_if_exists
 from slotwatch.sources import schemas
 from slotwatch.streaming.metrics import STORED_COLS, closed_bucket_metrics, read_log_stream
 
@@ -67,7 +67,7 @@ def stream_alerts_to_outbox(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return spark.read.parquet(outbox).select(*ALERT_COLS)
-    except Exception:
-        return spark.createDataFrame([], "ts timestamp_ntz, metric string, value double, detector string, side string, deviation double")
+    alerts = read_if_exists(spark, outbox)
+    if alerts is not None:
+        return alerts.select(*ALERT_COLS)
+    return spark.createDataFrame([], "ts timestamp_ntz, metric string, value double, detector string, side string, deviation double")
