@@ -58,31 +58,36 @@ def _shipped_encoding(name: str) -> tiktoken.Encoding:
     return byte_level_encoding(SparkFiles.get(name))
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Token ids as little-endian uint32 bytes; the names of special tokens are ordinary text."""
-    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+def id_width(tokenizer_file: str) -> int:
+    """Bytes that hold any id of the vocabulary: 2 or 4."""
+    return 2 if byte_level_encoding(tokenizer_file).max_token_value < 1 << 16 else 4
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def encode(encoding: tiktoken.Encoding, text: str, width: int = 4) -> bytes:
+    """Token ids as little-endian unsigned integers of `width` bytes; the names of special tokens are ordinary text."""
+    return encoding.encode_to_numpy(text, disallowed_special=()).astype(f"<u{width}").tobytes()
+
+
+def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:
     """Rows (doc_id, text) -> one row per piece: (doc_id, piece, start, length, ids).
 
     A document's tokens end with an end-of-document id, so an empty or NULL text
     is one token. Longer documents than `capacity` are cut into pieces of that
     length, all but the first, which takes what is left over. `ids` holds the
-    tokens as little-endian uint32 bytes.
+    tokens as little-endian unsigned integers of `width` bytes.
     """
     documents.sparkSession.sparkContext.addFile(tokenizer_file)
-    name, width = os.path.basename(tokenizer_file), 4 * capacity
-    end = END_OF_DOCUMENT.to_bytes(4, "little")
+    name, full = os.path.basename(tokenizer_file), width * capacity
+    end = END_OF_DOCUMENT.to_bytes(width, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _shipped_encoding(name)
         for batch in small_batches(batches):
             out: list[tuple[int, int, int, int, bytes]] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(encoding, text or "") + end
-                cuts = [0, *range(len(ids) % width or width, len(ids), width), len(ids)]
-                out += [(doc_id, k, a // 4, (b - a) // 4, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                ids = encode(encoding, text or "", width) + end
+                cuts = [0, *range(len(ids) % full or full, len(ids), full), len(ids)]
+                out += [(doc_id, k, a // width, (b - a) // width, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             columns = zip(*out) if out else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -200,10 +205,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The training sequences themselves: (sequence_id, ids, doc_ids, offsets), pieces in order of offset."""
-    pieces = stored(tokenize(documents, tokenizer_file, capacity), "pieces")
-    placed = pack(pieces, capacity)
-    held = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("held"))
+    """The training sequences themselves: (sequence_id, ids, doc_ids, offsets), pieces in order of offset.
+
+    `ids` holds little-endian unsigned integers of `id_width` bytes. Only the
+    lengths take part in the packing; the tokens join their places at the end.
+    """
+    pieces = tokenize(documents, tokenizer_file, capacity, id_width(tokenizer_file))
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")  # doc_ids may repeat
+    placed = pack(pieces.select("number", "doc_id", "piece", "length"), capacity).select("number", "sequence_id", "offset")
+    tokens = pieces.select("number", "doc_id", "ids").join(placed, "number")
+    held = tokens.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("held"))
     return held.select(
         "sequence_id",
         F.aggregate("held", F.lit(b""), lambda ids, x: F.concat(ids, x["ids"])).alias("ids"),

@@ -96,17 +96,18 @@ def test_labelers_that_agree_are_found_reliable():
 def test_packed_tokens_are_the_tokenizers_and_fill_sequences(documents, texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     tokenizer.encode_special_tokens = True
+    width = packing.id_width(packing.default_tokenizer())
     rows = packing.packed_sequences(documents, packing.default_tokenizer(), capacity=128).collect()
     held = {}
     for row in rows:
-        ids = np.frombuffer(row["ids"], dtype="<u4")
+        ids = np.frombuffer(row["ids"], dtype=f"<u{width}")
         assert 0 < len(ids) <= 128
         for doc_id, a, b in zip(row["doc_ids"], row["offsets"], [*row["offsets"][1:], len(ids)]):
             held.setdefault(doc_id, []).append(ids[a:b].tolist())
     for i, text in texts.items():
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
         assert sorted(x for part in held[i] for x in part) == sorted(want)
-    tokens = sum(len(row["ids"]) // 4 for row in rows)
+    tokens = sum(len(row["ids"]) // width for row in rows)
     assert len(rows) <= math.ceil(tokens / 128) * 1.1
 
 
