@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,11 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.tables import read_table, small_batches
+from slotwatch.llm.tables import read_table, small_batches, stored
 
 BLANK = "▁"
 MASK_CHARACTERS = 60
@@ -117,46 +118,71 @@ def _shipped_model(name: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name))
 
 
+def number_words(documents: DataFrame) -> DataFrame:
+    """Rows (doc_id, text) -> rows (chunk, doc_id, places) for documents, and one (chunk, words) for each chunk.
+
+    A chunk is a run of documents as they are read. `places` is a document as
+    numbers of words in its chunk's list: compressed little-endian uint32.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for chunk, batch in enumerate(small_batches(batches, CHUNK_DOCUMENTS), first):
+            numbers: dict[str, int] = {}
+            places = []
+            for text in batch.column(1):
+                found = WORDS.findall(" " + text.as_py()) if text.as_py() else []
+                places.append(zlib.compress(np.array([numbers.setdefault(w, len(numbers)) for w in found], dtype="<u4").tobytes(), 1))
+            words = [word.replace(" ", BLANK) for word in numbers]
+            columns = [
+                pa.array([chunk] * (len(places) + 1), pa.int64()),
+                pa.array([*batch.column(0).to_pylist(), None], pa.int64()),
+                pa.array([*places, None], pa.binary()),
+                pa.array([*[None] * len(places), words], pa.list_(pa.string())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_id", "places", "words"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(number, "chunk long, doc_id long, places binary, words array<string>")
+
+
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Rows (doc_id, text) -> (doc_id, ids), as the model's own encoder gives them; NULL and empty texts give none.
 
-    Documents are dealt to chunks. A chunk's distinct words are looked up
-    together and meet its texts again, so no list of all words is ever needed in
-    one place. Words too long for the bit mask are left to the model's encoder.
+    Only the words of each chunk travel to be encoded, each distinct one once;
+    their ids then meet the chunk's numbered documents. No list of all words is
+    ever needed in one place. Words too long for the bit mask are left to the
+    model's encoder.
     """
     spark, table = documents.sparkSession, read_pieces(model_file)
     spark.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
-    chunks = max(1, documents.count() // CHUNK_DOCUMENTS)
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")
-    dealt = documents.select(chunk, F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("chunk")
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            seen: dict[int, set[str]] = {}
-            for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if text:
-                    seen.setdefault(number, set()).update(WORDS.findall(" " + text))
-            for number, words in seen.items():
-                short = [word.replace(" ", BLANK) for word in words if len(word) <= MASK_CHARACTERS]
-                yield pa.RecordBatch.from_arrays([pa.array([number] * len(short), pa.int64()), pa.array(short, pa.string())], ["chunk", "word"])
-
-    used = dealt.select("chunk", "text").mapInArrow(list_words, "chunk long, word string")
-    known = used.join(encode_words(used.select("word").distinct(), table), "word")
+    numbered = stored(number_words(documents), "words")
+    used = numbered.where("words IS NOT NULL").select("chunk", F.posexplode("words").alias("number", "word"))
+    short = used.select("word").where(F.length("word") <= MASK_CHARACTERS).distinct()
+    long_word = F.when(F.col("ids").isNull(), F.col("word")).alias("long_word")
+    known = used.join(encode_words(short, table), "word", "left").select(F.col("chunk").alias("home"), "number", "ids", long_word)
 
     def spell(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(words["word"].str.replace(BLANK, " "), words["ids"]))
-
-        def of_text(text: str | None) -> np.ndarray:
-            found = WORDS.findall(" " + text) if text else []
-            for word in found:
-                if word not in ids:
-                    ids[word] = np.array(_shipped_model(name).encode(word[1:]), dtype=np.int32)
-            return np.concatenate([ids[word] for word in found]) if found else np.empty(0, dtype=np.int32)
-
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [of_text(text) for text in texts["text"]]})
-
-    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(spell, "doc_id long, ids array<int>")
+        words = words.sort_values("number")
+        ids = [
+            np.array(_shipped_model(name).encode(word.replace(BLANK, " ")[1:]), dtype=np.int32) if found is None else found
+            for found, word in zip(words["ids"], words["long_word"])
+        ]
+        every = np.concatenate([np.empty(0, dtype=np.int32), *ids])
+        sizes = np.array([len(x) for x in ids], dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+
+        def of_document(places: bytes) -> np.ndarray:
+            numbers = np.frombuffer(zlib.decompress(places), dtype="<u4")
+            taken = sizes[numbers]
+            shift = starts[numbers] - (np.cumsum(taken) - taken)
+            return every[np.repeat(shift, taken) + np.arange(taken.sum())]
+
+        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [of_document(places) for places in texts["places"]]})
+
+    texts = numbered.where("places IS NOT NULL").select("chunk", "doc_id", "places")
+    return texts.groupBy("chunk").cogroup(known.groupBy("home")).applyInPandas(spell, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, table: PieceTable) -> Column:
