@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import bucket_start, hm_label, slot_of
@@ -171,27 +171,48 @@ def late_alert_changes(spark: SparkSession, data_dir: str, start=None, end=None)
     )
 
 
+def _latest_before(seconds: DataFrame) -> DataFrame:
+    """Rows (second, latest) -> (second, before): the greatest `latest` of all earlier seconds."""
+    minutes = seconds.groupBy(F.date_trunc("minute", "second").alias("minute")).agg(F.max("latest").alias("latest"))
+    hours = minutes.groupBy(F.date_trunc("hour", "minute").alias("hour")).agg(F.max("latest").alias("latest"))
+
+    def earlier(order: str, *group: str) -> Column:
+        return F.max("latest").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    by_hour = hours.select("hour", earlier("hour").alias("before_hour"))  # one row per hour of the log
+    by_minute = (
+        minutes.withColumn("hour", F.date_trunc("hour", "minute"))
+        .withColumn("in_hour", earlier("minute", "hour"))
+        .join(by_hour, "hour")
+        .select("minute", F.greatest("in_hour", "before_hour").alias("before_minute"))
+    )
+    return (
+        seconds.withColumn("minute", F.date_trunc("minute", "second"))
+        .withColumn("in_minute", earlier("second", "minute"))
+        .join(by_minute, "minute")
+        .select("second", F.greatest("in_minute", "before_minute").alias("before"))
+    )
+
+
 def late_rows_report(spark: SparkSession, data_dir: str, delay_minutes: int = 3 * 24 * 60, bucket_minutes: int = 15) -> DataFrame:
     """Rows a streaming roll-up with this watermark delay could discard as too late.
 
     A row's mark is the greatest event time received strictly before it,
-    minus the delay. The running maximum is computed in two levels: the
-    maximum per received hour (a small table, one row per hour of the span)
-    is turned into a prefix maximum, and inside each hour a window over the
-    hour's rows adds the rows received earlier in that hour.
+    minus the delay. The running maximum is computed in levels, so that no task
+    sorts more than the rows received in one second: the maxima per hour, minute
+    and second are small tables, each turned into the maximum of all that came
+    before.
     """
     def part(df: DataFrame, log: str) -> DataFrame:
         return df.where(F.col("time").isNotNull()).select(F.lit(log).alias("log"), "time", "received_at", "user_id")
 
     rows = part(read_feed_actions(spark, data_dir), "feed").unionByName(part(read_message_actions(spark, data_dir), "messages"))
     recv_us = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("received_at"))
-    rows = rows.withColumn("recv_us", recv_us).withColumn("hour", F.date_trunc("hour", F.col("received_at")))
-    hours = rows.groupBy("hour").agg(F.max("time").alias("hour_max"))
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = hours.select("hour", F.max("hour_max").over(before).alias("before_hour"))
-    within = Window.partitionBy("hour").orderBy("recv_us").rangeBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("in_hour", F.max("time").over(within)).join(prefix, "hour", "left")
-    seen_max = F.greatest(F.col("in_hour"), F.col("before_hour"))
+    rows = rows.withColumn("recv_us", recv_us).withColumn("second", F.date_trunc("second", F.col("received_at")))
+    seconds = rows.groupBy("second").agg(F.max("time").alias("latest"))
+    within = Window.partitionBy("second").orderBy("recv_us").rangeBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn("in_second", F.max("time").over(within)).join(_latest_before(seconds), "second", "left")
+    seen_max = F.greatest(F.col("in_second"), F.col("before"))
     mark = F.timestamp_add("MINUTE", F.lit(-delay_minutes), seen_max)
     ts = bucket_start("time", bucket_minutes)
     bucket_end = F.timestamp_add("MINUTE", F.lit(bucket_minutes), ts)

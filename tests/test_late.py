@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from slotwatch.plans import late
@@ -48,8 +49,16 @@ def test_late_arrival_revisions_seen_values(spark, small_dir):
         assert r.late_rows >= 1 or r.seen_value is None or r.final_value is None
 
 
-def test_late_rows_report_marks(spark, small_dir):
-    rows = late.late_rows_report(spark, small_dir, delay_minutes=60).collect()
-    for r in rows[:20]:
-        assert r.ts + dt.timedelta(minutes=15) <= r.time + dt.timedelta(seconds=r.behind)
-        assert r.behind > 0
+def test_late_rows_report_equals_a_running_maximum(spark, small_dir):
+    logs = [
+        pd.read_parquet(os.path.join(small_dir, f"{table}.parquet"), columns=["time", "received_at"]).assign(log=log)
+        for log, table in (("feed", "feed_actions"), ("messages", "message_actions"))
+    ]
+    rows = pd.concat(logs).dropna(subset=["time"])
+    before = rows.groupby("received_at")["time"].max().cummax().shift(1)
+    mark = rows["received_at"].map(before) - pd.Timedelta(minutes=60)
+    late_rows = rows[rows["time"].dt.floor("15min") + pd.Timedelta(minutes=15) <= mark]
+    want = sorted(zip(late_rows["log"], late_rows["time"], late_rows["received_at"]))
+    found = late.late_rows_report(spark, small_dir, delay_minutes=60).collect()
+    assert want and sorted((r.log, r.time, r.received_at) for r in found) == want
+    assert all(r.behind > 0 for r in found)
