@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.operators import rollup, scoring
 from slotwatch.plans.replay import Replay
+from slotwatch.session import shared
 from slotwatch.settings import COUNT_METRICS, FEED_METRICS, MESSAGE_METRICS, SLICE_KEYS
 
 SLICE = list(SLICE_KEYS)
@@ -30,9 +31,8 @@ def slice_series(replay: Replay) -> DataFrame:
 def alert_slice_drilldown(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per count-metric alert and slice: value at the alert, baseline, change and rank."""
     replay = Replay(spark, data_dir, start, end)
-    alerts = replay.alerts.where(F.col("metric").isin(*COUNT_METRICS)).select(
-        "metric", "ts", "event_date", "slot", "value"
-    )
+    alerts = replay.alerts.where(F.col("metric").isin(*COUNT_METRICS))
+    alerts = shared(alerts.select("metric", "ts", "event_date", "slot", "value"))  # scored once for three uses
     targets = alerts.withColumn(
         "history_from",
         F.date_sub(F.to_date(F.timestamp_add("MINUTE", F.lit(replay.settings.bucket_minutes), F.col("ts"))), replay.settings.lookback_days),
