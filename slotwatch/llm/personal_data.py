@@ -110,6 +110,7 @@ KINDS = [
 CHECKED = 4  # the first kinds always count when their check passes
 CONTEXT = 40
 CERTAIN = 0.9
+IMAGINED = 0.01  # weight of a prior observation, as a share of all spans of a kind
 ABSTAIN, NO, YES = 0, 1, 2
 
 _MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -201,38 +202,64 @@ def proposals(text: Column) -> Column:
 SpanWeights = dict[int, tuple[float, list[dict[int, float]]]]
 
 
-def estimate_reliability(votes: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability that spans with given votes are personal data, by expectation maximisation.
+def estimate_reliability(votes: dict[tuple[int, ...], float]) -> dict[tuple[int, ...], float]:
+    """Probability that spans with given votes are personal data, by expectation maximisation until it settles.
 
     Starts from labelers that are right more often than wrong; a few imagined
-    spans on either side keep every estimate away from 0 and 1.
+    spans on either side keep every estimate away from 0 and 1. Their number
+    grows with the real ones, so only the shares of the votes matter.
     """
-    labelers = len(next(iter(votes)))
+    labelers, total = len(next(iter(votes))), sum(votes.values())
+    shares = {vote: n / total for vote, n in votes.items()}
     share = 0.5
     says = [[{ABSTAIN: 0.4, NO: 0.4, YES: 0.2}, {ABSTAIN: 0.4, NO: 0.1, YES: 0.5}] for _ in range(labelers)]
-    likely: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds):
+    likely = dict.fromkeys(votes, 0.0)
+    moved = 1.0
+    while moved > 1e-9:
+        moved = 0.0
         for vote in votes:
             no, yes = 1 - share, share
             for labeler, v in enumerate(vote):
                 no, yes = no * says[labeler][0][v], yes * says[labeler][1][v]
+            moved = max(moved, abs(yes / (no + yes) - likely[vote]))
             likely[vote] = yes / (no + yes)
-        total = sum(votes.values())
-        personal = sum(n * likely[vote] for vote, n in votes.items())
-        share = (personal + 2) / (total + 4)
+        personal = sum(n * likely[vote] for vote, n in shares.items())
+        share = (personal + 2 * IMAGINED) / (1 + 4 * IMAGINED)
         for labeler in range(labelers):
-            for truth, mass in ((0, total - personal), (1, personal)):
+            for truth, mass in ((0, 1 - personal), (1, personal)):
                 for v in (ABSTAIN, NO, YES):
                     said = sum(
                         n * (likely[vote] if truth else 1 - likely[vote])
-                        for vote, n in votes.items()
+                        for vote, n in shares.items()
                         if vote[labeler] == v
                     )
                     prior = {ABSTAIN: 4, NO: 1 if truth else 4, YES: 5 if truth else 2}[v]
-                    says[labeler][truth][v] = (said + prior) / (mass + 10)
+                    says[labeler][truth][v] = (said + prior * IMAGINED) / (mass + 10 * IMAGINED)
     return likely
 
 
+def span_weights(counts: dict[tuple[int, ...], float]) -> tuple[float, list[dict[int, float]]]:
+    """Naive Bayes weights of one kind from the number of spans with each combination of features.
+
+    Multiplying all counts changes no weight. A value too rare to tell weighs next to nothing.
+    """
+    votes: dict[tuple[int, ...], float] = defaultdict(float)
+    for features, n in counts.items():
+        votes[features[:3]] += n
+    likely, total = estimate_reliability(votes), sum(votes.values())
+    personal = sum(n * likely[vote] for vote, n in votes.items()) / total
+    sides = [(side + IMAGINED) / (1 + 2 * IMAGINED) for side in (1 - personal, personal)]
+    tables: list[dict[int, list[float]]] = [
+        defaultdict(lambda: [IMAGINED * side for side in sides]) for _ in next(iter(counts))
+    ]
+    for features, n in counts.items():
+        for table, value in zip(tables, features):
+            table[value][0] += n / total * (1 - likely[features[:3]])
+            table[value][1] += n / total * likely[features[:3]]
+    odds = math.log(sides[1] / sides[0])
+    return odds, [{v: math.log(yes / no) - odds for v, (no, yes) in t.items()} for t in tables]
+
+
 def fit(proposed: DataFrame) -> SpanWeights:
     """Train the span classifier on rows with a `proposed` column (see `proposals`).
 
@@ -241,24 +268,10 @@ def fit(proposed: DataFrame) -> SpanWeights:
     """
     span = proposed.select(F.explode("proposed").alias("span"))
     counted = span.groupBy(F.col("span.kind").alias("kind"), F.col("span.features").alias("features")).count().collect()
-    weights: SpanWeights = {}
-    for kind in {row["kind"] for row in counted}:
-        rows = [(tuple(row["features"]), row["count"]) for row in counted if row["kind"] == kind]
-        votes: dict[tuple[int, ...], float] = defaultdict(float)
-        for features, n in rows:
-            votes[features[:3]] += n
-        likely = estimate_reliability(votes)
-        tables: list[dict[int, list[float]]] = [defaultdict(lambda: [1.0, 1.0]) for _ in rows[0][0]]
-        sums = [1.0, 1.0]
-        for features, n in rows:
-            personal = n * likely[features[:3]]
-            for side, mass in ((0, n - personal), (1, personal)):
-                sums[side] += mass
-                for table, value in zip(tables, features):
-                    table[value][side] += mass
-        odds = math.log(sums[1] / sums[0])
-        weights[kind] = (odds, [{v: math.log(yes / no) - odds for v, (no, yes) in t.items()} for t in tables])
-    return weights
+    counts: dict[int, dict[tuple[int, ...], float]] = defaultdict(dict)
+    for row in counted:
+        counts[row["kind"]][tuple(row["features"])] = row["count"]
+    return {kind: span_weights(own) for kind, own in counts.items()}
 
 
 def accepted(proposed: Column, weights: SpanWeights) -> Column:

@@ -93,6 +93,16 @@ def test_labelers_that_agree_are_found_reliable():
     assert likely[(2, 2, 0)] > 0.9 and likely[(1, 1, 0)] < 0.1
 
 
+def test_reliability_depends_on_the_shares_of_votes_not_on_their_number():
+    for scale in (1, 1000, 1_000_000):
+        assert personal_data.estimate_reliability({(2, 0, 0): 45 * scale})[(2, 0, 0)] > 0.9
+    counts = {(2, 0, 0, 5, 1): 40, (2, 0, 2, 5, 1): 3, (2, 0, 0, 4, 2): 1, (1, 0, 0, 1, 0): 30, (1, 1, 0, 2, 0): 9}
+    odds, tables = personal_data.span_weights(counts)
+    more_odds, more_tables = personal_data.span_weights({features: 1000 * n for features, n in counts.items()})
+    assert more_odds == pytest.approx(odds)
+    assert all(more == pytest.approx(table) for more, table in zip(more_tables, tables))
+
+
 def test_packed_tokens_are_the_tokenizers_and_fill_sequences(documents, texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     tokenizer.encode_special_tokens = True
