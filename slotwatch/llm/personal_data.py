@@ -41,6 +41,8 @@ GIVEN_NAMES = (
     "Barbara|Susan|Jessica|Sarah|Karen|Hans|Klaus|Jürgen|Wolfgang|Ursula|Monika|Sabine|Pierre|Philippe|Nathalie|"
     "Isabelle|Sylvie|Carlos|Javier|Miguel|Carmen|Dolores|Francisca"
 )
+#: The name of a secret and the sign before its value, as in `token=`, `token = ` and `"token": `.
+SECRET_SIGN = r"""(?:password|passwd|pwd|secret|api_?key|token)["']?[ \t]*+[=:][ \t]*+"""
 
 #: The order of the kinds settles the order of spans with the same start.
 #: An email's local part can only begin where its run of characters begins or the
@@ -88,10 +90,10 @@ KINDS = [
     ),
     Kind(
         "secret",
-        r"(?i)\b(?:password|passwd|pwd|secret|api_?key|token)[=:][^\s,;]{8,}",
-        r"[A-Za-z][=:][^\s]{8}",
+        r"(?i)\b" + SECRET_SIGN + r"""(?:"[^"\n]{8,}+"|'[^'\n]{8,}+'|[^\s,;]{8,})""",
+        r"(?i)" + SECRET_SIGN,
         r"[=:](?=.*[0-9])(?=.*[A-Za-z])",
-        r"(?i)^(password|passwd|pwd)",
+        r"(?i)(^(password|passwd|pwd)|\b[0-9a-f]{32,}\b)",
         r"(?i)(example|changeme|xxxx|\*\*\*\*|<|\$\{)",
         r"(login|user|credential|key|config)",
         r"(e\.g\.|example|placeholder)",

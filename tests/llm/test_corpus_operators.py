@@ -88,6 +88,20 @@ def test_masking_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     assert {r["doc_id"]: r["text"] for r in out} == {1: "write to <EMAIL> now", 2: None, 3: "clean é text"}
 
 
+def test_secrets_with_blanks_and_quotes_around_the_sign_are_found_and_masked(spark, scratch_dir):
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"  # made up for the test
+    forms = [f'token = "{key}"', f"TOKEN: {key}", f'"api_key": "{key}"', f"secret='{key}'", f"token={key}"]
+    rows = [(i, f"é one {form}### two") for i, form in enumerate(forms)] + [(9, "the token is = or : a sign")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    found = {r["doc_id"]: r["spans"] for r in personal_data.document_personal_data(spark, scratch_dir).collect()}
+    assert found[0] == f"secret:6:{6 + len(forms[0])}" and found[9] == ""
+    assert all(found[i].startswith("secret:") for i in range(len(forms)))
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_documents(documents).collect()}
+    assert masked[0] == "é one <SECRET>### two" and masked[9] == rows[-1][1]
+    assert not any(key in text for text in masked.values())
+
+
 def test_labelers_that_agree_are_found_reliable():
     likely = personal_data.estimate_reliability({(2, 2, 0): 500, (2, 0, 2): 300, (1, 1, 0): 500, (1, 0, 1): 300})
     assert likely[(2, 2, 0)] > 0.9 and likely[(1, 1, 0)] < 0.1
