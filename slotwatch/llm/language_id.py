@@ -135,13 +135,20 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns unchanged, without those predicted `und`."""
+    """The documents, all columns unchanged, without those predicted `und`.
+
+    A model that has learned no language can tell none apart; then every text with a letter stays.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            best, _ = score_texts(batch.column("text").to_pylist(), shared.value)
-            yield batch.filter(pa.array(best != UNDETERMINED, pa.bool_()))
+            texts = batch.column("text").to_pylist()
+            if shared.value.languages:
+                kept = score_texts(texts, shared.value)[0] != UNDETERMINED
+            else:
+                kept = [any(map(str.isalpha, text or "")) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -159,6 +159,13 @@ def test_texts_without_letters_have_no_language(spark, documents, no_documents):
     assert language_id.predict(rows, language_id.train(no_documents)).where("lang_pred != 'und'").isEmpty()
 
 
+def test_documents_without_any_label_stay_when_they_have_a_letter(spark):
+    rows = [(1, None, None), (2, "", None), (3, "12 ...", None), (4, "river", None), (5, "日本", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(unlabelled, language_id.train(unlabelled)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [4, 5]
+
+
 def test_shards_are_whole_even_and_numbered_without_gaps(documents, texts, scratch_dir):
     rows = sharding.write_shards(documents, os.path.join(scratch_dir, "shards"), shards=3).collect()
     assert {r["doc_id"]: r["text"] for r in rows} == texts
