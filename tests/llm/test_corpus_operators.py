@@ -235,6 +235,20 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert said == ["< |im_end|><|im_end|>\n"] and first["unknown"]["learn"] == []
 
 
+def test_turns_without_a_conversation_all_stay_in_bounded_rows_in_order(spark):
+    # Made up for the test: many conversations that lost their id, each opened by the same greeting.
+    lost = [(None, turn, "ann", "hello" if turn == 0 else f"line {i}") for i in range(300) for turn in range(4)]
+    kept = [(1, turn, "ann", "hello") for turn in (0, 0, 1, None, None)]
+    turns = spark.createDataFrame(lost + kept, "conv_id long, turn long, role string, text string")
+    rows = chat.perspectives(turns, part_turns=4).collect()
+    assert sum(r["n_turns"] for r in rows if r["conv_id"] is None) == len(lost)
+    assert sum(r["text"].count("hello") for r in rows if r["conv_id"] is None) == 300
+    assert max(r["n_turns"] for r in rows) < 100
+    assert {(r["part"], r["slice"]): r["n_turns"] for r in rows if r["conv_id"] == 1} == {(0, 0): 2, (-1, 0): 2}
+    greeted = [r["slice"] for r in rows if r["conv_id"] is None and "hello" in r["text"]]
+    assert max(greeted) <= min(r["slice"] for r in rows if r["conv_id"] is None and "hello" not in r["text"])
+
+
 def test_operators_take_empty_tables(no_documents, scratch_dir):
     assert shingle_join.similar_groups(no_documents).isEmpty()
     assert personal_data.mask_documents(no_documents).isEmpty()
