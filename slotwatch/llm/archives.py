@@ -51,6 +51,14 @@ def _page_of(record_id: str) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
+def _capture_date(page_id: Column) -> Column:
+    return F.date_format(F.timestamp_seconds(F.pmod(page_id, F.lit(4_000_000_000))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def _target(url: Column) -> Column:
+    return F.regexp_replace(url, r"[\s\p{Cntrl}]", "%20")
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write pages (page_id, url, html) as gzip-compressed WARC files.
 
@@ -68,15 +76,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisit = F.coalesce(F.col("stored") != F.col("page_id"), F.lit(False))
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), "bytes", F.lit(RECORD_END))
-    date = F.date_format(F.timestamp_seconds(F.pmod("page_id", F.lit(4_000_000_000))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    target = F.regexp_replace("url", r"[\s\p{Cntrl}]", "%20")
     header = F.concat_ws(
         LINE,
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page_id"))),
-        F.concat(F.lit("WARC-Date: "), date),
-        F.concat(F.lit("WARC-Target-URI: "), target),
+        F.concat(F.lit("WARC-Date: "), _capture_date(F.col("page_id"))),
+        F.concat(F.lit("WARC-Target-URI: "), _target(F.col("url"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {PROFILE}{LINE}WARC-Refers-To: "), _record_id(F.col("stored")))),
         F.lit("Content-Type: application/http; msgtype=response"),
@@ -156,16 +162,17 @@ def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
 def key_bounds(pages: DataFrame) -> list[tuple[str, str, int]]:
     """Captures that cut the order into ranges of about RANGE_CAPTURES, from 32 sampled pages a range.
 
-    The sample only evens out the ranges. Time and page are part of a bound, so
-    a URL captured very often is spread over several.
+    The sample only evens out the ranges. A bound holds key, time and page as
+    the records do, so a URL captured very often is spread over several ranges.
     """
     rows = pages.count()
     ranges = -(-rows // RANGE_CAPTURES)
     if ranges < 2:
         return []
     share = F.pmod(F.xxhash64("page_id"), F.lit(rows)) < 32 * ranges
-    sample = pages.where(share).select("page_id", "url").collect()
-    keys = sorted((url_key(row["url"] or ""), "", row["page_id"] or 0) for row in sample)
+    page_id = F.col("page_id").cast("long")
+    sample = pages.where(share).select(_target(F.col("url")).alias("url"), _capture_date(page_id).alias("date"), page_id.alias("page"))
+    keys = sorted((url_key(row["url"] or ""), row["date"] or "", row["page"] or 0) for row in sample.collect())
     return [keys[i * len(keys) // ranges] for i in range(1, ranges)] if keys else []
 
 

@@ -184,6 +184,17 @@ def test_archives_return_every_page_in_order(spark, scratch_dir):
     assert {r["page_id"]: r["payload_bytes"] for r in rows} == {i: len((html or "").encode()) for i, _, html in pages}
 
 
+def test_a_url_captured_often_is_spread_over_ranges_in_order(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_CAPTURES", 500)
+    pages = spark.range(3000).selectExpr("id * 7 AS page_id", "'http://a.example/x y' AS url", "string(id) AS html")
+    path = os.path.join(scratch_dir, "archives")
+    archives.write_archives(pages, path)
+    rows = archives.capture_histories(spark, path, archives.key_bounds(pages)).orderBy("key_range", "place").collect()
+    assert [r["page_id"] for r in rows] == list(range(0, 21000, 7))
+    sizes = np.bincount([r["key_range"] for r in rows])
+    assert len(sizes) == 6 and sizes.max() < 1000
+
+
 def test_merged_runs_are_sorted():
     rng = random.Random(2)
     for k in range(7):
