@@ -41,16 +41,17 @@ def _byte_of() -> dict[str, int]:
 
 
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a byte-level BPE file (tokenizers' JSON format) in a faster encoder, same ids."""
+    """The vocabulary and added tokens of a byte-level BPE file (tokenizers' JSON format) in a faster encoder, same ids."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], {token["content"]: token["id"] for token in content["added_tokens"]}
     byte_of = _byte_of()
     ranks = {
         bytes(byte_of[c] for c in piece): rank
         for piece, rank in model["vocab"].items()
-        if rank < 256 + len(model["merges"])  # special tokens come after
+        if rank < 256 + len(model["merges"])  # added tokens come after
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 @lru_cache(maxsize=2)
@@ -64,8 +65,8 @@ def id_width(tokenizer_file: str) -> int:
 
 
 def encode(encoding: tiktoken.Encoding, text: str, width: int = 4) -> bytes:
-    """Token ids as little-endian unsigned integers of `width` bytes; the names of special tokens are ordinary text."""
-    return encoding.encode_to_numpy(text, disallowed_special=()).astype(f"<u{width}").tobytes()
+    """Token ids as little-endian unsigned integers of `width` bytes; an added token in the text gets its own id."""
+    return encoding.encode_to_numpy(text, allowed_special="all").astype(f"<u{width}").tobytes()
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:

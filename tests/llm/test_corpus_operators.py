@@ -119,7 +119,6 @@ def test_reliability_depends_on_the_shares_of_votes_not_on_their_number():
 
 def test_packed_tokens_are_the_tokenizers_and_fill_sequences(documents, texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     width = packing.id_width(packing.default_tokenizer())
     rows = packing.packed_sequences(documents, packing.default_tokenizer(), capacity=128).collect()
     held = {}
@@ -135,6 +134,13 @@ def test_packed_tokens_are_the_tokenizers_and_fill_sequences(documents, texts):
     assert len(rows) <= math.ceil(tokens / 128) * 1.1
 
 
+def test_added_tokens_in_a_text_get_the_tokenizers_ids():
+    tokenizer, encoding = Tokenizer.from_file(packing.default_tokenizer()), packing.byte_level_encoding(packing.default_tokenizer())
+    for text in ("<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext |> <|endoftext"):
+        ids = np.frombuffer(packing.encode(encoding, text), dtype="<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_lower_bound_never_exceeds_best_fit():
     rng = np.random.default_rng(1)
     for _ in range(200):
