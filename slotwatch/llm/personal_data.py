@@ -344,9 +344,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", _kind_name(x["kind"]), x["start"], x["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda x, k=number: x["checked"] & (x["kind"] == k))).cast("long").alias(f"n_{kind.name}")
-        for number, kind in enumerate(KINDS[:CHECKED])
-    ]
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda x: x["checked"] & (x["kind"] == number))).cast("long")
+
+    counts = [count(number).alias(f"n_{kind.name}") for number, kind in enumerate(KINDS[:CHECKED])]
     checked = F.filter("spans", lambda x: x["checked"])
     return found.select("doc_id", *counts, F.sha2(listed(checked), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
