@@ -33,11 +33,17 @@ def percent_text(deviation) -> Column:
     return F.when(deviation.isNotNull(), F.concat(whole.cast("string"), F.lit("%"))).otherwise(F.lit("n/a"))
 
 
-def alert_message(display_name, time_txt, value_txt, detector, side, percent_txt) -> Column:
-    """HTML chat message naming the metric, time, value, detector, side and deviation."""
+def alert_message(display_name, time_txt, value_txt, detector, side, percent_txt, slice_columns=()) -> Column:
+    """HTML chat message naming the metric, time, value, detector, side and deviation, and the slice if given.
+
+    A slice value appears as stored; a NULL reads "unknown".
+    """
+    named = [F.concat(F.lit(f"{c}: "), F.coalesce(_col(c), F.lit("unknown"))) for c in slice_columns]
+    where = F.concat(F.lit("\nSlice: "), F.concat_ws(", ", *named)) if named else F.lit("")
     return F.format_string(
-        "<b>Metric %s</b>\nTime: %s\nCurrent value: %s\nDetector: %s band, %s side\nDeviation: %s",
+        "<b>Metric %s</b>%s\nTime: %s\nCurrent value: %s\nDetector: %s band, %s side\nDeviation: %s",
         _col(display_name),
+        where,
         _col(time_txt),
         _col(value_txt),
         _col(detector),

@@ -20,16 +20,17 @@ A series is identified by the slice keys plus ``metric``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from slotwatch.functions.buckets import hm_label, slot_of
-from slotwatch.functions.numeric import interpolated_quantile, nan_to_null, ordered_mean, ordered_std, round1
+from slotwatch.functions.numeric import interpolated_quantile, nan_to_null, ordered_mean, ordered_std
 from slotwatch.operators import seasonal_kernel
+from slotwatch.operators.detectors import STANDARD, Series, with_bands
 from slotwatch.operators.seasonal_kernel import score_block
 from slotwatch.functions.verdicts import verdict_columns
 from slotwatch.settings import DetectorSettings
@@ -153,38 +154,12 @@ def sample_statistics(arrays: DataFrame, keys: Sequence[str] = (), carry: Sequen
     )
 
 
-def with_bands(samples: DataFrame, settings: DetectorSettings = DetectorSettings(), iqr_multiplier=None) -> DataFrame:
-    """Add both bands from the sample statistics.
-
-    Mean band: round1(mean - std - margin * mean) .. round1(mean + std + margin * mean),
-    mean and sample std as ordered folds; NULL below two values.
-    IQR band: round1(q1 - k * iqr) .. round1(q3 + k * iqr), linear-interpolated
-    quartiles; one value is enough. ``iqr_multiplier`` may be a column (parameter sweeps).
-    """
-    margin = F.lit(float(settings.mean_margin))
-    k = iqr_multiplier if iqr_multiplier is not None else F.lit(float(settings.iqr_multiplier))
-    mean, std = F.col("mean"), F.col("std")
-    q1, q3 = F.col("q1"), F.col("q3")
-    return samples.withColumns(
-        {
-            "mean_low": F.when(std.isNotNull(), round1(mean - std - margin * mean)),
-            "mean_up": F.when(std.isNotNull(), round1(mean + std + margin * mean)),
-            "iqr_low": round1(q1 - k * (q3 - q1)),
-            "iqr_up": round1(q3 + k * (q3 - q1)),
-        }
-    )
-
-
-def with_verdicts(banded: DataFrame, settings: DetectorSettings = DetectorSettings(), tolerance=None) -> DataFrame:
-    """Add mean_* and iqr_* verdict columns (side, diff, deviation, is_alert, status).
-
-    ``tolerance`` may be a column (parameter sweeps)."""
-    out = banded
-    tol = tolerance if tolerance is not None else settings.tolerance
-    for det in ("mean", "iqr"):
-        cols = verdict_columns("value", f"{det}_low", f"{det}_up", tol)
-        out = out.withColumns({f"{det}_{name}": c for name, c in cols.items()})
-    return out
+def with_verdicts(banded: DataFrame, settings: DetectorSettings = DetectorSettings(), detectors: Sequence[str] = STANDARD) -> DataFrame:
+    """Add each detector's verdict: <name>_side, _diff, _deviation, _is_alert and _status."""
+    for name in detectors:
+        cols = verdict_columns("value", f"{name}_low", f"{name}_up", settings.tolerance)
+        banded = banded.withColumns({f"{name}_{field}": c for field, c in cols.items()})
+    return banded
 
 
 def score(
@@ -196,29 +171,34 @@ def score(
 ) -> DataFrame:
     """Targets with samples, both bands and both verdicts, one row per target."""
     arrays = sample_arrays(history, targets, keys, settings, range_history=range_history)
-    return with_verdicts(with_bands(arrays, settings), settings)
+    return with_verdicts(with_bands(arrays, Series(history, keys, settings)), settings)
 
 
-def verdict_rows(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Two rows per target, one per detector ('mean', 'iqr')."""
+def verdict_rows(scored: DataFrame, keys: Sequence[str] = (), detectors: Sequence[str] = STANDARD) -> DataFrame:
+    """One row per target and detector."""
     fields = ("low", "up", "side", "diff", "deviation", "is_alert", "status")
-    per_det = [
-        F.struct(F.lit(det).alias("detector"), *[F.col(f"{det}_{f}").alias(f) for f in fields])
-        for det in ("mean", "iqr")
-    ]
+    each = [F.struct(F.lit(name).alias("detector"), *[F.col(f"{name}_{f}").alias(f) for f in fields]) for name in detectors]
     return scored.select(
-        *keys, "metric", "ts", "event_date", "hm", "value", F.explode(F.array(*per_det)).alias("v")
+        *keys, "metric", "ts", "event_date", "hm", "value", F.explode(F.array(*each)).alias("v")
     ).select(*keys, "metric", "ts", "event_date", "hm", "value", "v.*")
 
 
-def alert_rows(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def alert_rows(scored: DataFrame, keys: Sequence[str] = (), detectors: Sequence[str] = STANDARD) -> DataFrame:
     """The vote: one row per target where any detector alerts.
 
-    The IQR detector, when it fired, supplies the reported detector, side and
-    deviation even if the mean deviation is larger.
+    The last listed detector that alerts supplies the reported name, side and
+    deviation, even if another's deviation is larger. ``fired`` counts the
+    detectors that alert, ``fired_names`` lists them.
     """
-    iqr = F.col("iqr_is_alert")
-    return scored.where(F.col("mean_is_alert") | iqr).select(
+
+    def of_last_fired(value: Callable[[str], Column]) -> Column:
+        chosen = F
+        for name in reversed(detectors):
+            chosen = chosen.when(F.col(f"{name}_is_alert"), value(name))
+        return chosen
+
+    names = F.array_compact(F.array(*[F.when(F.col(f"{name}_is_alert"), F.lit(name)) for name in detectors]))
+    return scored.withColumn("fired_names", names).where(F.size("fired_names") > 0).select(
         *keys,
         "ts",
         "event_date",
@@ -226,33 +206,20 @@ def alert_rows(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "slot",
         "metric",
         "value",
-        F.when(iqr, F.lit("iqr")).otherwise(F.lit("mean")).alias("detector"),
-        F.when(iqr, F.col("iqr_side")).otherwise(F.col("mean_side")).alias("side"),
-        F.when(iqr, F.col("iqr_deviation")).otherwise(F.col("mean_deviation")).alias("deviation"),
-        (F.col("mean_is_alert").cast("int") + iqr.cast("int")).alias("fired"),
-        "mean_is_alert",
-        "iqr_is_alert",
-        "mean_low",
-        "mean_up",
-        "iqr_low",
-        "iqr_up",
+        of_last_fired(F.lit).alias("detector"),
+        of_last_fired(lambda name: F.col(f"{name}_side")).alias("side"),
+        of_last_fired(lambda name: F.col(f"{name}_deviation")).alias("deviation"),
+        F.size("fired_names").alias("fired"),
+        "fired_names",
+        *[f"{name}_{field}" for name in detectors for field in ("is_alert", "low", "up")],
     )
 
 
-def fired_bands(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fired_bands(alerts: DataFrame, keys: Sequence[str] = (), detectors: Sequence[str] = STANDARD) -> DataFrame:
     """Bands to draw on each alert's chart: only detectors that fired."""
-    per_det = [
-        F.when(
-            F.col(f"{det}_is_alert"),
-            F.struct(F.lit(det).alias("detector"), F.col(f"{det}_low").alias("low"), F.col(f"{det}_up").alias("up")),
-        )
-        for det in ("mean", "iqr")
-    ]
-    return (
-        alerts.select(*keys, "ts", "metric", F.explode(F.array(*per_det)).alias("b"))
-        .where(F.col("b").isNotNull())
-        .select(*keys, "ts", "metric", "b.*")
-    )
+    each = [F.struct(F.lit(name).alias("detector"), F.col(f"{name}_low").alias("low"), F.col(f"{name}_up").alias("up")) for name in detectors]
+    fired = F.filter(F.array(*each), lambda band: F.array_contains("fired_names", band["detector"]))
+    return alerts.select(*keys, "ts", "metric", F.explode(fired).alias("b")).select(*keys, "ts", "metric", "b.*")
 
 
 def grouped_sample_statistics(

@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.plans.replay import ALERT_COLS, ALERT_REPLAY_SQL, Replay
+from slotwatch.functions.buckets import floor_moment, parse_moment
+from slotwatch.plans.replay import ALERT_COLS, ALERT_REPLAY_SQL, Replay, with_island
 from slotwatch.plans.snapshot import Check, newest_arrival, resolve_as_of, with_messages
 from slotwatch.session import fresh_dir, shared
-from slotwatch.sinks.tables import append_unique, overwrite, read_if_exists
+from slotwatch.settings import SLICE_KEYS
+from slotwatch.sinks.tables import append_unique, overwrite, read_if_exists, update_by_key
 from slotwatch.sources.logs import read_alert_log, read_metric_catalog
 
 OUTBOX_COLS = ALERT_COLS + ("message", "chart")
@@ -82,10 +86,12 @@ def outbox_rows(check: Check) -> DataFrame:
     """
     alerts = shared(check.alerts)
     msgs = check.messages_for(alerts)
-    pts = check.chart_points(alerts).groupBy("metric").agg(
+    own = [*check.keys, "metric"]
+    pts = check.chart_points(alerts).groupBy(*[F.col(c).alias(f"c_{c}") for c in own]).agg(
         F.sort_array(F.collect_list(F.struct("ts", "value")), asc=False).alias("chart")
     )
-    return msgs.join(pts, "metric", "left").select(*OUTBOX_COLS)
+    same = reduce(and_, [msgs[c].eqNullSafe(pts[f"c_{c}"]) for c in own])
+    return msgs.join(pts, same, "left").select(*check.keys, *OUTBOX_COLS)
 
 
 def scheduled_alert_run(spark: SparkSession, data_dir: str, as_of=None, outbox: str | None = None) -> DataFrame:
@@ -116,6 +122,69 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of_list: Sequence | None
     return out.select(*OUTBOX_COLS)
 
 
+def slice_alert_outbox(spark: SparkSession, data_dir: str, as_of_list: Sequence | None = None, outbox: str | None = None) -> DataFrame:
+    """Run the check of every slice at each moment, appending to one outbox whose messages and charts are the slice's own.
+
+    An alert is known by slice, bucket and metric; NULL is a slice value like any other.
+    """
+    path = outbox or fresh_dir(spark, "slice_alert_outbox")
+    moments = [resolve_as_of(spark, data_dir, m) for m in as_of_list] if as_of_list else default_run_moments(spark, data_dir)
+    rows = None
+    for moment in moments:
+        rows = outbox_rows(Check(spark, data_dir, moment, keys=SLICE_KEYS))
+        append_unique(spark, rows, path, key=(*SLICE_KEYS, "ts", "metric"))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+EPISODE_COLS = ("metric", "start_ts", "end_ts", "buckets", "max_deviation", "value", "detector", "side", "deviation", "message")
+
+
+def update_episode_outbox(alerts: DataFrame, catalog: DataFrame, outbox: str) -> None:
+    """Bring the incident outbox up to the given alerts, all those of a period so far.
+
+    An incident's message is that of its first alert and stays as sent; later
+    alerts only move the end, the number of buckets and the greatest deviation.
+    An outbox that already knows more of an incident keeps what it has.
+    """
+    spark = alerts.sparkSession
+    opening = F.min(F.struct("ts", "value", "detector", "side", "deviation")).alias("o")
+    found = with_island(alerts).groupBy("metric", "island").agg(
+        opening, F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("buckets"), F.max("deviation").alias("max_deviation")
+    )
+    told = with_messages(found.select("metric", "o.*", "end_ts", "buckets", "max_deviation"), catalog)
+    rows = told.withColumnRenamed("ts", "start_ts").select(*EPISODE_COLS, F.to_date("start_ts").alias("start_date"))
+    stored = read_if_exists(spark, outbox)
+    if stored is not None:
+        later = stored.select("metric", "start_ts", F.col("end_ts").alias("known_end"))
+        rows = rows.join(later, ["metric", "start_ts"], "left").where("known_end IS NULL OR end_ts > known_end").drop("known_end")
+    update_by_key(spark, rows, outbox, ("metric", "start_ts"), ("end_ts", "buckets", "max_deviation"), "start_date")
+
+
+def alert_episode_outbox(
+    spark: SparkSession, data_dir: str, start=None, run_times: Sequence | None = None, outbox: str | None = None
+) -> DataFrame:
+    """One message per incident: update the outbox at each run time in turn, then return it.
+
+    The alerts of a bucket don't depend on later ones, so all runs share one
+    replay and each reads what was there at its time. Run times may repeat or go
+    back. `start` defaults to two days before the newest arrival, the runs to one
+    every six hours since, with a retry and one out of order.
+    """
+    path = outbox or fresh_dir(spark, "alert_episode_outbox")
+    if start is None or not run_times:
+        newest = floor_moment(newest_arrival(spark, data_dir))
+        start = start or newest - dt.timedelta(days=2)
+    if not run_times:
+        times = [newest - dt.timedelta(hours=6 * k) for k in range(7, -1, -1)]
+        run_times = [*times[:5], times[4], times[2], *times[5:]]
+    run_times = [parse_moment(t) for t in run_times]
+    alerts = shared(Replay(spark, data_dir, start, max(run_times)).alerts.select(*ALERT_COLS))
+    catalog = read_metric_catalog(spark, data_dir)
+    for time in run_times:
+        update_episode_outbox(alerts.where(F.col("ts") < F.lit(time).cast("timestamp_ntz")), catalog, path)
+    return spark.read.parquet(path).select(*EPISODE_COLS)
+
+
 def alert_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery log cleaned to one row per (alert_ts, metric) with delivery counts."""
     log = read_alert_log(spark, data_dir).withColumn("metric", normalized_metric())

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pyspark import cloudpickle
 
@@ -24,7 +25,8 @@ from slotwatch.functions.numeric import interpolated_quantile, round1
 from slotwatch.functions.verdicts import verdict_columns
 from slotwatch.operators import forecast as smoothing
 from slotwatch.operators.forecast import fit_at, forward_pass, grid_pairs, usable_prefix
-from slotwatch.plans.replay import Replay
+from slotwatch.operators.detectors import STANDARD, Series, detector
+from slotwatch.plans.replay import ALERT_COLS, Replay
 from slotwatch.plans.snapshot import Check
 from slotwatch.settings import METRICS, DetectorSettings
 
@@ -211,38 +213,34 @@ def holt_winters_band(spark: SparkSession, data_dir: str, as_of=None, bucket_min
 # Replay with the forecast detector as a third voter
 # ---------------------------------------------------------------------------
 
-REPLAY_FIT_SCHEMA = "metric string, ts timestamp_ntz, forecast double, sigma double"
-
-
-def _replay_fits(replay: Replay) -> DataFrame:
-    """Forecast and sigma for every target bucket, one forward pass per (metric, check date).
+def bucket_forecasts(targets: DataFrame, series: Series) -> DataFrame:
+    """Forecast and sigma for every row to score, one forward pass per (series, check date).
 
     The check of bucket ts runs at ts + bucket on date D; its training series
     starts at the first non-empty bucket on or after midnight of D - lookback
     and ends just before ts. All targets of one D share that start, so a group
-    (metric, D) holds the lookback window plus day D (bounded), and a single
+    (series, D) holds the lookback window plus day D (bounded), and a single
     pass over it gives every target's fit.
     """
-    s = replay.settings
+    s, own = series.settings, [*series.keys, "metric"]
     bm, m, lb = s.bucket_minutes, s.slots_per_day, s.lookback_days
     check_date = F.to_date(F.timestamp_add("MINUTE", F.lit(bm), F.col("ts")))
-    targets = replay.targets.select("metric", "ts", check_date.alias("D"), F.lit(True).alias("is_target"), "value")
+    scored = targets.select(*own, "ts", check_date.alias("D"), F.lit(True).alias("is_target"), "value")
     # every bucket serves the checks of the lookback_days + 1 dates that can train on it
-    history = replay.long.select(
-        "metric", "ts", "value", F.explode(F.sequence(F.lit(0), F.lit(lb))).alias("lag")
-    ).select(
-        "metric", "ts", F.date_add(F.to_date("ts"), F.col("lag")).alias("D"), F.lit(False).alias("is_target"), "value"
-    )
-    rows = history.unionByName(targets)
+    history = series.history.select(
+        *own, "ts", "value", F.explode(F.sequence(F.lit(0), F.lit(lb))).alias("lag")
+    ).select(*own, "ts", F.date_add(F.to_date("ts"), F.col("lag")).alias("D"), F.lit(False).alias("is_target"), "value")
+    rows = history.unionByName(scored)
+    names = [*own, "ts", "forecast", "sigma"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        metric, day = pdf["metric"].iloc[0], pd.Timestamp(pdf["D"].iloc[0])
+        group, day = pdf[own].iloc[0].tolist(), pd.Timestamp(pdf["D"].iloc[0])
         start = day - pd.Timedelta(days=lb)
         hist = pdf[(~pdf["is_target"]) & (pdf["ts"] >= start)]
         tgt = pdf[pdf["is_target"]]
         out = []
         if hist.empty or tgt.empty:
-            return pd.DataFrame(columns=["metric", "ts", "forecast", "sigma"])
+            return pd.DataFrame(columns=names)
         first = hist["ts"].min()
         last = tgt["ts"].max()
         n_pos = int((last - first) / pd.Timedelta(minutes=bm))
@@ -258,32 +256,28 @@ def _replay_fits(replay: Replay) -> DataFrame:
             p = int((ts - first) / pd.Timedelta(minutes=bm))
             if pred is not None and 2 * m <= p <= usable:
                 j, fc, _, sigma = fit_at(pred, sse, p, m)
-                out.append((metric, ts, fc, sigma))
+                out.append((*group, ts, fc, sigma))
             else:
-                out.append((metric, ts, None, None))
-        return pd.DataFrame(out, columns=["metric", "ts", "forecast", "sigma"])
+                out.append((*group, ts, None, None))
+        return pd.DataFrame(out, columns=names)
 
-    return rows.groupBy("metric", "D").applyInPandas(fit, REPLAY_FIT_SCHEMA)
+    schema = targets.select(*own, "ts", F.lit(0.5).alias("forecast"), F.lit(0.5).alias("sigma")).schema
+    nullable = StructType([StructField(f.name, f.dataType) for f in schema])
+    return rows.groupBy(*own, "D").applyInPandas(fit, nullable)
+
+
+@detector("holt_winters")
+def forecast_band(targets: DataFrame, series: Series) -> DataFrame:
+    """The band around each bucket's forecast; NULL where its training series has gaps or is too short."""
+    s = series.settings
+    drawn = with_forecast_band(bucket_forecasts(targets, series), series.keys, s.draws, s.seed)
+    return series.join(targets, drawn.withColumnsRenamed({"hw_low": "low", "hw_up": "up"}))
 
 
 def holt_winters_alert_replay(
     spark: SparkSession, data_dir: str, start=None, end=None, bucket_minutes: int = 15, draws: int = 10, seed: int = 0
 ) -> DataFrame:
     """Replay with mean, IQR and forecast detectors; the forecast detector reports first when it fires."""
-    settings = DetectorSettings(bucket_minutes=bucket_minutes)
-    replay = Replay(spark, data_dir, start, end, settings)
-    band = with_forecast_band(_replay_fits(replay), (), draws, seed)
-    scored = replay.scored.join(band, ["metric", "ts"], "left")
-    v = verdict_columns("value", "hw_low", "hw_up", settings.tolerance)
-    scored = scored.withColumns({f"hw_{k}": c for k, c in v.items()})
-    hw_on, iqr_on, mean_on = F.col("hw_is_alert"), F.col("iqr_is_alert"), F.col("mean_is_alert")
-    pick = lambda col: F.when(hw_on, F.col(f"hw_{col}")).when(iqr_on, F.col(f"iqr_{col}")).otherwise(F.col(f"mean_{col}"))
-    return scored.where(hw_on | iqr_on | mean_on).select(
-        "ts",
-        "metric",
-        "value",
-        F.when(hw_on, F.lit("holt_winters")).when(iqr_on, F.lit("iqr")).otherwise(F.lit("mean")).alias("detector"),
-        pick("side").alias("side"),
-        pick("deviation").alias("deviation"),
-        (hw_on.cast("int") + iqr_on.cast("int") + mean_on.cast("int")).alias("fired"),
-    )
+    settings = DetectorSettings(bucket_minutes=bucket_minutes, draws=draws, seed=seed)
+    alerts = Replay(spark, data_dir, start, end, settings, detectors=(*STANDARD, "holt_winters")).alerts
+    return alerts.select(*ALERT_COLS, "fired")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import parse_moment, slot_of
 from slotwatch.operators import rollup, scoring
+from slotwatch.operators.detectors import STANDARD, Series, with_bands
 from slotwatch.plans.metrics import metrics_long_sql
 from slotwatch.session import shared
 from slotwatch.settings import METRICS, SLICE_KEYS, DetectorSettings
@@ -285,10 +286,12 @@ class Replay:
         keys: Sequence[str] = (),
         feed: DataFrame | None = None,
         messages: DataFrame | None = None,
+        detectors: Sequence[str] = STANDARD,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self.detectors = tuple(detectors)
         self.keys = tuple(keys)
         self.start = parse_moment(start) if start is not None else None
         self.end = parse_moment(end) if end is not None else None
@@ -337,15 +340,15 @@ class Replay:
 
     @cached_property
     def scored(self) -> DataFrame:
-        s = self.settings
-        return scoring.with_verdicts(scoring.with_bands(self.samples, s), s)
+        banded = with_bands(self.samples, Series(self.long, self.keys, self.settings), self.detectors)
+        return scoring.with_verdicts(banded, self.settings, self.detectors)
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return scoring.alert_rows(self.scored, self.keys)
+        return scoring.alert_rows(self.scored, self.keys, self.detectors)
 
     def verdicts(self) -> DataFrame:
-        return scoring.verdict_rows(self.scored, self.keys)
+        return scoring.verdict_rows(self.scored, self.keys, self.detectors)
 
     @cached_property
     def scored_buckets(self) -> DataFrame:
@@ -364,6 +367,14 @@ def alert_replay(spark: SparkSession, data_dir: str, start=None, end=None, bucke
     return replay.alerts.select(*ALERT_COLS)
 
 
+def custom_detector_replay(
+    spark: SparkSession, data_dir: str, start=None, end=None, detectors: Sequence[str] = (*STANDARD, "extremes")
+) -> DataFrame:
+    """The replay with any registered detectors voting; `fired` names those that alert, in the order listed."""
+    alerts = Replay(spark, data_dir, start, end, detectors=detectors).alerts
+    return alerts.select(*ALERT_COLS, F.col("fired_names").alias("fired"))
+
+
 def verdict_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Every verdict of both detectors for every bucket of [start, end), alerting or not."""
     return Replay(spark, data_dir, start, end).verdicts().select(
@@ -402,18 +413,19 @@ def detector_agreement(spark: SparkSession, data_dir: str, start=None, end=None)
     )
 
 
+def with_island(alerts: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+    """Add `island`, the same for a metric's alerts in consecutive buckets and for no others.
+
+    Consecutive buckets have consecutive numbers since the epoch, so the number
+    less the alert's row number is constant within an incident.
+    """
+    bucket_no = F.unix_date(F.to_date("ts")).cast("long") * settings.slots_per_day + slot_of("ts", settings.bucket_minutes)
+    return alerts.withColumn("island", bucket_no - F.row_number().over(Window.partitionBy("metric").orderBy("ts")))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Alerts of consecutive buckets merged into incidents (gaps and islands per metric)."""
-    replay = Replay(spark, data_dir, start, end)
-    bm = replay.settings.bucket_minutes
-    a = replay.alerts
-    # Bucket number since the epoch; consecutive buckets differ by one, so
-    # bucket number minus row number is constant within an island.
-    slots = replay.settings.slots_per_day
-    bucket_no = F.unix_date(F.col("event_date")).cast("long") * slots + slot_of("ts", bm)
-    w = Window.partitionBy("metric").orderBy("ts")
-    islands = a.withColumn("island", bucket_no - F.row_number().over(w))
-    return islands.groupBy("metric", "island").agg(
+    return with_island(Replay(spark, data_dir, start, end).alerts).groupBy("metric", "island").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("buckets"),
@@ -477,8 +489,8 @@ def threshold_sweep(
         ]
     )
     samples = replay.samples.withColumn("g", F.explode(grid)).select("*", "g.*").drop("g")
-    banded = scoring.with_bands(samples, replay.settings, iqr_multiplier=F.col("iqr_multiplier"))
-    judged = scoring.with_verdicts(banded, replay.settings, tolerance=F.col("tolerance"))
+    swept = replay.settings.with_(iqr_multiplier=F.col("iqr_multiplier"), tolerance=F.col("tolerance"))
+    judged = scoring.with_verdicts(with_bands(samples, Series(replay.long, settings=swept)), swept)
     return judged.groupBy("tolerance", "iqr_multiplier", "metric").agg(
         F.count_if(F.col("mean_is_alert") | F.col("iqr_is_alert")).alias("alerts")
     )

@@ -266,7 +266,7 @@ class Check:
         return scoring.alert_rows(self.scored, self.keys)
 
     def messages_for(self, alerts: DataFrame) -> DataFrame:
-        return with_messages(alerts, read_metric_catalog(self.spark, self.data_dir))
+        return with_messages(alerts, read_metric_catalog(self.spark, self.data_dir), self.keys)
 
     def chart_points(self, alerts: DataFrame | None = None) -> DataFrame:
         """Each alert's metric at the alert's time of day on every date of the range."""
@@ -283,8 +283,8 @@ class Check:
         return self.long.join(a, cond).select(*self.keys, "metric", "ts", "value")
 
 
-def with_messages(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add display_name, time_text, value_text, percent_text and the HTML message."""
+def with_messages(alerts: DataFrame, catalog: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add display_name, time_text, value_text, percent_text and the HTML message, which names the slice if there are keys."""
     names = catalog.select("metric", "display_name", "decimals")
     out = alerts.join(names, "metric", "left").withColumns(
         {
@@ -296,7 +296,7 @@ def with_messages(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return out.withColumn(
         "message",
-        alert_message("display_name", "time_text", "value_text", "detector", "side", "percent_text"),
+        alert_message("display_name", "time_text", "value_text", "detector", "side", "percent_text", keys),
     )
 
 

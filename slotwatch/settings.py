@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+
 # The six product metrics, in the order the wide table holds them.
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("msg_users", "sent_msgs")
@@ -28,14 +30,20 @@ class DetectorSettings:
     neighbor_radius slots either side of the scored slot in the IQR sample.
     iqr_multiplier  how many interquartile ranges the IQR band extends.
     tolerance       relative distance outside a band needed to alert (strict).
+    draws, seed     number and seed of the simulated values behind the forecast band.
+
+    mean_margin, iqr_multiplier and tolerance may be columns of the scored rows, to
+    judge the same samples under several settings.
     """
 
     bucket_minutes: int = 15
     lookback_days: int = 14
-    mean_margin: float = 0.05
+    mean_margin: float | Column = 0.05
     neighbor_radius: int = 4
-    iqr_multiplier: float = 1.0
-    tolerance: float = 0.05
+    iqr_multiplier: float | Column = 1.0
+    tolerance: float | Column = 0.05
+    draws: int = 10
+    seed: int = 0
 
     def __post_init__(self):
         if self.bucket_minutes <= 0 or MINUTES_PER_DAY % self.bucket_minutes:

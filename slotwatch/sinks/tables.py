@@ -3,6 +3,8 @@
 * ``append_unique``: append rows whose key the table lacks (the alert outbox).
   Files are committed per job by Spark's commit protocol, so a failed run
   leaves nothing behind and a retried run finds its rows already present.
+* ``update_by_key``: add rows with new keys and change given columns of rows whose
+  key the table holds (the incident outbox).
 * ``replace_partitions``: overwrite only the date partitions present in the
   new rows (dynamic partition overwrite), leaving every other date as it was.
 * ``overwrite``: replace a whole table (reruns write the same table).
@@ -16,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwatch.session import shared
+
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at path, or None when nothing has been written there yet."""
@@ -48,6 +52,35 @@ def append_unique(spark: SparkSession, rows: DataFrame, path: str, key: Sequence
     rows.write.mode("append").parquet(path)
 
 
+def update_by_key(
+    spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str], changing: Sequence[str], partition_col: str
+) -> None:
+    """Bring a table with one row per key up to date (one writer at a time).
+
+    A row whose key is new is added whole. Where the table has the key, only the
+    `changing` columns take the new values. Rows that would change nothing are
+    left out first, so a rerun writes nothing; otherwise just the partitions with
+    a changed row are written anew. `partition_col` must follow from the key.
+    """
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return replace_partitions(rows.dropDuplicates(list(key)), path, partition_col)
+    stored = stored.select(*rows.columns)
+    known = stored.select(*[F.col(c).alias(f"o_{c}") for c in (*key, *changing)])
+    changed = shared(rows.join(known, _anti_condition(rows, known, (*key, *changing)), "left_anti"))
+    if changed.isEmpty():
+        return None
+    touched = changed.select(partition_col).distinct()
+    merged = stored.join(touched, partition_col, "left_semi").select("*", F.lit(0).alias("_new"))
+    merged = merged.unionByName(changed.withColumn("_new", F.lit(1)))
+    others = [c for c in rows.columns if c not in key]
+    # of the stored and the new row of a key, the later gives the changing columns, the earlier all others
+    pick = {c: F.max_by(c, "_new") if c in changing else F.min_by(c, "_new") for c in others}
+    updated = merged.groupBy(*key).agg(*[column.alias(c) for c, column in pick.items()]).select(*rows.columns)
+    # derived from the partitions it replaces, so it is stored before they go
+    return replace_partitions(shared(updated), path, partition_col)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_col: str = "event_date") -> None:
     """Overwrite only the partitions that occur in rows."""
     (
