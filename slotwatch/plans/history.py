@@ -131,7 +131,7 @@ def metric_history_upsert(
     return spark.read.parquet(path).select(*WIDE_COLS)
 
 
-def _data_dates(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
+def data_dates(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
     span = (
         read_feed_actions(spark, data_dir).select("time")
         .unionByName(read_message_actions(spark, data_dir).select("time"))
@@ -159,7 +159,7 @@ def alert_history_backfill(
     path = table or fresh_dir(spark, "alert_history")
     done_path = path.rstrip("/") + "_finished"
     if from_date is None or to_date is None:
-        lo, hi = _data_dates(spark, data_dir)
+        lo, hi = data_dates(spark, data_dir)
         from_date = from_date or lo
         to_date = to_date or hi
     from_date, to_date = parse_date(from_date), parse_date(to_date)

@@ -67,9 +67,36 @@ ALERT_LOG = StructType(
     ]
 )
 
+ALERT_SETTINGS = StructType(
+    [
+        StructField("settings_id", LongType()),
+        StructField("valid_from", TimestampNTZType()),
+        StructField("valid_to", TimestampNTZType()),
+        StructField("bucket_minutes", IntegerType()),
+        StructField("mean_margin", DoubleType()),
+        StructField("iqr_multiplier", DoubleType()),
+        StructField("tolerance", DoubleType()),
+    ]
+)
+
+ALERT_DELIVERIES = StructType(
+    [
+        StructField("alert_ts", TimestampNTZType()),
+        StructField("metric", StringType()),
+        StructField("settings_id", LongType()),
+        StructField("detector", StringType()),
+        StructField("side", StringType()),
+        StructField("value", DoubleType()),
+        StructField("deviation", DoubleType()),
+        StructField("sent_at", TimestampNTZType()),
+    ]
+)
+
 TABLES = {
     "feed_actions": FEED_ACTIONS,
     "message_actions": MESSAGE_ACTIONS,
     "metric_catalog": METRIC_CATALOG,
     "alert_log": ALERT_LOG,
+    "alert_settings": ALERT_SETTINGS,
+    "alert_deliveries": ALERT_DELIVERIES,
 }

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from slotwatch.plans import delivery, ingest, metrics, replay, snapshot
+from slotwatch.plans import charts, delivery, ingest, metrics, outages, replay, snapshot
 from slotwatch.sources import logs
 
 TABLES = ("feed_actions", "message_actions", "metric_catalog", "alert_log")
@@ -28,6 +28,8 @@ CASES = {
     "message_slice_metrics": (metrics.message_slice_metrics, metrics.MESSAGE_SLICE_METRICS_SQL),
     "daily_metric_summary": (metrics.daily_metric_summary, metrics.DAILY_METRIC_SUMMARY_SQL),
     "missing_buckets": (metrics.missing_buckets, metrics.MISSING_BUCKETS_SQL),
+    "slice_missing_buckets": (outages.slice_missing_buckets, outages.SLICE_MISSING_BUCKETS_SQL),
+    "live_chart_table": (charts.live_chart_table, charts.LIVE_CHART_TABLE_SQL),
     "seasonal_profile": (metrics.seasonal_profile, metrics.SEASONAL_PROFILE_SQL),
     "alert_log_dedup": (delivery.alert_log_dedup, delivery.ALERT_LOG_DEDUP_SQL),
     "delivery_latency": (delivery.delivery_latency, delivery.DELIVERY_LATENCY_SQL),
