@@ -98,6 +98,10 @@ def sample_rows(
         h = h.withColumn("lag_days", F.explode(F.sequence(F.lit(1), F.lit(settings.lookback_days)))).withColumn(
             "h_t_date", F.date_add(F.col("h_date"), F.col("lag_days"))
         )
+        if versioned:
+            # a version is only needed on dates on which it is valid
+            after, until = F.date_add("h_t_date", 1).cast("timestamp_ntz"), F.col("h_t_date").cast("timestamp_ntz")
+            h = h.where((F.col("h_valid_from") < after) & (F.col("h_valid_to").isNull() | (F.col("h_valid_to") > until)))
         dates = t["event_date"] == h["h_t_date"]
     cond = (
         _series_condition(t, h, keys, "h_")

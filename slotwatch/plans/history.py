@@ -2,8 +2,8 @@
 
 * ``metric_history_store`` recomputes the buckets of a date range from all
   current rows and replaces exactly those date partitions.
-* ``metric_history_upsert`` merges, after each delivery cut-off, only the
-  buckets touched by rows that arrived since the previous cut-off.
+* ``metric_history_upsert`` recomputes, at each delivery cut-off, only the
+  dates touched by rows that arrived since the previous one.
 * ``alert_history_backfill`` replays alerts for a long period batch by batch,
   each batch committed as whole date partitions, and records finished dates
   so that a restart skips them.
@@ -13,35 +13,61 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.functions.buckets import bucket_start, parse_date, parse_moment
+from slotwatch.functions.buckets import parse_date, parse_moment
 from slotwatch.operators import rollup
 from slotwatch.plans.replay import ALERT_COLS, Replay
-from slotwatch.session import checkpoint_root, fresh_dir
+from slotwatch.session import fresh_dir
 from slotwatch.sinks.tables import read_if_exists, replace_partitions
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
 
 WIDE_COLS = rollup.WIDE_COLS
 
 
-def _date_filter(df: DataFrame, from_date, to_date) -> DataFrame:
-    """Rows whose event date lies in [from_date, to_date), as a range on time (pushed to the scan)."""
-    cond = F.col("time").isNotNull()
+def _in_dates(c: str, from_date, to_date) -> Column:
+    """A date column, or the date of a time, in [from_date, to_date); a range on the column itself, so it reaches the scan."""
+    kind = "date" if c == "event_date" else "timestamp_ntz"
+    cond = F.col(c).isNotNull()
     if from_date is not None:
-        cond = cond & (F.col("time") >= F.lit(dt.datetime.combine(parse_date(from_date), dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col(c) >= F.lit(parse_date(from_date)).cast(kind))
     if to_date is not None:
-        cond = cond & (F.col("time") < F.lit(dt.datetime.combine(parse_date(to_date), dt.time())).cast("timestamp_ntz"))
-    return df.where(cond)
+        cond = cond & (F.col(c) < F.lit(parse_date(to_date)).cast(kind))
+    return cond
+
+
+def on_dates(dates: Sequence[dt.date], c: str = "time") -> Column:
+    """Times on the given dates, as one range for each run of neighbouring dates."""
+    day, runs = dt.timedelta(days=1), []
+    for date in sorted(dates):
+        if runs and runs[-1][1] == date:
+            runs[-1][1] = date + day
+        else:
+            runs.append([date, date + day])
+    return reduce(or_, [_in_dates(c, first, end) for first, end in runs], F.lit(False))
+
+
+def received_before(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    return df.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def touched_dates(feed: DataFrame, messages: DataFrame, received_from, received_to) -> list[dt.date]:
+    """Dates with rows received in [received_from, received_to): as many as the logs have days, at most."""
+    arrived = feed.select("time", "received_at").unionByName(messages.select("time", "received_at")).where("time IS NOT NULL")
+    if received_from is not None:
+        arrived = arrived.where(F.col("received_at") >= F.lit(parse_moment(received_from)).cast("timestamp_ntz"))
+    return [r[0] for r in received_before(arrived, parse_moment(received_to)).select(F.to_date("time")).distinct().collect()]
 
 
 def store_dates(spark: SparkSession, data_dir: str, table: str, from_date=None, to_date=None) -> None:
-    """Recompute the buckets of [from_date, to_date) and replace those date partitions."""
-    feed = _date_filter(read_feed_actions(spark, data_dir), from_date, to_date)
-    msgs = _date_filter(read_message_actions(spark, data_dir), from_date, to_date)
-    replace_partitions(rollup.merged_metrics(feed, msgs).select(*WIDE_COLS), table)
+    """Recompute the buckets of [from_date, to_date) and replace those date partitions, also where no rows are left."""
+    feed, msgs = (read(spark, data_dir).where(_in_dates("time", from_date, to_date)) for read in (read_feed_actions, read_message_actions))
+    rows = rollup.merged_metrics(feed, msgs).select(*WIDE_COLS)
+    replace_partitions(rows, table, covered=_in_dates("event_date", from_date, to_date))
 
 
 def metric_history_store(
@@ -65,44 +91,19 @@ def metric_history_store(
     return spark.read.parquet(path).select(*WIDE_COLS)
 
 
-def _received_before(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return df.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
-
-
-def upsert_cutoff(
-    spark: SparkSession, data_dir: str, table: str, cutoff, previous=None, bucket_minutes: int = 15
-) -> None:
-    """Merge the buckets touched by rows received in [previous, cutoff) into the stored table.
+def upsert_cutoff(spark: SparkSession, data_dir: str, table: str, cutoff, previous=None) -> None:
+    """Bring the stored table from one cut-off to another.
 
-    Touched buckets are recomputed from every row received before cutoff and
-    replace their stored rows by ts; other stored rows stay. Only the date
-    partitions that hold a touched bucket are rewritten.
+    The dates of all rows received between the two are computed anew from the
+    rows received before `cutoff`, and their partitions replaced; no other date is
+    read or written. A cut-off before the previous one takes rows back.
     """
-    checkpoint_root(spark)
     cutoff = parse_moment(cutoff)
-    feed = _received_before(read_feed_actions(spark, data_dir), cutoff).where(F.col("time").isNotNull())
-    msgs = _received_before(read_message_actions(spark, data_dir), cutoff).where(F.col("time").isNotNull())
-    arrived = feed.select("time", "received_at").unionByName(msgs.select("time", "received_at"))
-    if previous is not None:
-        arrived = arrived.where(F.col("received_at") >= F.lit(parse_moment(previous)).cast("timestamp_ntz"))
-    touched = arrived.select(bucket_start("time", bucket_minutes).alias("ts")).distinct()
-    fresh = rollup.merged_metrics(
-        feed.join(touched, bucket_start("time", bucket_minutes) == touched["ts"], "left_semi"),
-        msgs.join(touched, bucket_start("time", bucket_minutes) == touched["ts"], "left_semi"),
-        bucket_minutes,
-    ).select(*WIDE_COLS)
-    stored = read_if_exists(spark, table)
-    if stored is not None:
-        dates = fresh.select("event_date").distinct()
-        kept = (
-            stored.select(*WIDE_COLS)
-            .join(dates, "event_date", "left_semi")
-            .join(fresh.select("ts"), "ts", "left_anti")
-        )
-        fresh = fresh.unionByName(kept)
-    # The new partitions are derived from the stored ones, so cut the lineage
-    # (a reliable checkpoint in the shared folder) before overwriting them.
-    replace_partitions(fresh.checkpoint(), table)
+    feed, msgs = read_feed_actions(spark, data_dir), read_message_actions(spark, data_dir)
+    bounds = (None, cutoff) if previous is None else sorted((parse_moment(previous), cutoff))
+    dates = touched_dates(feed, msgs, *bounds)
+    fresh = rollup.merged_metrics(*(received_before(log.where(on_dates(dates)), cutoff) for log in (feed, msgs)))
+    replace_partitions(fresh.select(*WIDE_COLS), table, covered=on_dates(dates, "event_date"))
 
 
 def default_cutoffs(spark: SparkSession, data_dir: str, runs: int = 4) -> list[dt.datetime]:
@@ -172,7 +173,7 @@ def alert_history_backfill(
         first, last = batch[0], batch[-1] + dt.timedelta(days=1)
         replay = Replay(spark, data_dir, dt.datetime.combine(first, dt.time()), dt.datetime.combine(last, dt.time()))
         rows = replay.alerts.where(F.col("event_date").isin(batch)).select(*ALERT_COLS, "event_date")
-        replace_partitions(rows, path)
+        replace_partitions(rows, path, covered=F.col("event_date").isin(batch))
         spark.createDataFrame([(d,) for d in batch], "event_date date").write.mode("append").parquet(done_path)
     out = read_if_exists(spark, path)
     if out is None:

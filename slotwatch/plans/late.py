@@ -7,11 +7,8 @@ received_at is at most t.
 * ``late_arrival_revisions``: per bucket and metric, the value the bucket's
   own check saw against today's value.
 * ``late_alert_changes``: alerts that would differ had the check waited for
-  late rows. The history a check saw depends on when it ran, so each
-  history bucket is rebuilt in versions, one per arrival bucket of its rows
-  (rows arriving before any later-dated check could read it share one base
-  version). A version is valid for checks scored in [its arrival, the next
-  arrival); the sample join picks the version valid at each target.
+  late rows. What a check saw, of its own bucket and of earlier ones, are the
+  versions valid when it ran (see slotwatch.plans.versions).
 * ``late_rows_report``: rows a streaming roll-up with a given watermark delay
   could drop.
 """
@@ -23,11 +20,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwatch.functions.buckets import bucket_start, hm_label, slot_of
+from slotwatch.functions.buckets import bucket_start
 from slotwatch.operators import rollup, scoring
 from slotwatch.plans.replay import Replay
+from slotwatch.plans.versions import bucket_versions
 from slotwatch.session import shared
-from slotwatch.settings import FEED_METRICS, DetectorSettings
+from slotwatch.settings import FEED_METRICS
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -70,86 +68,31 @@ def late_arrival_revisions(spark: SparkSession, data_dir: str, bucket_minutes: i
     )
 
 
-def versioned_history(feed: DataFrame, msgs: DataFrame, settings: DetectorSettings) -> DataFrame:
-    """Wide metrics of every bucket in versions: valid_from, valid_to (NULL = still current).
+def seen_alerts(replay: Replay, versions: DataFrame) -> DataFrame:
+    """Alerts each check would have raised from the rows it had received when it ran.
 
-    Counts are cumulative over arrival versions; distinct users count from the
-    first version in which each user appears.
+    versions: what the checks saw of each bucket, as in slotwatch.plans.versions.
     """
-    bm = settings.bucket_minutes
-
-    def tag(df: DataFrame, log: str) -> DataFrame:
-        action = F.col("action") if "action" in df.columns else F.lit(None).cast("string")
-        ts = bucket_start("time", bm)
-        next_midnight = F.date_add(F.to_date("time"), 1).cast("timestamp_ntz")
-        arrival = bucket_start("received_at", bm)
-        return df.where(F.col("time").isNotNull()).select(
-            ts.alias("ts"),
-            F.greatest(arrival, next_midnight).alias("version"),
-            F.lit(log).alias("log"),
-            "user_id",
-            action.alias("action"),
-        )
-
-    rows = tag(feed, "feed").unionByName(tag(msgs, "messages"))
-    per_user = rows.groupBy("ts", "log", "user_id").agg(F.min("version").alias("first_version"))
-    user_inc = per_user.where(F.col("user_id").isNotNull()).groupBy("ts", F.col("first_version").alias("version")).agg(
-        F.count_if(F.col("log") == "feed").alias("d_feed_users"), F.count_if(F.col("log") == "messages").alias("d_msg_users")
-    )
-    row_inc = rows.groupBy("ts", "version").agg(
-        F.count_if(F.col("log") == "feed").alias("d_feed_rows"),
-        F.count_if(F.col("action") == "view").alias("d_views"),
-        F.count_if(F.col("action") == "like").alias("d_likes"),
-        F.count_if((F.col("log") == "messages") & F.col("user_id").isNotNull()).alias("d_sent"),
-        F.count_if(F.col("log") == "messages").alias("d_msg_rows"),
-    )
-    inc = row_inc.join(user_inc, ["ts", "version"], "left").fillna(0, ["d_feed_users", "d_msg_users"])
-    w = Window.partitionBy("ts").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    cum = {c: F.sum(f"d_{c}").over(w) for c in ("feed_rows", "views", "likes", "sent", "msg_rows", "feed_users", "msg_users")}
-    out = inc.select(
-        "ts",
-        F.col("version").alias("valid_from"),
-        F.lead("version").over(Window.partitionBy("ts").orderBy("version")).alias("valid_to"),
-        *[c.alias(n) for n, c in cum.items()],
-    )
-    on_feed, on_msgs = F.col("feed_rows") > 0, F.col("msg_rows") > 0
-    return out.select(
-        "ts",
-        F.to_date("ts").alias("event_date"),
-        hm_label("ts").alias("hm"),
-        slot_of("ts", bm).alias("slot"),
-        "valid_from",
-        "valid_to",
-        F.when(on_feed, F.col("feed_users")).cast("long").alias("feed_users"),
-        F.when(on_feed, F.col("views")).cast("long").alias("views"),
-        F.when(on_feed, F.col("likes")).cast("long").alias("likes"),
-        F.when(on_feed, F.try_divide(F.col("likes") * 100.0, F.col("views").cast("double"))).alias("ctr"),
-        F.when(on_msgs, F.col("msg_users")).cast("long").alias("msg_users"),
-        F.when(on_msgs, F.col("sent")).cast("long").alias("sent_msgs"),
-    )
-
-
-def seen_alerts(replay: Replay) -> DataFrame:
-    """Alerts each check would have raised from the rows it had received when it ran."""
     s = replay.settings
-    bm = s.bucket_minutes
-    seen_wide = rollup.merged_metrics(
-        _visible_at_own_check(replay.feed, bm), _visible_at_own_check(replay.messages, bm), bm
-    )
-    scored_at = F.timestamp_add("MINUTE", F.lit(bm), F.col("ts"))
+    own_check = F.timestamp_add("MINUTE", F.lit(s.bucket_minutes), F.col("ts"))
     targets = (
-        rollup.to_long(seen_wide)
-        .where(replay.in_period())
-        .withColumn("history_from", F.date_sub(F.to_date(scored_at), s.lookback_days))
-    )
-    history = rollup.to_long(shared(versioned_history(replay.feed, replay.messages, s)), keys=("valid_from", "valid_to"))
+        rollup.to_long(versions.where((F.col("valid_from") == own_check) & replay.in_period()))
+        .withColumn("history_from", F.date_sub(F.to_date(own_check), s.lookback_days))
+    )
+    # Checks read history of earlier dates only: versions replaced before the next date's first check are never read.
+    next_day = F.timestamp_add("MINUTE", F.lit(s.bucket_minutes), F.date_add("event_date", 1).cast("timestamp_ntz"))
+    # A version is chosen by the bucket that is judged, one bucket before its check.
+    of_bucket = {c: F.timestamp_add("MINUTE", F.lit(-s.bucket_minutes), F.col(c)) for c in ("valid_from", "valid_to")}
+    read_later = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > next_day)).withColumns(of_bucket)
+    history = rollup.to_long(read_later, keys=("valid_from", "valid_to"))
     return scoring.alert_rows(scoring.score(history, targets, (), s))
 
 
 def late_alert_changes(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Alerts sent but not justified by today's rows ('dropped'), missed ('added') or reported differently ('changed')."""
     replay = Replay(spark, data_dir, start, end)
-    seen = seen_alerts(replay).select(
+    versions = shared(bucket_versions(replay.feed, replay.messages, replay.settings.bucket_minutes))
+    seen = seen_alerts(replay, versions).select(
         "ts", "metric", F.col("value").alias("seen_value"), F.col("detector").alias("seen_detector"),
         F.col("side").alias("seen_side"), F.lit(True).alias("in_seen"),
     )

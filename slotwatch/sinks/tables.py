@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwatch.session import shared
@@ -81,14 +81,27 @@ def update_by_key(
     return replace_partitions(shared(updated), path, partition_col)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str = "event_date") -> None:
-    """Overwrite only the partitions that occur in rows."""
+def replace_partitions(rows: DataFrame, path: str, partition_col: str = "event_date", covered: Column | None = None) -> None:
+    """Overwrite only the partitions that occur in rows.
+
+    `covered` is a condition on the partition column: where it holds, stored
+    partitions without any new row become empty.
+    """
+    emptied = []
+    if covered is not None:
+        rows = shared(rows)
+        stored = read_if_exists(rows.sparkSession, path)
+        if stored is not None:
+            gone = stored.where(covered).select(partition_col).distinct().join(rows, partition_col, "left_anti")
+            emptied = [r[0] for r in gone.collect()]
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    for value in emptied:
+        rows.where("false").drop(partition_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
 def overwrite(rows: DataFrame, path: str, partition_col: str | None = None) -> None:

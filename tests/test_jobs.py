@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwatch.operators import forecast as smoothing
-from slotwatch.plans import delivery, history, ingest, metrics, replay
+from slotwatch.operators import rollup
+from slotwatch.plans import delivery, history, ingest, metrics, replay, versions
 
 
 def _rows(df, cols=None):
@@ -57,6 +58,45 @@ def test_upsert_matches_merged_metrics_whatever_the_cutoffs(spark, small_dir, sc
     assert _rows(got) == _rows(metrics.merged_metrics(spark, small_dir))
 
 
+def test_a_falling_cutoff_takes_rows_back(spark, small_dir, scratch_dir):
+    cutoffs = history.default_cutoffs(spark, small_dir, runs=4)
+    table = os.path.join(scratch_dir, "falling")
+    got = _rows(history.metric_history_upsert(spark, small_dir, [cutoffs[3], cutoffs[0], cutoffs[1], cutoffs[0]], table))
+    assert got == _rows(history.metric_history_upsert(spark, small_dir, [cutoffs[0]]))
+
+
+def test_a_date_left_without_rows_is_emptied(spark, small_dir, scratch_dir):
+    """The second folder of logs, made for the test, lacks one date that the first has."""
+    table, fewer = (os.path.join(scratch_dir, name) for name in ("history", "fewer"))
+    full = _rows(history.metric_history_store(spark, small_dir, [(None, None)], table))
+    day = dt.date(2024, 12, 20)
+    for log in ("feed_actions", "message_actions"):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{log}.parquet"))
+        rows.where(F.to_date("time") != F.lit(day)).write.parquet(os.path.join(fewer, f"{log}.parquet"))
+    again = _rows(history.metric_history_store(spark, fewer, [("2024-12-19", "2024-12-22")], table))
+    assert again == [r for r in full if r[1] != day] != full
+
+
+def test_versions_show_what_each_check_saw(spark, small_dir, scratch_dir):
+    """Whatever the loads, the versions valid at a check are the metrics of the rows received before it."""
+    loads = history.default_cutoffs(spark, small_dir, runs=3)
+    table = os.path.join(scratch_dir, "versions")
+    got = _rows(versions.metric_versions(spark, small_dir, loads, table))
+    assert got == _rows(versions.metric_versions(spark, small_dir, loads[-1:]))
+    versions.load_versions(spark, small_dir, table, None, loads[0])
+    stored = spark.read.parquet(table).select(*versions.VERSION_COLS)
+    assert _rows(stored) == got
+    wide = metrics.merged_metrics(spark, small_dir)
+    last = stored.where("valid_to IS NULL").select("ts", *versions.METRICS)
+    assert _rows(last) == _rows(wide.select("ts", *versions.METRICS))
+    for moment in (dt.datetime(2024, 12, 15, 9, 15), dt.datetime(2025, 1, 3)):
+        at = F.lit(moment).cast("timestamp_ntz")
+        seen = stored.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        logs = [spark.read.parquet(os.path.join(small_dir, f"{log}.parquet")).where(F.col("received_at") < at) for log in ("feed_actions", "message_actions")]
+        closed = rollup.merged_metrics(*logs).where(F.timestamp_add("MINUTE", F.lit(15), F.col("ts")) <= at)
+        assert _rows(seen.select("ts", *versions.METRICS)) == _rows(closed.select("ts", *versions.METRICS))
+
+
 def test_backfill_resumes_without_redoing_dates(spark, small_dir, scratch_dir):
     table = os.path.join(scratch_dir, "backfill")
     part = _rows(history.alert_history_backfill(spark, small_dir, "2024-12-01", "2024-12-20", table, batch_days=10))
