@@ -71,6 +71,35 @@ def forward_pass(y: np.ndarray, m: int, grid: Sequence[float] = GRID):
     return pred, sse
 
 
+class Smoothing:
+    """The same recurrence one value at a time, with fixed parameters.
+
+    season holds the last m seasonal factors, or the values themselves during the first season.
+    """
+
+    def __init__(self, m: int, alpha: float, gamma: float):
+        self.m, self.alpha, self.gamma = m, alpha, gamma
+        self.seen, self.level, self.season = 0, 0.0, []
+
+    def take(self, y: float) -> float | None:
+        """Add the next positive value; return its forecast from those before, once they span two seasons."""
+        t, forecast = self.seen, None
+        self.seen += 1
+        if t < self.m:
+            self.season.append(y)
+            self.level += y
+            if self.seen == self.m:
+                self.level /= self.m
+                self.season = [v / self.level for v in self.season]
+            return None
+        before = self.season[t % self.m]
+        if t >= 2 * self.m:
+            forecast = self.level * before
+        self.season[t % self.m] = self.gamma * y / self.level + (1 - self.gamma) * before
+        self.level = self.alpha * y / before + (1 - self.alpha) * self.level
+        return forecast
+
+
 def fit_at(pred: np.ndarray, sse: np.ndarray, n: int, m: int):
     """Chosen pair index, forecast, sse and sigma for the prefix of length n."""
     j = int(np.argmin(sse[n]))

@@ -42,14 +42,26 @@ def _anti_condition(new: DataFrame, old: DataFrame, key: Sequence[str]):
     return cond
 
 
-def append_unique(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str] = ("ts", "metric")) -> None:
-    """Append the rows whose key is not in the table yet (one writer at a time)."""
+def append_unique(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str] = ("ts", "metric"),
+    within: Column | None = None,
+    partition_col: str | None = None,
+) -> None:
+    """Append the rows whose key is not in the table yet (one writer at a time).
+
+    `within` is a condition that holds for all new rows; stored rows outside it are not read.
+    """
     rows = rows.dropDuplicates(list(key))
     existing = read_if_exists(spark, path)
     if existing is not None:
+        existing = existing if within is None else existing.where(within)
         old = existing.select(*[F.col(k).alias(f"o_{k}") for k in key]).distinct()
         rows = rows.join(old, _anti_condition(rows, old, key), "left_anti")
-    rows.write.mode("append").parquet(path)
+    writer = rows.write.mode("append")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
 
 
 def update_by_key(

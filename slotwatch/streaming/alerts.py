@@ -10,6 +10,8 @@ batch or a restart from the checkpoint adds nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,21 @@ from slotwatch.streaming.metrics import STORED_COLS, closed_bucket_metrics, read
 def score_closed_buckets(
     spark: SparkSession, batch: DataFrame, history_table: str, outbox: str, settings: DetectorSettings
 ) -> None:
-    """Store a batch of closed buckets, score them against stored history, append alerts."""
-    append_unique(spark, batch.select(*STORED_COLS), history_table, key=("ts",))
-    history = rollup.to_long(spark.read.parquet(history_table).select(*STORED_COLS))
+    """Store a batch of closed buckets, score them against stored history, append alerts.
+
+    The history table is partitioned by date; only the batch's dates and the lookback before them are read.
+    """
+    first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+    on_batch_dates = F.col("event_date").between(F.lit(first), F.lit(last))
+    append_unique(spark, batch.select(*STORED_COLS), history_table, ("ts",), on_batch_dates, "event_date")
+    in_reach = F.col("event_date").between(F.lit(first - dt.timedelta(days=settings.lookback_days)), F.lit(last))
+    history = rollup.to_long(spark.read.parquet(history_table).where(in_reach).select(*STORED_COLS))
     scored_at = F.timestamp_add("MINUTE", F.lit(settings.bucket_minutes), F.col("ts"))
     targets = rollup.to_long(batch.select(*STORED_COLS)).withColumn(
         "history_from", F.date_sub(F.to_date(scored_at), settings.lookback_days)
     )
     alerts = scoring.alert_rows(scoring.score(history, targets, (), settings)).select(*ALERT_COLS)
-    append_unique(spark, alerts, outbox, key=("ts", "metric"))
+    append_unique(spark, alerts, outbox, ("ts", "metric"), F.col("ts") >= F.lit(first).cast("timestamp_ntz"))
 
 
 def stream_alerts_to_outbox(

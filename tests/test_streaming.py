@@ -3,12 +3,16 @@
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from builders import feed_df, message_df
+from slotwatch.operators import forecast as smoothing
 from slotwatch.operators import rollup
 from slotwatch.plans.replay import Replay
 from slotwatch.streaming.alerts import stream_alerts_to_outbox
+from slotwatch.settings import METRICS
+from slotwatch.streaming.forecast import stream_forecast_to_table
 from slotwatch.streaming.ingest import stream_ingest
 from slotwatch.streaming.metrics import stream_metrics_to_table
 
@@ -77,6 +81,35 @@ def test_stream_alerts_equal_replay(spark, scratch_dir):
     assert _rows(out.select(*cols)) == _rows(want.select(*cols))
 
 
+def test_streamed_forecasts_equal_the_batch_fit_across_a_restart(spark, scratch_dir):
+    """Six-hour buckets, four to a season; the second log's silence for a bucket starts its series afresh."""
+    start, feed, msgs = dt.datetime(2024, 3, 1), [], []
+    for i in range(40):
+        t = start + dt.timedelta(hours=6 * i, minutes=5)
+        feed += [(t.isoformat(sep=" "), u, "view") for u in range(2 + (i * 7) % 5)]
+        msgs += [(t.isoformat(sep=" "), u) for u in range(0 if i == 17 else 1 + i % 4)]
+    feed, msgs = feed_df(spark, feed), message_df(spark, msgs)
+    folders = {name: os.path.join(scratch_dir, name) for name in ("f", "m", "t", "c")}
+    cut = F.lit(start + dt.timedelta(days=4, hours=7)).cast("timestamp_ntz")
+    for arrived in (F.col("time") < cut, F.col("time") >= cut):
+        feed.where(arrived).coalesce(1).write.mode("append").parquet(folders["f"])
+        msgs.where(arrived).coalesce(1).write.mode("append").parquet(folders["m"])
+        out = stream_forecast_to_table(spark, *folders.values(), delay="1 hour", bucket_minutes=360, alpha=0.5, gamma=0.1)
+    pair = [i for i, p in enumerate(zip(*smoothing.grid_pairs())) if p == (0.5, 0.1)][0]
+    want = []
+    for metric in METRICS:
+        values = {r.ts: r.value for r in rollup.to_long(rollup.merged_metrics(feed, msgs, 360)).where(F.col("metric") == metric).collect()}
+        stretch = []
+        for i in range(38):  # the last two buckets are still open
+            ts = start + dt.timedelta(hours=6 * i)
+            value = values.get(ts)
+            if len(stretch) >= 8 and value:
+                want.append((metric, ts, value, float(smoothing.forward_pass(np.array(stretch), 4)[0][-1, pair])))
+            stretch = stretch + [value] if value else []
+    assert {w[0] for w in want} == {"feed_users", "views", "msg_users", "sent_msgs"}
+    assert _rows(out) == sorted(want, key=repr)
+
+
 def test_stream_ingest_drops_repeats_across_batches(spark, scratch_dir):
     feed, _ = _logs(spark)
     feed = feed.unionByName(feed.limit(3))
