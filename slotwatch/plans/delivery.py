@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.functions.buckets import floor_moment, parse_moment
+from slotwatch.functions.buckets import parse_moment
 from slotwatch.plans.replay import ALERT_COLS, ALERT_REPLAY_SQL, Replay, with_island
 from slotwatch.plans.snapshot import Check, newest_arrival, resolve_as_of, with_messages
 from slotwatch.session import fresh_dir, shared
@@ -137,6 +137,10 @@ def slice_alert_outbox(spark: SparkSession, data_dir: str, as_of_list: Sequence
 
 
 EPISODE_COLS = ("metric", "start_ts", "end_ts", "buckets", "max_deviation", "value", "detector", "side", "deviation", "message")
+EPISODE_SCHEMA = (
+    "metric string, start_ts timestamp_ntz, end_ts timestamp_ntz, buckets long, max_deviation double, value double, "
+    "detector string, side string, deviation double, message string, start_date date"
+)
 
 
 def update_episode_outbox(alerts: DataFrame, catalog: DataFrame, outbox: str) -> None:
@@ -153,7 +157,7 @@ def update_episode_outbox(alerts: DataFrame, catalog: DataFrame, outbox: str) ->
     )
     told = with_messages(found.select("metric", "o.*", "end_ts", "buckets", "max_deviation"), catalog)
     rows = told.withColumnRenamed("ts", "start_ts").select(*EPISODE_COLS, F.to_date("start_ts").alias("start_date"))
-    stored = read_if_exists(spark, outbox)
+    stored = read_if_exists(spark, outbox, EPISODE_SCHEMA)
     if stored is not None:
         later = stored.select("metric", "start_ts", F.col("end_ts").alias("known_end"))
         rows = rows.join(later, ["metric", "start_ts"], "left").where("known_end IS NULL OR end_ts > known_end").drop("known_end")
@@ -167,22 +171,20 @@ def alert_episode_outbox(
 
     The alerts of a bucket don't depend on later ones, so all runs share one
     replay and each reads what was there at its time. Run times may repeat or go
-    back. `start` defaults to two days before the newest arrival, the runs to one
-    every six hours since, with a retry and one out of order.
+    back. By default the whole logs are read, and the last two of the runs repeat
+    to the last alert, with a retry and one out of order.
     """
     path = outbox or fresh_dir(spark, "alert_episode_outbox")
-    if start is None or not run_times:
-        newest = floor_moment(newest_arrival(spark, data_dir))
-        start = start or newest - dt.timedelta(days=2)
-    if not run_times:
-        times = [newest - dt.timedelta(hours=6 * k) for k in range(7, -1, -1)]
-        run_times = [*times[:5], times[4], times[2], *times[5:]]
-    run_times = [parse_moment(t) for t in run_times]
-    alerts = shared(Replay(spark, data_dir, start, max(run_times)).alerts.select(*ALERT_COLS))
+    run_times = [parse_moment(t) for t in run_times] if run_times else []
+    alerts = shared(Replay(spark, data_dir, start, max(run_times, default=None)).alerts.select(*ALERT_COLS))
+    last = None if run_times else alerts.agg(F.max("ts")).first()[0]
+    if last is not None:
+        run_times = [last + dt.timedelta(minutes=15) - dt.timedelta(hours=6 * k) for k in (1, 0, 1, 0)]
     catalog = read_metric_catalog(spark, data_dir)
     for time in run_times:
         update_episode_outbox(alerts.where(F.col("ts") < F.lit(time).cast("timestamp_ntz")), catalog, path)
-    return spark.read.parquet(path).select(*EPISODE_COLS)
+    stored = read_if_exists(spark, path, EPISODE_SCHEMA)
+    return stored.select(*EPISODE_COLS) if stored is not None else spark.createDataFrame([], EPISODE_SCHEMA).select(*EPISODE_COLS)
 
 
 def alert_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def update_by_key(
     left out first, so a rerun writes nothing; otherwise just the partitions with
     a changed row are written anew. `partition_col` must follow from the key.
     """
-    stored = read_if_exists(spark, path)
+    stored = read_if_exists(spark, path, rows.schema)
     if stored is None:
         return replace_partitions(rows.dropDuplicates(list(key)), path, partition_col)
     stored = stored.select(*rows.columns)
