@@ -44,7 +44,7 @@ def choose_pivots(vectors: DataFrame, pivots: int, rounds: int = 5) -> np.ndarra
 def _matrix(vectors) -> np.ndarray:
     """Rows of equal length; shorter vectors end in zeros, which change no inner product."""
     width = max(map(len, vectors), default=0)
-    return np.array([np.pad(np.asarray(v, dtype=np.float64), (0, width - len(v))) for v in vectors]).reshape(-1, width)
+    return np.array([np.pad(np.asarray(v, dtype=np.float64), (0, width - len(v))) for v in vectors]).reshape(len(vectors), width)
 
 
 def _fit(matrix: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from slotwatch.llm.tables import read_table, small_batches, stored
 
@@ -29,6 +31,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 ITEMS_PER_PARTITION = 20_000
 POOLING_ROUNDS = 4
+LONG_BLANK = re.compile(r"\s{10000}")
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,6 +62,11 @@ def _shipped_encoding(name: str) -> tiktoken.Encoding:
     return byte_level_encoding(SparkFiles.get(name))
 
 
+@lru_cache(maxsize=2)
+def _shipped_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(SparkFiles.get(name))
+
+
 def id_width(tokenizer_file: str) -> int:
     """Bytes that hold any id of the vocabulary: 2 or 4."""
     return 2 if byte_level_encoding(tokenizer_file).max_token_value < 1 << 16 else 4
@@ -86,7 +94,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
         for batch in small_batches(batches):
             out: list[tuple[int, int, int, int, bytes]] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(encoding, text or "", width) + end
+                if text and LONG_BLANK.search(text):  # the faster encoder gives up on such runs
+                    slow = _shipped_tokenizer(name).encode(text, add_special_tokens=False).ids
+                    ids = np.array(slow, dtype=f"<u{width}").tobytes() + end
+                else:
+                    ids = encode(encoding, text or "", width) + end
                 cuts = [0, *range(len(ids) % full or full, len(ids), full), len(ids)]
                 out += [(doc_id, k, a // width, (b - a) // width, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             columns = zip(*out) if out else [[]] * 5

@@ -158,10 +158,11 @@ def write_shards(documents: DataFrame, path: str, shards: int = 40, file_bytes:
     begins = placed.select("shard", "file", before.alias("begin"))
 
     columns = [c for c in documents.columns if c not in ("shard", "slot")]
-    located = documents.select(*columns, *coordinates()).select(*columns, tree.place().alias("shard"), files.alias("file"))
+    row = F.struct(*columns).alias("row")  # apart from the working columns, whatever the input's are called
+    located = documents.select(row, "doc_id", *coordinates()).select("row", "doc_id", tree.place().alias("shard"), files.alias("file"))
     within = F.row_number().over(Window.partitionBy("shard", "file").orderBy("doc_id"))
     numbered = located.withColumn("place", within).join(F.broadcast(begins), ["shard", "file"])
-    out = numbered.select(*columns, (F.col("begin") + F.col("place") - 1).alias("slot"), "shard")
+    out = numbered.select("row.*", (F.col("begin") + F.col("place") - 1).alias("slot"), "shard")
     out.write.partitionBy("shard").parquet(path)
     schema = T.StructType([*documents.select(*columns).schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
     return documents.sparkSession.read.schema(schema).parquet(path)
