@@ -171,8 +171,8 @@ def alert_episode_outbox(
 
     The alerts of a bucket don't depend on later ones, so all runs share one
     replay and each reads what was there at its time. Run times may repeat or go
-    back. By default the whole logs are read, and the last two of the runs repeat
-    to the last alert, with a retry and one out of order.
+    back. By default the whole logs are read, and the outbox is brought up to six
+    hours before the last alert, then to the last alert, then to both again.
     """
     path = outbox or fresh_dir(spark, "alert_episode_outbox")
     run_times = [parse_moment(t) for t in run_times] if run_times else []
