@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as relations: words, substrings, pieces.
 
 No piece spans the start of a run of blanks, so a text's tokens are those of its
-words, and each distinct word is encoded once. A word's substrings, up to the
+words, and each distinct word of a run of documents is encoded once. A word's substrings, up to the
 longest piece, are joined with the piece table; the matches are the edges of its
 lattice. A fold over the edges then merges neighbours, best piece first, as the
 model's byte-pair rules say.
@@ -28,7 +28,8 @@ from slotwatch.llm.tables import read_table, small_batches, stored
 
 BLANK = "▁"
 MASK_CHARACTERS = 60
-CHUNK_DOCUMENTS = 4000
+CHUNK_DOCUMENTS = 1000
+MOST_TASKS = 20_000
 WORDS = re.compile(" +[^ ]*")
 
 
@@ -75,27 +76,32 @@ def _spans(mask: Column, edge: Column) -> Column:
 
 
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Distinct words (word) of up to MASK_CHARACTERS characters -> (word, ids).
+    """Words (chunk, number, word) of up to MASK_CHARACTERS characters -> (chunk, number, ids).
 
     A bit mask holds the bounds between a word's current parts. In each step, the
     first edge, by score and then place, that joins exactly two parts removes the
     bound between them. A character without a piece gives its UTF-8 bytes.
+
+    Rows dealt by `chunk` stay where they are: edges are grouped in the task that made them.
     """
     pieces = F.broadcast(words.sparkSession.createDataFrame(table.pieces))
     longest = int(table.pieces["piece"].str.len().max())
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     room = F.least(F.lit(longest), F.length("word") - F.col("start"))
-    ends = starts.select("word", "start", F.explode(F.sequence(F.lit(1), room)).alias("size"))
-    parts = ends.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
+    ends = starts.select("*", F.explode(F.sequence(F.lit(1), room)).alias("size"))
+    parts = ends.select("chunk", "number", "start", "size", F.substring("word", F.col("start") + 1, F.col("size")).alias("piece"))
     matched = parts.join(pieces, "piece", "left").where("id IS NOT NULL OR size = 1")
+    unknown = F.when(F.col("id").isNull(), F.col("piece")).alias("unknown")
+    edge = F.struct((-F.col("score")).alias("cost"), "start", (F.col("start") + F.col("size")).alias("end"), "id", unknown)
+    lattice = matched.groupBy("chunk", "number").agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.max(edge["end"]).alias("length"))
 
-    spelled = F.hex(F.encode("piece", "UTF-8"))
     of_byte = _constants(table.bytes).cast("array<int>")
-    places = F.sequence(F.lit(0), F.octet_length("piece") - 1)
-    raw = F.transform(places, lambda k: of_byte[F.conv(F.substring(spelled, 2 * k + 1, F.lit(2)), 16, 10).cast("int")])
-    ids = F.when(F.col("id").isNull(), raw).otherwise(F.array(F.col("id").cast("int")))
-    edge = F.struct((-F.col("score")).alias("cost"), "start", (F.col("start") + F.col("size")).alias("end"), ids.alias("ids"))
-    lattice = matched.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    def ids_of(edge: Column) -> Column:
+        spelled = F.hex(F.encode(edge["unknown"], "UTF-8"))
+        places = F.sequence(F.lit(0), F.octet_length(edge["unknown"]) - 1)
+        raw = F.transform(places, lambda k: of_byte[F.conv(F.substring(spelled, 2 * k + 1, F.lit(2)), 16, 10).cast("int")])
+        return F.when(edge["id"].isNull(), raw).otherwise(F.array(edge["id"].cast("int")))
 
     def merge(mask: Column, _: Column) -> Column:
         def joins_two(edge: Column) -> Column:
@@ -105,12 +111,11 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
         best = F.get(F.filter("edges", joins_two), F.lit(0))
         return F.coalesce(mask - _inside(mask, best), mask)
 
-    every = _bit(F.length("word") + 1) - 1
-    steps = F.sequence(F.lit(1), F.length("word"))
-    cut = lattice.withColumn("mask", F.aggregate(steps, every, merge))
+    every = _bit(F.col("length") + 1) - 1
+    cut = lattice.withColumn("mask", F.aggregate(F.sequence(F.lit(1), F.col("length")), every, merge))
     kept = F.filter("edges", lambda edge: _spans(F.col("mask"), edge) & (_inside(F.col("mask"), edge) == 0))
-    ordered = F.array_sort(F.transform(kept, lambda edge: F.struct(edge["start"].alias("start"), edge["ids"].alias("ids"))))
-    return cut.select("word", F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
+    ordered = F.array_sort(F.transform(kept, lambda edge: F.struct(edge["start"].alias("start"), ids_of(edge).alias("ids"))))
+    return cut.select("chunk", "number", F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
 
 
 @lru_cache(maxsize=2)
@@ -119,10 +124,11 @@ def _shipped_model(name: str) -> sentencepiece.SentencePieceProcessor:
 
 
 def number_words(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, text) -> rows (chunk, doc_id, places) for documents, and one (chunk, words) for each chunk.
+    """Rows (doc_id, text) -> for each chunk one row (chunk, words), one (chunk, long_words) and one (chunk, doc_id, places) per document.
 
     A chunk is a run of documents as they are read. `places` is a document as
-    numbers of words in its chunk's list: compressed little-endian uint32.
+    numbers of words in its chunk's list: compressed little-endian uint32. Words
+    over MASK_CHARACTERS are NULL in `words` and stand in `long_words`, in order.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,42 +139,47 @@ def number_words(documents: DataFrame) -> DataFrame:
             for text in batch.column(1):
                 found = WORDS.findall(" " + text.as_py()) if text.as_py() else []
                 places.append(zlib.compress(np.array([numbers.setdefault(w, len(numbers)) for w in found], dtype="<u4").tobytes(), 1))
-            words = [word.replace(" ", BLANK) for word in numbers]
+            words = [word.replace(" ", BLANK) if len(word) <= MASK_CHARACTERS else None for word in numbers]
+            none = [None] * len(places)
             columns = [
-                pa.array([chunk] * (len(places) + 1), pa.int64()),
-                pa.array([*batch.column(0).to_pylist(), None], pa.int64()),
-                pa.array([*places, None], pa.binary()),
-                pa.array([*[None] * len(places), words], pa.list_(pa.string())),
+                pa.array([chunk] * (len(places) + 2), pa.int64()),
+                pa.array([*batch.column(0).to_pylist(), None, None], pa.int64()),
+                pa.array([*places, None, None], pa.binary()),
+                pa.array([*none, words, None], pa.list_(pa.string())),
+                pa.array([*none, None, [word for word in numbers if len(word) > MASK_CHARACTERS]], pa.list_(pa.string())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_id", "places", "words"])
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_id", "places", "words", "long_words"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(number, "chunk long, doc_id long, places binary, words array<string>")
+    return texts.mapInArrow(number, "chunk long, doc_id long, places binary, words array<string>, long_words array<string>")
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Rows (doc_id, text) -> (doc_id, ids), as the model's own encoder gives them; NULL and empty texts give none.
 
-    Only the words of each chunk travel to be encoded, each distinct one once;
-    their ids then meet the chunk's numbered documents. No list of all words is
-    ever needed in one place. Words too long for the bit mask are left to the
-    model's encoder.
+    Each chunk encodes its distinct words once, all in one task, where their ids
+    then meet the chunk's numbered documents. No list of all words is ever needed
+    in one place. Words too long for the bit mask are left to the model's encoder.
+    Rows that repeat a doc_id are encoded apart.
     """
     spark, table = documents.sparkSession, read_pieces(model_file)
     spark.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
     numbered = stored(number_words(documents), "words")
-    used = numbered.where("words IS NOT NULL").select("chunk", F.posexplode("words").alias("number", "word"))
-    short = used.select("word").where(F.length("word") <= MASK_CHARACTERS).distinct()
-    long_word = F.when(F.col("ids").isNull(), F.col("word")).alias("long_word")
-    known = used.join(encode_words(short, table), "word", "left").select(F.col("chunk").alias("home"), "number", "ids", long_word)
+    # few chunks in a task, so that their edges fit its memory
+    tasks = min(max(numbered.where("words IS NOT NULL").count(), 1), MOST_TASKS)
+    used = numbered.where("words IS NOT NULL").select("chunk", "words").repartition(tasks, "chunk")
+    short = used.select("chunk", F.posexplode("words").alias("number", "word")).where("word IS NOT NULL")
+    known = encode_words(short, table).withColumnRenamed("chunk", "home")
 
     def spell(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values("number")
-        ids = [
-            np.array(_shipped_model(name).encode(word.replace(BLANK, " ")[1:]), dtype=np.int32) if found is None else found
-            for found, word in zip(words["ids"], words["long_word"])
-        ]
+        is_document = texts["places"].notna()
+        long_words = [word for row in texts["long_words"][~is_document] for word in row]
+        ids: list = [None] * (len(words) + len(long_words))
+        for number, found in zip(words["number"], words["ids"]):
+            ids[number] = found
+        rest = iter(long_words)
+        ids = [np.array(_shipped_model(name).encode(next(rest)[1:]), dtype=np.int32) if x is None else x for x in ids]
         every = np.concatenate([np.empty(0, dtype=np.int32), *ids])
         sizes = np.array([len(x) for x in ids], dtype=np.int64)
         starts = np.cumsum(sizes) - sizes
@@ -179,9 +190,10 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
             shift = starts[numbers] - (np.cumsum(taken) - taken)
             return every[np.repeat(shift, taken) + np.arange(taken.sum())]
 
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [of_document(places) for places in texts["places"]]})
+        own = texts[is_document]
+        return pd.DataFrame({"doc_id": own["doc_id"], "ids": [of_document(places) for places in own["places"]]})
 
-    texts = numbered.where("places IS NOT NULL").select("chunk", "doc_id", "places")
+    texts = numbered.where("words IS NULL").select("chunk", "doc_id", "places", "long_words").repartition(tasks, "chunk")
     return texts.groupBy("chunk").cogroup(known.groupBy("home")).applyInPandas(spell, "doc_id long, ids array<int>")
 
 
