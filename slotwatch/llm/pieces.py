@@ -24,11 +24,11 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm.tables import read_table, small_batches, stored
+from slotwatch.llm.tables import read_table, small_batches
 
 BLANK = "▁"
 MASK_CHARACTERS = 60
-CHUNK_DOCUMENTS = 1000
+CHUNK_DOCUMENTS = 250
 MOST_TASKS = 20_000
 WORDS = re.compile(" +[^ ]*")
 
@@ -165,9 +165,10 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     spark, table = documents.sparkSession, read_pieces(model_file)
     spark.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
-    numbered = stored(number_words(documents), "words")
+    # Numbered once for each side of the join: it depends on the scan's order alone, and costs less than storing the words.
+    numbered = number_words(documents)
     # few chunks in a task, so that their edges fit its memory
-    tasks = min(max(numbered.where("words IS NOT NULL").count(), 1), MOST_TASKS)
+    tasks = min(documents.count() // CHUNK_DOCUMENTS + 1, MOST_TASKS)
     used = numbered.where("words IS NOT NULL").select("chunk", "words").repartition(tasks, "chunk")
     short = used.select("chunk", F.posexplode("words").alias("number", "word")).where("word IS NOT NULL")
     known = encode_words(short, table).withColumnRenamed("chunk", "home")
