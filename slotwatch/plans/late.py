@@ -141,7 +141,7 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_minutes: int = 3
     """Rows a streaming roll-up with this watermark delay could discard as too late.
 
     A row's mark is the greatest event time received strictly before it,
-    minus the delay. The running maximum is computed in levels, so that no task
+    minus the delay. Rows whose device clock is ahead of their arrival set no mark. The running maximum is computed in levels, so that no task
     sorts more than the rows received in one second: the maxima per hour, minute
     and second are small tables, each turned into the maximum of all that came
     before.
@@ -152,9 +152,10 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_minutes: int = 3
     rows = part(read_feed_actions(spark, data_dir), "feed").unionByName(part(read_message_actions(spark, data_dir), "messages"))
     recv_us = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("received_at"))
     rows = rows.withColumn("recv_us", recv_us).withColumn("second", F.date_trunc("second", F.col("received_at")))
-    seconds = rows.groupBy("second").agg(F.max("time").alias("latest"))
+    on_time = F.when(F.col("time") <= F.col("received_at"), F.col("time"))
+    seconds = rows.groupBy("second").agg(F.max(on_time).alias("latest"))
     within = Window.partitionBy("second").orderBy("recv_us").rangeBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("in_second", F.max("time").over(within)).join(_latest_before(seconds), "second", "left")
+    marked = rows.withColumn("in_second", F.max(on_time).over(within)).join(_latest_before(seconds), "second", "left")
     seen_max = F.greatest(F.col("in_second"), F.col("before"))
     mark = F.timestamp_add("MINUTE", F.lit(-delay_minutes), seen_max)
     ts = bucket_start("time", bucket_minutes)

@@ -8,6 +8,9 @@ per open bucket. In append mode a bucket is emitted once the watermark
 passes its end; rows behind the watermark are dropped (and can be listed
 with the late-rows report).
 
+The clock behind the watermark ignores rows whose device clock is ahead of
+their arrival; they count in their bucket like any other.
+
 Watermarks need a zoned timestamp, so event time is cast from
 TIMESTAMP_NTZ to TIMESTAMP (run the session in UTC) and back on output.
 """
@@ -38,15 +41,28 @@ def tagged_events(feed: DataFrame | None, messages: DataFrame | None, keys: Sequ
     """Both logs (or either) in one stream with a log tag and a zoned event-time column."""
     parts = []
     if feed is not None:
-        parts.append(feed.select("time", "user_id", "action", *keys, F.lit("feed").alias("log")))
+        parts.append(feed.select("time", "received_at", "user_id", "action", *keys, F.lit("feed").alias("log")))
     if messages is not None:
         parts.append(
-            messages.select("time", "user_id", F.lit(None).cast("string").alias("action"), *keys, F.lit("messages").alias("log"))
+            messages.select("time", "received_at", "user_id", F.lit(None).cast("string").alias("action"), *keys, F.lit("messages").alias("log"))
         )
     events = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return events.where(F.col("time").isNotNull()).withColumn("event_time", F.col("time").cast("timestamp"))
 
 
+def with_steady_watermark(events: DataFrame, delay: str) -> DataFrame:
+    """Make event_time the stream's event time, with a watermark that rows from a fast device clock don't move.
+
+    The watermark is set on a clock column, where such rows stand at the epoch;
+    event_time then takes over that column's role.
+    """
+    on_time = F.when(F.col("time") <= F.col("received_at"), F.col("event_time"))
+    clock = F.coalesce(on_time, F.lit("1970-01-01 00:00:00").cast("timestamp"))
+    marked = events.withColumn("clock", clock).withWatermark("clock", delay)
+    event_time = F.col("event_time").alias("event_time", metadata=marked.schema["clock"].metadata)
+    return marked.select(*[c for c in events.columns if c != "event_time"], event_time)
+
+
 def closed_bucket_metrics(
     feed: DataFrame | None,
     messages: DataFrame | None,
@@ -55,7 +71,7 @@ def closed_bucket_metrics(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Streaming wide metrics per bucket (and slice), emitted when the bucket closes."""
-    events = tagged_events(feed, messages, keys).withWatermark("event_time", delay)
+    events = with_steady_watermark(tagged_events(feed, messages, keys), delay)
     bucket = F.window("event_time", f"{bucket_minutes} minutes").alias("bucket")
     per_user = events.groupBy(bucket, *keys, "log", "user_id").agg(
         F.count(F.lit(1)).alias("n"),

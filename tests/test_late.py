@@ -55,7 +55,8 @@ def test_late_rows_report_equals_a_running_maximum(spark, small_dir):
         for log, table in (("feed", "feed_actions"), ("messages", "message_actions"))
     ]
     rows = pd.concat(logs).dropna(subset=["time"])
-    before = rows.groupby("received_at")["time"].max().cummax().shift(1)
+    on_time = rows["time"].where(rows["time"] <= rows["received_at"])
+    before = on_time.groupby(rows["received_at"]).max().cummax().ffill().shift(1)
     mark = rows["received_at"].map(before) - pd.Timedelta(minutes=60)
     late_rows = rows[rows["time"].dt.floor("15min") + pd.Timedelta(minutes=15) <= mark]
     want = sorted(zip(late_rows["log"], late_rows["time"], late_rows["received_at"]))

@@ -29,6 +29,7 @@ def _logs(spark):
         if i % 5:
             msgs.append(((t + dt.timedelta(minutes=1)).isoformat(sep=" "), 200 + i % 3, (t + late).isoformat(sep=" ")))
     feed.append(feed[10])  # an exact repeat
+    feed.append(("2024-03-03 20:00", 999, "view", "2024-03-01 12:00"))  # a device clock two days ahead
     return feed_df(spark, feed), message_df(spark, msgs)
 
 
@@ -61,7 +62,8 @@ def test_stream_metrics_equal_batch_on_closed_buckets_across_a_restart(spark, sc
     lo, hi = msgs.agg(F.min("received_at"), F.max("received_at")).first()
     msgs.where(F.col("received_at") >= lo + (hi - lo) / 6 * 3).coalesce(1).write.mode("append").parquet(mdir)
     got = stream_metrics_to_table(spark, fdir, mdir, table, ckpt, delay="1 hour")
-    max_time = max(feed.agg(F.max("time")).first()[0], msgs.agg(F.max("time")).first()[0])
+    on_time = feed.where("time <= received_at")
+    max_time = max(on_time.agg(F.max("time")).first()[0], msgs.agg(F.max("time")).first()[0])
     closed_before = max_time - dt.timedelta(hours=1) - dt.timedelta(minutes=15)
     want = rollup.merged_metrics(feed, msgs).where(F.col("ts") <= F.lit(closed_before)).select(*got.columns)
     assert _rows(got) == _rows(want)
