@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import with_bucket
@@ -23,6 +23,11 @@ BUCKET_COLS = ("ts", "event_date", "hm", "slot")
 WIDE_COLS = ("ts", "event_date", "hm") + METRICS
 
 
+def click_rate(likes: str, views: str) -> Column:
+    """Likes per 100 views, NULL without views."""
+    return F.try_divide(F.col(likes) * 100.0, F.col(views).cast("double"))
+
+
 def feed_rollup(feed: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()) -> DataFrame:
     """Active users, views, likes and CTR per bucket.
 
@@ -38,7 +43,7 @@ def feed_rollup(feed: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] =
             F.count_if(F.col("action") == "view").alias("views"),
             F.count_if(F.col("action") == "like").alias("likes"),
         )
-        .withColumn("ctr", F.try_divide(F.col("likes") * 100.0, F.col("views").cast("double")))
+        .withColumn("ctr", click_rate("likes", "views"))
     )
 
 

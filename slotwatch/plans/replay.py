@@ -326,13 +326,15 @@ class Replay:
             cond = cond & (F.col(ts) < F.lit(self.end).cast("timestamp_ntz"))
         return cond
 
-    @cached_property
-    def targets(self) -> DataFrame:
+    def with_history_start(self, buckets: DataFrame) -> DataFrame:
+        """Add `history_from`, the first date the check of each bucket reads."""
         s = self.settings
         scored_at = F.timestamp_add("MINUTE", F.lit(s.bucket_minutes), F.col("ts"))
-        return self.long.where(self.in_period()).withColumn(
-            "history_from", F.date_sub(F.to_date(scored_at), s.lookback_days)
-        )
+        return buckets.withColumn("history_from", F.date_sub(F.to_date(scored_at), s.lookback_days))
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return self.with_history_start(self.long.where(self.in_period()))
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -35,7 +35,7 @@ from slotwatch.sources.logs import read_feed_actions, read_message_actions, read
 # the default settings: 15-minute buckets, 14 dates, 5% mean margin, nine
 # neighbouring slots, IQR multiplier 1 and 5% tolerance. One chain of named
 # steps; each query below selects from it.
-_CHECK_RANGE_SQL = """
+CHECK_RANGE_SQL = """
 latest AS (
     SELECT MAX(received_at) AS m
     FROM (SELECT received_at FROM feed_actions UNION ALL SELECT received_at FROM message_actions)),
@@ -46,7 +46,7 @@ rng AS (
 frows AS (SELECT f.* FROM feed_actions f JOIN rng ON f.time >= rng.lo AND f.time < rng.hi),
 mrows AS (SELECT m.* FROM message_actions m JOIN rng ON m.time >= rng.lo AND m.time < rng.hi)"""
 _CHECK_STEPS_SQL = f"""
-WITH {_CHECK_RANGE_SQL},
+WITH {CHECK_RANGE_SQL},
 lng AS ({metrics_long_sql("frows", "mrows")}),
 cur AS (
     SELECT ts AS c_ts, CAST(ts AS DATE) AS c_date, strftime(ts, '%H:%M') AS c_hm,
@@ -151,7 +151,7 @@ FROM votes WHERE m_alert OR i_alert
 # The check per (os, source, country) slice: the replay steps over the rows in
 # range, with each slice's newest bucket as its only target.
 SLICE_CURRENT_ALERTS_SQL = replay_steps_sql(
-    slice_metrics_long_sql(SLICE_KEYS, "frows", "mrows"), SLICE_KEYS, prelude=_CHECK_RANGE_SQL, current_only=True
+    slice_metrics_long_sql(SLICE_KEYS, "frows", "mrows"), SLICE_KEYS, prelude=CHECK_RANGE_SQL, current_only=True
 ) + alerts_from_verdicts_sql(SLICE_KEYS)
 ALERT_BANDS_SQL = _CHECK_STEPS_SQL + "SELECT ts, metric, detector, low, up FROM verdicts WHERE is_alert"
 _CHART_POINTS_SQL = _CHECK_STEPS_SQL + """,

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from slotwatch.plans import charts, delivery, ingest, metrics, outages, replay, snapshot
+from slotwatch.plans import causes, charts, delivery, drilldown, ingest, metrics, outages, replay, sensitivity, snapshot, weekday
 from slotwatch.sources import logs
 
 TABLES = ("feed_actions", "message_actions", "metric_catalog", "alert_log")
@@ -59,6 +59,10 @@ CASES = {
     "top_alerts_per_day": (replay.top_alerts_per_day, replay.TOP_ALERTS_PER_DAY_SQL),
     "alert_episodes": (replay.alert_episodes, replay.ALERT_EPISODES_SQL),
     "alert_slot_profile": (replay.alert_slot_profile, replay.ALERT_SLOT_PROFILE_SQL),
+    "weekday_mean_band": (weekday.weekday_mean_band, weekday.WEEKDAY_MEAN_BAND_SQL),
+    "detectable_change": (sensitivity.detectable_change, sensitivity.DETECTABLE_CHANGE_SQL),
+    "alert_cause_slices": (causes.alert_cause_slices, causes.ALERT_CAUSE_SLICES_SQL),
+    "ctr_alert_drilldown": (drilldown.ctr_alert_drilldown, drilldown.CTR_ALERT_DRILLDOWN_SQL),
     "threshold_sweep": (replay.threshold_sweep, replay.THRESHOLD_SWEEP_SQL),
 }
 
