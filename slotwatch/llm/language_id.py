@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,17 +136,21 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns unchanged, without those predicted `und`.
+    """The documents without those predicted `und`; where `lang` is NULL, it becomes the predicted language.
 
-    A model that has learned no language can tell none apart; then every text with a letter stays.
+    All other columns stay as they are. A model that has learned no language can
+    tell none apart; then every text with a letter stays, and `lang` stays NULL.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = batch.column("text").to_pylist()
+            texts, at = batch.column("text").to_pylist(), batch.schema.get_field_index("lang")
             if shared.value.languages:
-                kept = score_texts(texts, shared.value)[0] != UNDETERMINED
+                best = score_texts(texts, shared.value)[0]
+                kept = best != UNDETERMINED
+                given = batch.column(at)
+                batch = batch.set_column(at, batch.schema.field(at), pc.coalesce(given, pa.array(best, given.type)))
             else:
                 kept = [any(map(str.isalpha, text or "")) for text in texts]
             yield batch.filter(pa.array(kept, pa.bool_()))

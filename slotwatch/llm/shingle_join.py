@@ -28,6 +28,7 @@ COUNTER_BITS = 24
 COUNTER_CHUNKS = 64
 SHARED_RARE = 3  # rarest n-grams that similar documents have in common at least
 SMALL_BUCKET = 16
+MET_AT_ONCE = 512  # documents of a large bucket that one task compares with the whole bucket
 FRAGMENTS = 4
 RUN_CHARACTERS = 1 << 18
 
@@ -182,10 +183,28 @@ def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, schema)
 
 
+def _needed(a: Column, b: Column, percent: int) -> Column:
+    """N-grams that sets of a and b n-grams must share to be similar."""
+    return F.ceil(percent * (a + b) / F.lit(100 + percent) - 1e-9)
+
+
 def _may_match(a: Column, b: Column, percent: int, earlier: int) -> Column:
     """Whether two sets that share this n-gram, and at most `earlier` ones before it, can be similar, from sizes and places."""
-    need = F.ceil(percent * (a["n"] + b["n"]) / F.lit(100 + percent) - 1e-9)
-    return earlier + F.least(a["n"] - a["place"], b["n"] - b["place"]) >= need
+    return earlier + F.least(a["n"] - a["place"], b["n"] - b["place"]) >= _needed(a["n"], b["n"], percent)
+
+
+def _leading(members: DataFrame, percent: int) -> DataFrame:
+    """Members (shingle, own) of buckets for which this n-gram can be the first one shared with a similar set in there.
+
+    The smallest set in the bucket asks the least of a member; whoever has too few
+    n-grams left even for that one matches nobody.
+    """
+    n, place = F.col("own.n"), F.col("own.place")
+    smallest_partner = F.ceil(percent * n / F.lit(100) - 1e-9)
+    able = members.where(n - place >= _needed(n, smallest_partner, percent))
+    least = able.groupBy("shingle").agg(F.min("own.n").alias("least_n"))
+    partner = F.greatest(F.col("least_n"), smallest_partner)
+    return able.join(least, "shingle").where(n - place >= _needed(n, partner, percent)).drop("least_n")
 
 
 def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -247,8 +266,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     def pairs(rows: DataFrame, a: str, b: str, earlier: int) -> DataFrame:
         x, y = F.col(a), F.col(b)
         close = rows.where((x["doc_id"] != y["doc_id"]) & _may_match(x, y, percent, earlier))
+        # Sets that only an equal one is similar to have a single n-gram to share.
+        wanted = F.when(100 * x["n"] < percent * (x["n"] + 1), 1).otherwise(F.least(F.lit(SHARED_RARE), _needed(x["n"], y["n"], percent)))
         return close.select(
-            F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"), x["n"].alias("n")
+            F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"), wanted.alias("wanted")
         )
 
     members = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("shingle").agg(F.collect_list("own").alias("all"))
@@ -257,28 +278,33 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
     large = shared.where(F.col("size") > SMALL_BUCKET)
     # The member with the least rare n-grams has none of its own: most likely what the others were copied from.
-    met = large.join(large.groupBy("shingle").agg(F.min("own").alias("hub")), "shingle")
+    leading = _leading(large, percent)
+    met = leading.join(leading.groupBy("shingle").agg(F.min("own").alias("hub")), "shingle")
     # Common n-grams in small buckets are counted per pair; those in large ones can only make up for missing ones.
-    wanted = F.when(100 * F.col("n") < percent * (F.col("n") + 1), 1).otherwise(SHARED_RARE)
-    common = pairs(few, "x", "y", SHARED_RARE - 1).groupBy("a", "b").agg(F.count("*").alias("common"), F.first("n").alias("n"))
+    common = pairs(few, "x", "y", SHARED_RARE - 1).groupBy("a", "b").agg(F.count("*").alias("common"), F.max("wanted").alias("wanted"))
     frequent = large.groupBy("own.doc_id").agg(F.count("*").alias("frequent"))
     of_a, of_b = (frequent.select(F.col("doc_id").alias(x), F.col("frequent").alias(f"of_{x}")) for x in ("a", "b"))
     more = F.least(F.coalesce("of_a", F.lit(0)), F.coalesce("of_b", F.lit(0)))
-    several = common.join(of_a, "a", "left").join(of_b, "b", "left").where(F.col("common") + more >= wanted)
+    several = common.join(of_a, "a", "left").join(of_b, "b", "left").where(F.col("common") + more >= F.col("wanted"))
     candidates = stored(several.select("a", "b").unionAll(pairs(met, "own", "hub", 0).select("a", "b")).distinct(), "pairs")
     links = stored(similar(candidates, documents, words, percent), "similar")
     groups = stored(connected_components(links), "groups")
 
-    # In a large bucket, documents outside its main group still have to meet all others.
-    placed = large.join(groups, F.col("own.doc_id") == F.col("id"), "left").select(
+    # In a large bucket, documents outside its main group still have to meet all others, some of them at a time.
+    placed = leading.join(groups, F.col("own.doc_id") == F.col("id"), "left").select(
         "shingle", "own", F.coalesce("component", "own.doc_id").alias("component")
     )
     main = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("groups")
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.count("*").alias("groups"),
+        F.ceil((F.sum("count") - F.max("count")) / F.lit(MET_AT_ONCE)).alias("shares"),
     )
     unsettled = stored(placed.join(main.where("groups > 1"), "shingle"), "unsettled")
-    outside = unsettled.where("component != main").select("shingle", F.col("own").alias("x"), F.col("component").alias("apart"))
-    rest = pairs(unsettled.join(outside, "shingle").where("component != apart"), "x", "own", 0).select("a", "b").distinct()
+    share = F.pmod(F.xxhash64("own.doc_id"), F.col("shares")).alias("share")
+    outside = unsettled.where("component != main").select("shingle", share, F.col("own").alias("x"), F.col("component").alias("apart"))
+    everyone = unsettled.select("shingle", "own", "component", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    met = everyone.join(outside, ["shingle", "share"]).where("component != apart")
+    rest = pairs(met, "x", "own", 0).select("a", "b").distinct()
     rest = stored(rest.join(candidates, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         late = similar(rest, documents, words, percent)

@@ -64,12 +64,26 @@ def brute_force_groups(texts, words, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (2, 60)])
 def test_near_duplicate_groups_equal_brute_force(documents, texts, words, percent):
     rows = shingle_join.similar_groups(documents, words, percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_force_groups(texts, words, percent)
 
 
+def test_many_pages_from_one_template_link_only_where_similar(spark):
+    rng = random.Random(5)
+    frame = [f"menu{i}" for i in range(40)]
+    pages = {}
+    for i in range(400):
+        words = list(frame)
+        words[rng.choice([0, 3, 20, 39])] = f"title{i % 300}"
+        pages[i] = " ".join(words[: rng.choice([38, 39, 40, 40, 40])])
+    table = spark.createDataFrame(list(pages.items()), "doc_id long, text string")
+    rows = shingle_join.similar_groups(table, 3, 90).collect()
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
+    assert found == brute_force_groups(pages, 3, 90) and 1 < len({c for _, c in found.values()}) < 400
+
+
 def test_checked_personal_data_equals_plain_patterns(spark):
     text = "Ünï a.b@c.de_x@y.com 1.2.3.4.5 999.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999, v +12 John Smith"
     rows = [(1, text), (2, None), (3, ""), (4, "a" * 20000 + "@"), (5, "a@b.c" * 300)]
@@ -172,6 +186,15 @@ def test_documents_without_any_label_stay_when_they_have_a_letter(spark):
     assert sorted(r["doc_id"] for r in kept) == [4, 5]
 
 
+def test_missing_languages_are_filled_with_the_predicted_one(spark):
+    # Made up for the test.
+    english, german = "the river runs to the sea and the stone stays", "der Fluss fließt ins Meer und der Stein bleibt"
+    rows = [(1, english, "en"), (2, german, "de"), (3, german[:30], None), (4, english[:30], None), (5, german, "en"), (6, "...", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(table, language_id.train(table.where("doc_id < 3"))).collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {1: "en", 2: "de", 3: "de", 4: "en", 5: "en"}
+
+
 def test_shards_are_whole_even_and_numbered_without_gaps(documents, texts, scratch_dir):
     rows = sharding.write_shards(documents, os.path.join(scratch_dir, "shards"), shards=3).collect()
     assert {r["doc_id"]: r["text"] for r in rows} == texts
