@@ -15,7 +15,7 @@ from slotwatch.llm.tables import read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without text in any language, and name the language of those that have no label."""
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
