@@ -48,19 +48,18 @@ def slot_label(slot, bucket_minutes: int = 15) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
 
 
-def with_bucket(df: DataFrame, bucket_minutes: int = 15, time_col: str = "time") -> DataFrame:
-    """Add ts, event_date, hm and slot for the event time column."""
-    t = F.col(time_col)
+def with_labels(df: DataFrame, bucket_minutes: int = 15) -> DataFrame:
+    """Add event_date, hm and slot for the bucket start ts."""
     return df.withColumns(
-        {
-            "ts": bucket_start(t, bucket_minutes),
-            "event_date": F.to_date(t),
-            "hm": hm_label(bucket_start(t, bucket_minutes)),
-            "slot": slot_of(t, bucket_minutes),
-        }
+        {"event_date": F.to_date("ts"), "hm": hm_label("ts"), "slot": slot_of("ts", bucket_minutes)}
     )
 
 
+def with_bucket(df: DataFrame, bucket_minutes: int = 15, time_col: str = "time") -> DataFrame:
+    """Add ts, event_date, hm and slot for the event time column."""
+    return with_labels(df.withColumn("ts", bucket_start(time_col, bucket_minutes)), bucket_minutes)
+
+
 def parse_moment(value) -> dt.datetime:
     """Accept a datetime or an ISO string; return a naive datetime."""
     if isinstance(value, dt.datetime):

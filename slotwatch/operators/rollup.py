@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwatch.functions.buckets import with_bucket
-from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS, METRICS
+from slotwatch.functions.buckets import bucket_start, with_labels
+from slotwatch.settings import METRICS
 
 BUCKET_COLS = ("ts", "event_date", "hm", "slot")
 WIDE_COLS = ("ts", "event_date", "hm") + METRICS
@@ -28,16 +28,20 @@ def click_rate(likes: str, views: str) -> Column:
     return F.try_divide(F.col(likes) * 100.0, F.col(views).cast("double"))
 
 
-def feed_rollup(feed: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()) -> DataFrame:
-    """Active users, views, likes and CTR per bucket.
+def _in_buckets(log: DataFrame, bucket_minutes: int) -> DataFrame:
+    return log.where(F.col("time").isNotNull()).withColumn("ts", bucket_start("time", bucket_minutes))
 
-    feed_users counts distinct non-NULL users whatever their action; views and
-    likes count rows whose action is exactly 'view' or 'like'; ctr is
-    100 * likes / views, NULL without views.
-    """
-    rows = with_bucket(feed.where(F.col("time").isNotNull()), bucket_minutes)
+
+def _labelled(metrics: DataFrame, bucket_minutes: int, keys: Sequence[str]) -> DataFrame:
+    """Label the few buckets after the roll-up, so that no event is labelled and no label is shuffled."""
+    values = [c for c in metrics.columns if c not in (*keys, "ts")]
+    return with_labels(metrics, bucket_minutes).select(*keys, *BUCKET_COLS, *values)
+
+
+def _feed_counts(feed: DataFrame, bucket_minutes: int, keys: Sequence[str]) -> DataFrame:
     return (
-        rows.groupBy(*keys, *BUCKET_COLS)
+        _in_buckets(feed, bucket_minutes)
+        .groupBy(*keys, "ts")
         .agg(
             F.count_distinct("user_id").alias("feed_users"),
             F.count_if(F.col("action") == "view").alias("views"),
@@ -47,41 +51,43 @@ def feed_rollup(feed: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] =
     )
 
 
-def message_rollup(messages: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()) -> DataFrame:
-    """Active senders and messages sent per bucket (rows with a non-NULL sender)."""
-    rows = with_bucket(messages.where(F.col("time").isNotNull()), bucket_minutes)
-    return rows.groupBy(*keys, *BUCKET_COLS).agg(
-        F.count_distinct("user_id").alias("msg_users"),
-        F.count("user_id").alias("sent_msgs"),
+def _message_counts(messages: DataFrame, bucket_minutes: int, keys: Sequence[str]) -> DataFrame:
+    return (
+        _in_buckets(messages, bucket_minutes)
+        .groupBy(*keys, "ts")
+        .agg(F.count_distinct("user_id").alias("msg_users"), F.count("user_id").alias("sent_msgs"))
     )
 
 
-def merge_rollups(feed_metrics: DataFrame, message_metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Outer merge of the two roll-ups on the bucket (and slice keys).
+def feed_rollup(feed: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()) -> DataFrame:
+    """Active users, views, likes and CTR per bucket.
 
-    Implemented as a union followed by one aggregation: every bucket has at
-    most one row per side, so max() picks that side's value, NULL keys group
-    together, and only one shuffle of the small per-bucket tables is needed.
+    feed_users counts distinct non-NULL users whatever their action; views and
+    likes count rows whose action is exactly 'view' or 'like'; ctr is
+    100 * likes / views, NULL without views.
     """
-    group = [*keys, *BUCKET_COLS]
-    feed_side = feed_metrics.select(
-        *group, *[F.col(m) for m in FEED_METRICS], *[F.lit(None).cast("long").alias(m) for m in MESSAGE_METRICS]
-    )
-    msg_side = message_metrics.select(
-        *group,
-        *[F.lit(None).cast("double" if m == "ctr" else "long").alias(m) for m in FEED_METRICS],
-        *[F.col(m) for m in MESSAGE_METRICS],
-    )
-    return feed_side.unionByName(msg_side).groupBy(*group).agg(*[F.max(m).alias(m) for m in METRICS])
+    return _labelled(_feed_counts(feed, bucket_minutes, keys), bucket_minutes, keys)
+
+
+def message_rollup(messages: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()) -> DataFrame:
+    """Active senders and messages sent per bucket (rows with a non-NULL sender)."""
+    return _labelled(_message_counts(messages, bucket_minutes, keys), bucket_minutes, keys)
 
 
 def merged_metrics(
     feed: DataFrame, messages: DataFrame, bucket_minutes: int = 15, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Wide table: one row per non-empty bucket with the six metrics."""
-    return merge_rollups(
-        feed_rollup(feed, bucket_minutes, keys), message_rollup(messages, bucket_minutes, keys), keys
+    """Wide table: one row per non-empty bucket (and slice) with the six metrics.
+
+    The outer merge is a union followed by one aggregation: every bucket has at
+    most one row per side, so max() picks that side's value, NULL keys group
+    together, and only one shuffle of the small per-bucket tables is needed.
+    """
+    sides = _feed_counts(feed, bucket_minutes, keys).unionByName(
+        _message_counts(messages, bucket_minutes, keys), allowMissingColumns=True
     )
+    merged = sides.groupBy(*keys, "ts").agg(*[F.max(m).alias(m) for m in METRICS])
+    return _labelled(merged, bucket_minutes, keys)
 
 
 def to_long(wide: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -16,6 +16,7 @@ received_at is at most t.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,46 +26,61 @@ from slotwatch.operators import rollup, scoring
 from slotwatch.plans.replay import Replay
 from slotwatch.plans.versions import bucket_versions
 from slotwatch.session import shared
-from slotwatch.settings import FEED_METRICS
+from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
 
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _visible_at_own_check(df: DataFrame, bucket_minutes: int) -> DataFrame:
-    end = F.timestamp_add("MINUTE", F.lit(bucket_minutes), bucket_start("time", bucket_minutes))
-    return df.where(F.col("received_at") < end)
+def _seen_and_final(log: DataFrame, users: str, counts: dict[str, Column], bucket_minutes: int) -> DataFrame:
+    """Per bucket, each metric as its own check saw it (seen_...) and from all rows, with the number of later rows.
 
-
-def _late_counts(df: DataFrame, log: str, bucket_minutes: int) -> DataFrame:
-    end = F.timestamp_add("MINUTE", F.lit(bucket_minutes), F.col("ts"))
-    return (
-        df.where(F.col("time").isNotNull())
-        .withColumn("ts", bucket_start("time", bucket_minutes))
-        .groupBy("ts")
-        .agg(F.count_if(F.col("received_at") >= end).alias(f"late_{log}"))
+    One scan of the log: rows are added up per bucket and user first, which also counts users once. Without any
+    row in time, what the check saw is NULL.
+    """
+    ts = bucket_start("time", bucket_minutes)
+    in_time = F.col("received_at") < F.timestamp_add("MINUTE", F.lit(bucket_minutes), F.col("ts"))
+    per_user = log.where(F.col("time").isNotNull()).withColumn("ts", ts).groupBy("ts", "user_id").agg(
+        F.count_if(in_time).alias("seen_rows"),
+        F.count_if(~in_time).alias("late_rows"),
+        *[F.count_if(found).alias(name) for name, found in counts.items()],
+        *[F.count_if(found & in_time).alias(f"seen_{name}") for name, found in counts.items()],
+    )
+    known = F.col("user_id").isNotNull()
+    sums = ["seen_rows", "late_rows", *counts, *[f"seen_{name}" for name in counts]]
+    per_bucket = per_user.groupBy("ts").agg(
+        F.count_if(known).alias(users),
+        F.count_if(known & (F.col("seen_rows") > 0)).alias(f"seen_{users}"),
+        *[F.sum(name).alias(name) for name in sums],
     )
+    seen = {f"seen_{name}": F.when(F.col("seen_rows") > 0, F.col(f"seen_{name}")) for name in (users, *counts)}
+    return per_bucket.withColumns(seen)
+
+
+def _revised(buckets: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per bucket and metric whose value is no longer what the check saw."""
+    values = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"seen_{m}").cast("double").alias("seen_value"),
+            F.col(m).cast("double").alias("final_value"),
+        )
+        for m in metrics
+    ]
+    long = buckets.select("ts", F.inline(F.array(*values)), "late_rows")
+    return long.where(~F.col("seen_value").eqNullSafe(F.col("final_value")))
 
 
 def late_arrival_revisions(spark: SparkSession, data_dir: str, bucket_minutes: int = 15) -> DataFrame:
     """Bucket metrics that changed after the bucket's check had run."""
-    feed = read_feed_actions(spark, data_dir).where(F.col("time").isNotNull())
-    msgs = read_message_actions(spark, data_dir).where(F.col("time").isNotNull())
-    seen = rollup.to_long(
-        rollup.merged_metrics(_visible_at_own_check(feed, bucket_minutes), _visible_at_own_check(msgs, bucket_minutes), bucket_minutes)
-    )
-    final = rollup.to_long(rollup.merged_metrics(feed, msgs, bucket_minutes))
-    both = (
-        seen.select("ts", "metric", F.col("value").alias("seen_value"), F.lit(None).cast("double").alias("final_value"))
-        .unionByName(final.select("ts", "metric", F.lit(None).cast("double").alias("seen_value"), F.col("value").alias("final_value")))
-        .groupBy("ts", "metric")
-        .agg(F.max("seen_value").alias("seen_value"), F.max("final_value").alias("final_value"))
-        .where(~F.col("seen_value").eqNullSafe(F.col("final_value")))
+    actions = {"views": F.col("action") == "view", "likes": F.col("action") == "like"}
+    feed = _seen_and_final(read_feed_actions(spark, data_dir), "feed_users", actions, bucket_minutes).withColumns(
+        {"ctr": rollup.click_rate("likes", "views"), "seen_ctr": rollup.click_rate("seen_likes", "seen_views")}
     )
-    late = _late_counts(feed, "feed", bucket_minutes).join(_late_counts(msgs, "msgs", bucket_minutes), "ts", "full")
-    late_rows = F.when(F.col("metric").isin(*FEED_METRICS), F.col("late_feed")).otherwise(F.col("late_msgs"))
-    return both.join(late, "ts", "left").select(
-        "ts", "metric", "seen_value", "final_value", F.coalesce(late_rows, F.lit(0)).cast("long").alias("late_rows")
+    sent = {"sent_msgs": F.col("user_id").isNotNull()}
+    messages = _seen_and_final(read_message_actions(spark, data_dir), "msg_users", sent, bucket_minutes)
+    return _revised(feed, FEED_METRICS).unionByName(_revised(messages, MESSAGE_METRICS)).select(
+        "ts", "metric", "seen_value", "final_value", "late_rows"
     )
 
 

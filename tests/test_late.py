@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from slotwatch.plans import late
@@ -38,15 +39,36 @@ def test_late_alert_changes_match_checks_on_rows_received_in_time(spark, small_d
                 assert hit is not None and hit.detector == r.seen_detector and hit.value == r.seen_value
 
 
-def test_late_arrival_revisions_seen_values(spark, small_dir):
-    rows = late.late_arrival_revisions(spark, small_dir).orderBy("ts", "metric").limit(4).collect()
-    assert rows
-    for r in rows:
-        feed, msgs = _received_before(spark, small_dir, r.ts + dt.timedelta(minutes=15))
-        check = Check(spark, None, r.ts + dt.timedelta(minutes=15), feed=feed, messages=msgs)
-        seen = {(x.ts, x.metric): x.value for x in check.long.collect()}
-        assert seen.get((r.ts, r.metric)) == r.seen_value
-        assert r.late_rows >= 1 or r.seen_value is None or r.final_value is None
+def _bucket_metrics(rows: pd.DataFrame, log: str) -> dict:
+    """Metrics of one log by (bucket, metric), counted with pandas."""
+    found = {}
+    for ts, bucket in rows.groupby(rows["time"].dt.floor("15min")):
+        users = bucket["user_id"].nunique()
+        if log == "message_actions":
+            values = {"msg_users": users, "sent_msgs": bucket["user_id"].count()}
+        else:
+            views, likes = ((bucket["action"] == action).sum() for action in ("view", "like"))
+            values = {"feed_users": users, "views": views, "likes": likes, "ctr": likes * 100.0 / views if views else None}
+        found |= {(ts, metric): None if value is None else float(value) for metric, value in values.items()}
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_arrival_revisions_are_all_changes_and_no_others(spark, data_root, folder):
+    want = set()
+    for log in ("feed_actions", "message_actions"):
+        rows = pd.read_parquet(os.path.join(data_root, folder, f"{log}.parquet")).dropna(subset=["time"])
+        bucket = rows["time"].dt.floor("15min")
+        late_row = rows["received_at"] >= bucket + pd.Timedelta(minutes=15)
+        late_rows = late_row.groupby(bucket).sum()
+        seen, final = _bucket_metrics(rows[~late_row], log), _bucket_metrics(rows, log)
+        want |= {
+            (ts, metric, seen.get((ts, metric)), value, late_rows[ts])
+            for (ts, metric), value in final.items()
+            if seen.get((ts, metric)) != value
+        }
+    found = late.late_arrival_revisions(spark, os.path.join(data_root, folder)).collect()
+    assert want and len(found) == len(want) and {tuple(r) for r in found} == want
 
 
 def test_late_rows_report_equals_a_running_maximum(spark, small_dir):
