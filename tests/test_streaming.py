@@ -117,5 +117,8 @@ def test_stream_ingest_drops_repeats_across_batches(spark, scratch_dir):
     feed = feed.unionByName(feed.limit(3))
     src = os.path.join(scratch_dir, "in")
     _stage(feed, src, 5)
-    clean = stream_ingest(spark, src, "feed", os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c"))
-    assert clean.count() == feed.distinct().count()
+    clean_dir, quarantine, checkpoint = (os.path.join(scratch_dir, name) for name in ("clean", "q", "c"))
+    clean = stream_ingest(spark, src, "feed", clean_dir, quarantine, checkpoint)
+    assert _rows(clean.select(*feed.columns)) == _rows(feed.where("time <= received_at").distinct())
+    set_aside = spark.read.parquet(quarantine).select("reason", "user_id").collect()
+    assert [tuple(r) for r in set_aside] == [("clock_ahead", 999)]
