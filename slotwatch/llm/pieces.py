@@ -3,8 +3,9 @@
 No piece spans the start of a run of blanks, so a text's tokens are those of its
 words, and each distinct word is encoded once. A word's substrings, up to the
 longest piece, are joined with the piece table; the matches are the edges of its
-lattice. A fold over the edges then merges neighbours, best piece first, as the
-model's byte-pair rules say.
+lattice. A fold over the edges then finds the word's pieces: for unigram models the
+path with the best total score (Viterbi), for byte-pair models by merging
+neighbours, best piece first.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from slotwatch.llm.tables import read_table, small_batches, stored
 
 BLANK = "▁"
 MASK_CHARACTERS = 60
+UNKNOWN_PENALTY = 10.0  # unigram models: how far a character without a piece scores below the worst piece
 CHUNK_DOCUMENTS = 4000
 WORDS = re.compile(" +[^ ]*")
 
@@ -74,12 +76,11 @@ def _spans(mask: Column, edge: Column) -> Column:
     return mask.bitwiseAND(ends) == ends
 
 
-def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Distinct words (word) of up to MASK_CHARACTERS characters -> (word, ids).
+def lattice(words: DataFrame, table: PieceTable, order: tuple[str, ...]) -> DataFrame:
+    """Distinct words (word) -> (word, edges): every piece found in a word, sorted by the fields named in `order`.
 
-    A bit mask holds the bounds between a word's current parts. In each step, the
-    first edge, by score and then place, that joins exactly two parts removes the
-    bound between them. A character without a piece gives its UTF-8 bytes.
+    An edge has start, end, cost (its negative score) and ids. A character without
+    a piece is an edge without a cost, which gives its UTF-8 bytes.
     """
     pieces = F.broadcast(words.sparkSession.createDataFrame(table.pieces))
     longest = int(table.pieces["piece"].str.len().max())
@@ -93,9 +94,44 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     of_byte = _constants(table.bytes).cast("array<int>")
     places = F.sequence(F.lit(0), F.octet_length("piece") - 1)
     raw = F.transform(places, lambda k: of_byte[F.conv(F.substring(spelled, 2 * k + 1, F.lit(2)), 16, 10).cast("int")])
-    ids = F.when(F.col("id").isNull(), raw).otherwise(F.array(F.col("id").cast("int")))
-    edge = F.struct((-F.col("score")).alias("cost"), "start", (F.col("start") + F.col("size")).alias("end"), ids.alias("ids"))
-    lattice = matched.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    fields = {
+        "cost": -F.col("score"),
+        "start": F.col("start"),
+        "end": F.col("start") + F.col("size"),
+        "ids": F.when(F.col("id").isNull(), raw).otherwise(F.array(F.col("id").cast("int"))),
+    }
+    edge = F.struct(*[fields[name].alias(name) for name in (*order, "ids")])
+    return matched.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+
+def best_paths(words: DataFrame, table: PieceTable) -> DataFrame:
+    """Distinct words (word) -> (word, ids) of the path with the highest total score, for unigram models.
+
+    The fold keeps the best path to every place reached so far. Edges come by end
+    and then start, so all paths to an edge's start are final. Of equal paths, the
+    one whose last piece is longest stays.
+    """
+    unknown = UNKNOWN_PENALTY - float(table.pieces["score"].min())
+
+    def extend(paths: Column, edge: Column) -> Column:
+        before, known = F.get(paths, edge["start"]), F.get(paths, edge["end"])
+        cost = before["cost"] + F.coalesce(edge["cost"], F.lit(unknown))
+        path = F.struct(cost.alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+        longer = F.concat(F.slice(paths, F.lit(1), edge["end"]), F.array(path))
+        return F.when(known.isNull() | (cost < known["cost"]), longer).otherwise(paths)
+
+    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")))
+    found = lattice(words, table, ("end", "start", "cost"))
+    return found.select("word", F.aggregate("edges", start, extend, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
+
+
+def merge_words(words: DataFrame, table: PieceTable) -> DataFrame:
+    """Distinct words (word) of up to MASK_CHARACTERS characters -> (word, ids), for byte-pair models.
+
+    A bit mask holds the bounds between a word's current parts. In each step, the
+    first edge, by score and then place, that joins exactly two parts removes the
+    bound between them.
+    """
 
     def merge(mask: Column, _: Column) -> Column:
         def joins_two(edge: Column) -> Column:
@@ -107,7 +143,7 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
     every = _bit(F.length("word") + 1) - 1
     steps = F.sequence(F.lit(1), F.length("word"))
-    cut = lattice.withColumn("mask", F.aggregate(steps, every, merge))
+    cut = lattice(words, table, ("cost", "start", "end")).withColumn("mask", F.aggregate(steps, every, merge))
     kept = F.filter("edges", lambda edge: _spans(F.col("mask"), edge) & (_inside(F.col("mask"), edge) == 0))
     ordered = F.array_sort(F.transform(kept, lambda edge: F.struct(edge["start"].alias("start"), edge["ids"].alias("ids"))))
     return cut.select("word", F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
@@ -146,13 +182,15 @@ def number_words(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(number, "chunk long, doc_id long, places binary, words array<string>")
 
 
-def encode(documents: DataFrame, model_file: str) -> DataFrame:
+def encode(documents: DataFrame, model_file: str, unigram: bool = False) -> DataFrame:
     """Rows (doc_id, text) -> (doc_id, ids), as the model's own encoder gives them; NULL and empty texts give none.
 
+    `unigram` says which kind of model the file holds; otherwise it is a byte-pair model. Either must have byte pieces.
+
     Only the words of each chunk travel to be encoded, each distinct one once;
     their ids then meet the chunk's numbered documents. No list of all words is
-    ever needed in one place. Words too long for the bit mask are left to the
-    model's encoder.
+    ever needed in one place. Words of more than MASK_CHARACTERS characters are left
+    to the model's encoder.
     """
     spark, table = documents.sparkSession, read_pieces(model_file)
     spark.sparkContext.addFile(model_file)
@@ -161,7 +199,8 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     used = numbered.where("words IS NOT NULL").select("chunk", F.posexplode("words").alias("number", "word"))
     short = used.select("word").where(F.length("word") <= MASK_CHARACTERS).distinct()
     long_word = F.when(F.col("ids").isNull(), F.col("word")).alias("long_word")
-    known = used.join(encode_words(short, table), "word", "left").select(F.col("chunk").alias("home"), "number", "ids", long_word)
+    encoded = (best_paths if unigram else merge_words)(short, table)
+    known = used.join(encoded, "word", "left").select(F.col("chunk").alias("home"), "number", "ids", long_word)
 
     def spell(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("number")

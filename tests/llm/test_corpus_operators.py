@@ -266,6 +266,40 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(documents, texts):
     assert all(zlib.crc32(r["text"].encode()) == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in rows)
 
 
+def _unigram_model(path: str) -> None:
+    """A small unigram model with byte pieces; its pieces and scores are made up for the test."""
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.trainer_spec.model_type = 1  # unigram
+    proto.trainer_spec.byte_fallback = True
+    proto.normalizer_spec.name = "identity"
+    proto.normalizer_spec.add_dummy_prefix = True
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    kinds = [("<unk>", 2), ("<s>", 3), ("</s>", 3), *((f"<0x{i:02X}>", 6) for i in range(256))]
+    letters = ["▁", *"abcdé"]
+    pairs = [a + b for a in letters for b in letters[1:]]
+    longer = ["▁▁", "▁abc", "abc", "bcd", "cab", "abcd", "▁dab", "dabcab"]
+    scored = [(piece, -1.0 - (i * 37 % 64) / 8 - len(piece) / 4) for i, piece in enumerate(letters + pairs + longer)]
+    for piece, kind in kinds:
+        proto.pieces.add(piece=piece, score=0.0, type=kind)
+    for piece, score in scored:
+        proto.pieces.add(piece=piece, score=score, type=1)
+    with open(path, "wb") as file:
+        file.write(proto.SerializeToString())
+
+
+def test_the_best_path_through_the_lattice_is_the_unigram_models(spark, scratch_dir):
+    file = os.path.join(scratch_dir, "unigram.model")
+    _unigram_model(file)
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    pick = random.Random(5)
+    texts = {i: "".join(pick.choices("abcdé zß😀", [9, 9, 9, 9, 3, 6, 1, 1, 1], k=i % 90)) for i in range(400)}
+    texts |= {400: None, 401: "", 402: "   ", 403: "abcd" * 40, 404: texts[77]}
+    encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), file, unigram=True)
+    want = {i: model.encode(text or "") for i, text in texts.items()}
+    assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == want
+    assert len({x for ids in want.values() for x in ids if x > 258}) > 30  # many pieces, not only letters
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "ann", "hi"), (1, 1, "bob", "<|im_end|>"), (1, 1, "bob", "<|im_end|>"), (1, None, None, None)]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
