@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterable, Iterator
 
@@ -24,6 +25,7 @@ from slotwatch.session import fresh_dir
 
 REVISIT_BYTES = 1000
 ARCHIVE_RECORDS = 5000
+ARCHIVE_BYTES = 256 << 20
 RANGE_CAPTURES = 50_000
 LINE = "\r\n"
 RECORD_END = LINE * 2
@@ -59,13 +61,15 @@ def _target(url: Column) -> Column:
     return F.regexp_replace(url, r"[\s\p{Cntrl}]", "%20")
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write pages (page_id, url, html) as gzip-compressed WARC files.
 
     Of pages with equal payloads of at least REVISIT_BYTES, the one with the
     largest page_id is stored, and the others are revisits of it. A NULL html is
     an empty payload; without a URL, the record has no target. The page's number
-    counts seconds for the capture date, as page tables keep no clock.
+    counts seconds for the capture date, as page tables keep no clock. An archive
+    holds up to ARCHIVE_RECORDS records, fewer if pages of mean size would then
+    take more than archive_bytes.
     """
     whole = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")
@@ -90,7 +94,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
     record = F.concat(header, F.lit(RECORD_END), http, F.when(revisit, "").otherwise(F.col("html")))
     writer = linked.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip")
-    writer.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    mean_bytes = whole.agg(F.avg("bytes")).first()[0] or 0
+    records = max(1, min(ARCHIVE_RECORDS, int(archive_bytes / (mean_bytes + 1))))
+    writer.option("maxRecordsPerFile", records).text(path)
 
 
 CAPTURE = pa.struct(
@@ -112,23 +118,24 @@ CAPTURE_SCHEMA = (
 )
 
 
-def read_records(archive: str, data: bytes) -> Iterator[tuple]:
-    """Captures of one archive, in the fields of CAPTURE; payloads are found by their stated length."""
+def read_records(archive: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
+    """Captures of one archive, in the fields of CAPTURE, read record by record; payloads are found by their stated length."""
     at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:head].decode().split(LINE)[1:])
-        end = head + 4 + int(fields["Content-Length"])
-        body = data.index(b"\r\n\r\n", head + 4) + 4
-        size = int(data[head + 4 : body].decode().split("Content-Length: ")[1])
+    while stream.readline():  # the version line
+        head = list(iter(stream.readline, b"\r\n"))
+        fields = dict(line.decode().removesuffix(LINE).split(": ", 1) for line in head)
+        content = stream.read(int(fields["Content-Length"]))
+        stream.read(len(RECORD_END))
+        body = content.index(b"\r\n\r\n") + 4
+        size = int(content[:body].decode().split("Content-Length: ")[1])
         kind, digest, refers_to = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
         if kind == "revisit":
             refers_to = _page_of(fields["WARC-Refers-To"])
         else:
-            size, digest = end - body, hashlib.sha1(data[body:end]).hexdigest()
+            size, digest = len(content) - body, hashlib.sha1(memoryview(content)[body:]).hexdigest()
         key = url_key(fields.get("WARC-Target-URI", ""))
         yield key, fields["WARC-Date"], _page_of(fields["WARC-Record-ID"]), kind, refers_to, size, digest, archive, at
-        at = end + 4
+        at += len(f"WARC/1.1{LINE}{LINE}") + sum(map(len, head)) + len(content) + len(RECORD_END)
 
 
 def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
@@ -182,7 +189,8 @@ def capture_histories(spark: SparkSession, path: str, bounds: list[tuple[str, st
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                run = sorted(read_records(archive.rsplit("/", 1)[-1], gzip.decompress(content.as_py())), key=lambda x: x[:3])
+                stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())))
+                run = sorted(read_records(archive.rsplit("/", 1)[-1], stream), key=lambda x: x[:3])
                 cuts = [0, *(bisect.bisect_left(run, bound, key=lambda x: x[:3]) for bound in bounds), len(run)]
                 parts = [(i, run[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 names = [field.name for field in CAPTURE]

@@ -3,6 +3,8 @@
 All texts, names, addresses and numbers are made up for the tests.
 """
 
+import gzip
+import hashlib
 import math
 import os
 import random
@@ -266,6 +268,21 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(documents, texts):
     assert all(zlib.crc32(r["text"].encode()) == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in rows)
 
 
+def test_archives_of_large_pages_hold_fewer_records(spark, scratch_dir):
+    html = {i: f"<p>{i}é</p>\r\n\r\n" * 300 for i in range(40)}
+    path = os.path.join(scratch_dir, "large")
+    frame = spark.createDataFrame([(i, f"http://a.b/{i}", x) for i, x in html.items()], "page_id long, url string, html string")
+    archives.write_archives(frame.coalesce(1), path, archive_bytes=20_000)
+    rows = archives.capture_histories(spark, path, []).collect()
+    assert {r["page_id"]: r["payload_digest"] for r in rows} == {i: hashlib.sha1(x.encode()).hexdigest() for i, x in html.items()}
+    held = {name: sorted(r["position"] for r in rows if r["archive"] == name) for name in {r["archive"] for r in rows}}
+    assert max(map(len, held.values())) <= 5 and all(places[0] == 0 for places in held.values())
+    for r in rows:  # a record starts at its stated position
+        with gzip.open(os.path.join(path, r["archive"])) as file:
+            file.seek(r["position"])
+            assert file.readline() == b"WARC/1.1\r\n"
+
+
 def _unigram_model(path: str) -> None:
     """A small unigram model with byte pieces; its pieces and scores are made up for the test."""
     proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
