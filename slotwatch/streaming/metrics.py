@@ -2,11 +2,12 @@
 
 Both logs are tagged and unioned before one event-time watermark is set, so
 a silent log cannot hold the other back. Streams cannot count distinct
-values, so the roll-up aggregates twice: per (bucket, log, user), then per
-bucket, where each first-level group is one user. State is one row per user
-per open bucket. In append mode a bucket is emitted once the watermark
-passes its end; rows behind the watermark are dropped (and can be listed
-with the late-rows report).
+values, so the roll-up aggregates twice: per (bucket, log, group of users) it
+collects the set of users, then per bucket it adds up the sizes of these sets,
+which share no user. State is at most USER_GROUPS rows per log and open bucket
+(and slice), with eight bytes for each user. In append mode a bucket is emitted
+once the watermark passes its end; rows behind the watermark are dropped (and
+can be listed with the late-rows report).
 
 The clock behind the watermark ignores rows whose device clock is ahead of
 their arrival; they count in their bucket like any other.
@@ -27,6 +28,7 @@ from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS
 
 WIDE_COLS = ("ts", "event_date", "hm", *FEED_METRICS, *MESSAGE_METRICS)
 STORED_COLS = ("ts", "event_date", "hm", "slot", *FEED_METRICS, *MESSAGE_METRICS)
+USER_GROUPS = 16
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,22 +75,23 @@ def closed_bucket_metrics(
     """Streaming wide metrics per bucket (and slice), emitted when the bucket closes."""
     events = with_steady_watermark(tagged_events(feed, messages, keys), delay)
     bucket = F.window("event_time", f"{bucket_minutes} minutes").alias("bucket")
-    per_user = events.groupBy(bucket, *keys, "log", "user_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    user_group = F.pmod(F.hash("user_id"), F.lit(USER_GROUPS)).alias("user_group")
+    per_group = events.groupBy(bucket, *keys, "log", user_group).agg(
+        F.collect_set("user_id").alias("users"),
+        F.count("user_id").alias("n"),
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "like").alias("likes"),
     )
     feed_row = F.col("log") == "feed"
     msg_row = F.col("log") == "messages"
-    known_user = F.col("user_id").isNotNull()
-    per_bucket = per_user.groupBy("bucket", *keys).agg(
+    per_bucket = per_group.groupBy("bucket", *keys).agg(
         F.bool_or(feed_row).alias("has_feed"),
         F.bool_or(msg_row).alias("has_msgs"),
-        F.count_if(feed_row & known_user).alias("feed_users"),
+        F.sum(F.when(feed_row, F.size("users")).otherwise(0)).alias("feed_users"),
         F.sum(F.when(feed_row, F.col("views")).otherwise(0)).alias("views"),
         F.sum(F.when(feed_row, F.col("likes")).otherwise(0)).alias("likes"),
-        F.count_if(msg_row & known_user).alias("msg_users"),
-        F.sum(F.when(msg_row & known_user, F.col("n")).otherwise(0)).alias("sent_msgs"),
+        F.sum(F.when(msg_row, F.size("users")).otherwise(0)).alias("msg_users"),
+        F.sum(F.when(msg_row, F.col("n")).otherwise(0)).alias("sent_msgs"),
     )
     ts = F.col("bucket.start").cast("timestamp_ntz")
     on_feed, on_msgs = F.col("has_feed"), F.col("has_msgs")

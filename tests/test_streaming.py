@@ -122,3 +122,19 @@ def test_stream_ingest_drops_repeats_across_batches(spark, scratch_dir):
     assert _rows(clean.select(*feed.columns)) == _rows(feed.where("time <= received_at").distinct())
     set_aside = spark.read.parquet(quarantine).select("reason", "user_id").collect()
     assert [tuple(r) for r in set_aside] == [("clock_ahead", 999)]
+
+
+def test_the_metric_stream_keeps_few_state_rows_for_many_users(spark, scratch_dir):
+    views = [("2024-03-01 10:05", u, "view") for u in range(3000)] + [("2024-03-01 10:06", None, "view")]
+    feed = feed_df(spark, views + [("2024-02-28 08:01", 7, "view"), ("2024-03-01 10:07", 5, "like"), ("2024-03-01 12:00", 1, "view")])
+    folders = [os.path.join(scratch_dir, name) for name in ("f", "m", "t", "c")]
+    later = feed_df(spark, [("2024-03-02 12:00", 1, "view")])
+    feed.coalesce(1).write.parquet(folders[0])
+    message_df(spark, [("2024-03-01 10:05", u) for u in (1, 1, None)]).coalesce(1).write.parquet(folders[1])
+    stream_metrics_to_table(spark, *folders, delay="1 day")
+    state = [spark.read.format("statestore").option("operatorId", i).load(folders[3]).count() for i in (0, 1)]
+    assert 0 < sum(state) < 100
+    later.coalesce(1).write.mode("append").parquet(folders[0])
+    out = stream_metrics_to_table(spark, *folders, delay="1 day")
+    first = out.where("hm = '10:00'").select("feed_users", "views", "likes", "msg_users", "sent_msgs").collect()
+    assert [tuple(r) for r in first] == [(3000, 3001, 1, 1, 2)]
