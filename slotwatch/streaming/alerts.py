@@ -29,16 +29,17 @@ def score_closed_buckets(
     """Store a batch of closed buckets, score them against stored history, append alerts.
 
     The history table is partitioned by date; only the batch's dates and the lookback before them are read.
+    The buckets to score are read from there too: a query on the batch itself would run with
+    the stream's fixed number of tasks for every shuffle, one on the table takes as many as its rows need.
     """
     first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
     on_batch_dates = F.col("event_date").between(F.lit(first), F.lit(last))
     append_unique(spark, batch.select(*STORED_COLS), history_table, ("ts",), on_batch_dates, "event_date")
     in_reach = F.col("event_date").between(F.lit(first - dt.timedelta(days=settings.lookback_days)), F.lit(last))
-    history = rollup.to_long(spark.read.parquet(history_table).where(in_reach).select(*STORED_COLS))
+    stored = spark.read.parquet(history_table).where(in_reach).select(*STORED_COLS)
+    history, closed = rollup.to_long(stored), rollup.to_long(stored.join(batch.select("ts"), "ts", "left_semi"))
     scored_at = F.timestamp_add("MINUTE", F.lit(settings.bucket_minutes), F.col("ts"))
-    targets = rollup.to_long(batch.select(*STORED_COLS)).withColumn(
-        "history_from", F.date_sub(F.to_date(scored_at), settings.lookback_days)
-    )
+    targets = closed.withColumn("history_from", F.date_sub(F.to_date(scored_at), settings.lookback_days))
     alerts = scoring.alert_rows(scoring.score(history, targets, (), settings)).select(*ALERT_COLS)
     append_unique(spark, alerts, outbox, ("ts", "metric"), F.col("ts") >= F.lit(first).cast("timestamp_ntz"))
 
@@ -60,7 +61,7 @@ def stream_alerts_to_outbox(
     closed = closed_bucket_metrics(feed, msgs, delay, settings.bucket_minutes)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.repartition(1).persist()  # few rows, spread over all parts of the stream's state
         if not batch.isEmpty():
             score_closed_buckets(spark, batch, history_table, outbox, settings)
         batch.unpersist()

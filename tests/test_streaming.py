@@ -83,6 +83,18 @@ def test_stream_alerts_equal_replay(spark, scratch_dir):
     assert _rows(out.select(*cols)) == _rows(want.select(*cols))
 
 
+def test_streamed_alerts_are_stored_in_few_files(spark, scratch_dir):
+    """However many parts the stream's state has, a batch adds a file for each date and one for its alerts."""
+    feed, msgs = _logs(spark)
+    folders = [os.path.join(scratch_dir, name) for name in ("f", "m", "h", "o", "c")]
+    _stage(feed, folders[0], 1)
+    _stage(msgs, folders[1], 1)
+    assert stream_alerts_to_outbox(spark, *folders, delay="1 hour").count() > 1
+    stored = spark.read.parquet(folders[2])
+    assert len(stored.inputFiles()) == stored.select("event_date").distinct().count()
+    assert len(spark.read.parquet(folders[3]).inputFiles()) == 1
+
+
 def test_streamed_forecasts_equal_the_batch_fit_across_a_restart(spark, scratch_dir):
     """Six-hour buckets, four to a season; the second log's silence for a bucket starts its series afresh."""
     start, feed, msgs = dt.datetime(2024, 3, 1), [], []
