@@ -20,7 +20,7 @@ from slotwatch.plans.replay import ALERT_COLS
 from slotwatch.settings import DetectorSettings
 from slotwatch.sinks.tables import append_unique, read_if_exists
 from slotwatch.sources import schemas
-from slotwatch.streaming.metrics import STORED_COLS, closed_bucket_metrics, read_log_stream
+from slotwatch.streaming.metrics import STORED_COLS, closed_bucket_metrics, read_log_stream, start_stream
 
 
 def score_closed_buckets(
@@ -66,13 +66,8 @@ def stream_alerts_to_outbox(
             score_closed_buckets(spark, batch, history_table, outbox, settings)
         batch.unpersist()
 
-    query = (
-        closed.writeStream.outputMode("append")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = closed.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    query = start_stream(spark, writer)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -78,11 +78,7 @@ def stream_forecast_to_table(
     forecasts = series.groupBy("metric").transformWithStateInPandas(
         BucketForecaster(bucket_minutes, alpha, gamma), FORECAST_SCHEMA, outputMode="append", timeMode="none"
     )
-    usual = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store that keeps this kind of state
-    try:
-        run_to_table(forecasts, table, checkpoint, partition_col=None)
-    finally:
-        spark.conf.set(STATE_STORE, usual)
+    only_store = {STATE_STORE: ROCKSDB}  # others don't keep this kind of state
+    run_to_table(forecasts, table, checkpoint, partition_col=None, settings=only_store)
     stored = spark.read.schema(FORECAST_SCHEMA).parquet(table)
     return stored.withColumn("ts", F.col("ts").cast("timestamp_ntz")).select("metric", "ts", "actual", "forecast")

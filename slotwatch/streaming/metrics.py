@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotwatch.functions.buckets import hm_label, slot_of
 from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS
@@ -29,6 +30,7 @@ from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS
 WIDE_COLS = ("ts", "event_date", "hm", *FEED_METRICS, *MESSAGE_METRICS)
 STORED_COLS = ("ts", "event_date", "hm", "slot", *FEED_METRICS, *MESSAGE_METRICS)
 USER_GROUPS = 16
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,12 +112,33 @@ def closed_bucket_metrics(
     )
 
 
-def run_to_table(stream: DataFrame, table: str, checkpoint: str, partition_col: str | None = "event_date") -> None:
+def start_stream(spark: SparkSession, writer: DataStreamWriter, table: str | None = None, settings: dict[str, str] = {}) -> StreamingQuery:
+    """Start a stream over everything available, its state in no more parts than the cluster has cores.
+
+    Every batch opens and commits each part of the state, also those without rows.
+    The session's number of shuffle tasks suits whole tables; as a number of parts, it
+    would cost more time than the rows. A restart keeps the number in its checkpoint.
+
+    A stream takes over the session's settings when it starts, so they, and any given here, are set back at once.
+    """
+    parts = min(int(spark.conf.get(SHUFFLE_TASKS)), spark.sparkContext.defaultParallelism)
+    settings = {SHUFFLE_TASKS: str(parts)} | settings
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.trigger(availableNow=True).start(table)
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
+def run_to_table(stream: DataFrame, table: str, checkpoint: str, partition_col: str | None = "event_date", settings: dict[str, str] = {}) -> None:
     """Append the stream to a Parquet table (exactly once via the checkpoint) until the input is consumed."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_col:
         writer = writer.partitionBy(partition_col)
-    query = writer.trigger(availableNow=True).start(table)
+    query = start_stream(stream.sparkSession, writer, table, settings)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

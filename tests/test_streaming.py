@@ -150,3 +150,19 @@ def test_the_metric_stream_keeps_few_state_rows_for_many_users(spark, scratch_di
     out = stream_metrics_to_table(spark, *folders, delay="1 day")
     first = out.where("hm = '10:00'").select("feed_users", "views", "likes", "msg_users", "sent_msgs").collect()
     assert [tuple(r) for r in first] == [(3000, 3001, 1, 1, 2)]
+
+
+def test_the_state_of_a_stream_has_no_more_parts_than_the_cluster_has_cores(spark, scratch_dir):
+    feed, msgs = _logs(spark)
+    folders = [os.path.join(scratch_dir, name) for name in ("f", "m", "t", "c")]
+    feed.coalesce(1).write.parquet(folders[0])
+    msgs.coalesce(1).write.parquet(folders[1])
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        stream_forecast_to_table(spark, *folders, delay="1 hour", bucket_minutes=360)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = spark.read.format("state-metadata").load(folders[3])
+    assert {r.numPartitions for r in state.collect()} == {cores}
