@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotwatch.plans.ingest import quarantined_rows, reject_reason
 from slotwatch.sources import schemas
-from slotwatch.streaming.metrics import read_log_stream
+from slotwatch.streaming.metrics import read_log_stream, start_stream
 
 SCHEMAS = {"feed": schemas.FEED_ACTIONS, "messages": schemas.MESSAGE_ACTIONS}
 
@@ -40,24 +40,13 @@ def stream_ingest(
     """Run both ingest queries over everything available; return the clean table."""
     schema = SCHEMAS[log]
     raw = read_log_stream(spark, source_dir, schema, max_files_per_trigger)
-    clean = (
-        clean_stream(raw, log, dedup_delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("event_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/clean")
-        .trigger(availableNow=True)
-        .start(clean_table)
-    )
-    bad = (
-        quarantined_rows(raw, log)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(availableNow=True)
-        .start(quarantine_table)
-    )
-    for q in (clean, bad):
+    clean = clean_stream(raw, log, dedup_delay).writeStream.format("parquet").outputMode("append").partitionBy("event_date")
+    bad = quarantined_rows(raw, log).writeStream.format("parquet").outputMode("append")
+    started = [
+        start_stream(spark, clean.option("checkpointLocation", f"{checkpoint_dir}/clean"), clean_table),
+        start_stream(spark, bad.option("checkpointLocation", f"{checkpoint_dir}/quarantine"), quarantine_table),
+    ]
+    for q in started:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()

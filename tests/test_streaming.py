@@ -1,5 +1,6 @@
 """Streaming jobs against the batch jobs on small hand-built logs (invented rows)."""
 
+import contextlib
 import datetime as dt
 import os
 
@@ -152,17 +153,35 @@ def test_the_metric_stream_keeps_few_state_rows_for_many_users(spark, scratch_di
     assert [tuple(r) for r in first] == [(3000, 3001, 1, 1, 2)]
 
 
-def test_the_state_of_a_stream_has_no_more_parts_than_the_cluster_has_cores(spark, scratch_dir):
+@contextlib.contextmanager
+def _many_shuffle_tasks(spark):
+    """Three shuffle tasks a core; a stream started meanwhile must leave the setting as it is."""
+    usual, many = spark.conf.get("spark.sql.shuffle.partitions"), str(3 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        yield
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def _state_parts(spark, checkpoint):
+    return {r.numPartitions for r in spark.read.format("state-metadata").load(checkpoint).collect()}
+
+
+def test_the_state_of_forecasts_has_no_more_parts_than_the_cluster_has_cores(spark, scratch_dir):
     feed, msgs = _logs(spark)
     folders = [os.path.join(scratch_dir, name) for name in ("f", "m", "t", "c")]
     feed.coalesce(1).write.parquet(folders[0])
     msgs.coalesce(1).write.parquet(folders[1])
-    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
-    try:
+    with _many_shuffle_tasks(spark):
         stream_forecast_to_table(spark, *folders, delay="1 hour", bucket_minutes=360)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
-    state = spark.read.format("state-metadata").load(folders[3])
-    assert {r.numPartitions for r in state.collect()} == {cores}
+    assert _state_parts(spark, folders[3]) == {spark.sparkContext.defaultParallelism}
+
+
+def test_the_state_of_ingest_has_no_more_parts_than_the_cluster_has_cores(spark, scratch_dir):
+    folders = [os.path.join(scratch_dir, name) for name in ("in", "clean", "q", "c")]
+    _logs(spark)[0].coalesce(1).write.parquet(folders[0])
+    with _many_shuffle_tasks(spark):
+        stream_ingest(spark, folders[0], "feed", *folders[1:])
+    assert _state_parts(spark, os.path.join(folders[3], "clean")) == {spark.sparkContext.defaultParallelism}
