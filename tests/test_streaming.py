@@ -15,7 +15,7 @@ from slotwatch.streaming.alerts import stream_alerts_to_outbox
 from slotwatch.settings import METRICS
 from slotwatch.streaming.forecast import stream_forecast_to_table
 from slotwatch.streaming.ingest import stream_ingest
-from slotwatch.streaming.metrics import stream_metrics_to_table
+from slotwatch.streaming.metrics import stream_metrics_to_table, stream_slice_metrics_to_table
 
 
 def _logs(spark):
@@ -185,3 +185,11 @@ def test_the_state_of_ingest_has_no_more_parts_than_the_cluster_has_cores(spark,
     with _many_shuffle_tasks(spark):
         stream_ingest(spark, folders[0], "feed", *folders[1:])
     assert _state_parts(spark, os.path.join(folders[3], "clean")) == {spark.sparkContext.defaultParallelism}
+
+
+def test_the_state_of_slice_metrics_has_no_more_parts_than_the_cluster_has_cores(spark, scratch_dir):
+    folders = [os.path.join(scratch_dir, name) for name in ("f", "t", "c")]
+    _logs(spark)[0].coalesce(1).write.parquet(folders[0])
+    with _many_shuffle_tasks(spark):
+        stream_slice_metrics_to_table(spark, *folders, delay="1 hour")
+    assert _state_parts(spark, folders[2]) == {spark.sparkContext.defaultParallelism}
