@@ -268,6 +268,21 @@ def test_piece_ids_are_the_models_and_decode_to_the_text(documents, texts):
     assert all(zlib.crc32(r["text"].encode()) == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in rows)
 
 
+def test_encoding_keeps_nothing_on_disk(spark, monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    pick = random.Random(3)
+    texts = {i: " ".join("".join(pick.choices("abcdehinorst", k=9)) for _ in range(50)) for i in range(200)}
+    monkeypatch.setattr(pieces, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(pieces, "LATTICE_WORDS", 30)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    files = set(frame.inputFiles())
+    encoded = pieces.encode(frame, file)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and set(encoded.inputFiles()) == files  # neither shuffled nor stored
+    assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: model.encode(text) for i, text in texts.items()}
+
+
 def test_archives_of_large_pages_hold_fewer_records(spark, scratch_dir):
     html = {i: f"<p>{i}é</p>\r\n\r\n" * 300 for i in range(40)}
     path = os.path.join(scratch_dir, "large")
