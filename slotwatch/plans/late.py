@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from slotwatch.functions.buckets import bucket_start
 from slotwatch.operators import rollup, scoring
 from slotwatch.plans.replay import Replay
-from slotwatch.plans.versions import bucket_versions
+from slotwatch.plans.versions import bucket_versions, counted_logs
 from slotwatch.session import shared
 from slotwatch.settings import FEED_METRICS, MESSAGE_METRICS
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
@@ -107,7 +107,8 @@ def seen_alerts(replay: Replay, versions: DataFrame) -> DataFrame:
 def late_alert_changes(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Alerts sent but not justified by today's rows ('dropped'), missed ('added') or reported differently ('changed')."""
     replay = Replay(spark, data_dir, start, end)
-    versions = shared(bucket_versions(replay.feed, replay.messages, replay.settings.bucket_minutes))
+    bucket_minutes = replay.settings.bucket_minutes
+    versions = shared(bucket_versions(*counted_logs(replay.feed, replay.messages, bucket_minutes), bucket_minutes))
     seen = seen_alerts(replay, versions).select(
         "ts", "metric", F.col("value").alias("seen_value"), F.col("detector").alias("seen_detector"),
         F.col("side").alias("seen_side"), F.lit(True).alias("in_seen"),

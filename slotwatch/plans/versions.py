metric_versions: count the logs once for all loads

Symptom: Every load scanned both logs twice, once to find the dates it touches and once to count them, so four loads and the search for their cut-offs made nine scans.
Evidence: On 5 million rows of input, 45,339,363 rows were read, with 329 CPU seconds a GB and 137 MB shuffled.
Fix: The logs are counted once by bucket, check and cut-off; each load finds its dates and builds its versions from these counts. A single load_versions call still reads only the dates it touches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 747 s, shuffle 1.98 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 1.56 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 3739 -> 2069 s, shuffle 11.56 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 31.74 -> 9.31 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1030 -> 681 s, shuffle 1.68 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 1.55 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 201 -> 336 MB.

@@ -15,40 +15,52 @@ from pyspark.sql import functions as F
 
 from slotwatch.functions.buckets import bucket_start, hm_label, parse_moment, slot_of
 from slotwatch.plans.history import default_cutoffs, on_dates, received_before, touched_dates
-from slotwatch.session import fresh_dir
+from slotwatch.session import fresh_dir, shared
 from slotwatch.settings import METRICS
 from slotwatch.sinks.tables import read_if_exists, replace_partitions
 from slotwatch.sources.logs import read_feed_actions, read_message_actions
 
+TOTALS = ("feed_rows", "feed_users", "views", "likes", "message_rows", "msg_users", "sent_msgs")
 
-def bucket_versions(feed: DataFrame, messages: DataFrame, bucket_minutes: int = 15) -> DataFrame:
-    """The six metrics of every bucket in versions (valid_from, valid_to; NULL = the last one).
 
-    Both logs are counted once, by bucket and first check that sees the row; running
-    totals over these checks then give what each of them saw. A user counts from the
-    first check that sees one of the user's rows.
+def counted_logs(feed: DataFrame, messages: DataFrame, bucket_minutes: int = 15, cutoffs: Sequence[dt.datetime] = ()) -> list[DataFrame]:
+    """Each log counted by bucket (`time` is its start) and first check that sees the row.
+
+    A user counts from the first check that sees one of the user's rows. Ascending
+    cut-offs divide the counts further: `received_at` is then the last moment before the
+    first cut-off after the row, so that counts can be picked up to any cut-off, as rows
+    can. Rows received after the last one are left out.
     """
     closes = F.timestamp_add("MINUTE", F.lit(bucket_minutes), bucket_start("time", bucket_minutes))
     next_check = F.timestamp_add("MINUTE", F.lit(bucket_minutes), bucket_start("received_at", bucket_minutes))
+    moments = [(F.lit(c).cast("timestamp_ntz"), F.lit(c - dt.timedelta(microseconds=1)).cast("timestamp_ntz")) for c in cutoffs]
+    taken_in = F.coalesce(*[F.when(F.col("received_at") < c, before) for c, before in moments], F.lit(None).cast("timestamp_ntz"))
+    keys = {"time": bucket_start("time", bucket_minutes), "seen": F.greatest(closes, next_check), "received_at": taken_in}
 
     def counted(log: DataFrame, name: str, users: str, counts: dict) -> DataFrame:
-        rows = log.where(F.col("time").isNotNull()).withColumns(
-            {"ts": bucket_start("time", bucket_minutes), "seen": F.greatest(closes, next_check)}
-        )
+        log = received_before(log, cutoffs[-1]) if cutoffs else log
+        rows = log.where(F.col("time").isNotNull()).withColumns(keys)
         # one row per user, bucket and check first, so that a busy user's rows are added up before they are shuffled
-        per_user = rows.groupBy("ts", "user_id", "seen").agg(F.count("*").alias(name), *[c.alias(n) for n, c in counts.items()])
-        first = F.row_number().over(Window.partitionBy("ts", "user_id").orderBy("seen")) == 1
+        per_user = rows.groupBy("user_id", *keys).agg(F.count("*").alias(name), *[c.alias(n) for n, c in counts.items()])
+        first = F.row_number().over(Window.partitionBy("time", "user_id").orderBy("seen", "received_at")) == 1
         new_user = per_user.withColumn(users, (first & F.col("user_id").isNotNull()).cast("long"))
-        return new_user.groupBy("ts", "seen").agg(*[F.sum(c).alias(c) for c in (name, users, *counts)])
+        return new_user.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (name, users, *counts)])
 
-    feed_counts = counted(
-        feed, "feed_rows", "feed_users", {"views": F.count_if(F.col("action") == "view"), "likes": F.count_if(F.col("action") == "like")}
-    )
-    message_counts = counted(messages, "message_rows", "msg_users", {"sent_msgs": F.count("user_id")})
-    totals = ["feed_rows", "feed_users", "views", "likes", "message_rows", "msg_users", "sent_msgs"]
-    added = feed_counts.unionByName(message_counts, True).groupBy("ts", "seen").agg(*[F.sum(c).alias(c) for c in totals])
+    views, likes = (F.count_if(F.col("action") == action) for action in ("view", "like"))
+    return [
+        counted(feed, "feed_rows", "feed_users", {"views": views, "likes": likes}),
+        counted(messages, "message_rows", "msg_users", {"sent_msgs": F.count("user_id")}),
+    ]
+
+
+def bucket_versions(feed: DataFrame, messages: DataFrame, bucket_minutes: int = 15) -> DataFrame:
+    """The six metrics of every bucket in versions (valid_from, valid_to; NULL = the last one), from counted logs.
+
+    Running totals over the checks give what each of them saw.
+    """
+    added = feed.unionByName(messages, True).groupBy(F.col("time").alias("ts"), "seen").agg(*[F.sum(c).alias(c) for c in TOTALS])
     checks = Window.partitionBy("ts").orderBy("seen")
-    so_far = added.select("ts", "seen", *[F.coalesce(F.sum(c).over(checks), F.lit(0)).alias(c) for c in totals])
+    so_far = added.select("ts", "seen", *[F.coalesce(F.sum(c).over(checks), F.lit(0)).alias(c) for c in TOTALS])
 
     ctr = F.try_divide(F.col("likes") * 100.0, F.col("views").cast("double"))
     values = {m: F.when(F.col("message_rows" if m in ("msg_users", "sent_msgs") else "feed_rows") > 0, ctr if m == "ctr" else F.col(m)) for m in METRICS}
@@ -69,30 +81,49 @@ def bucket_versions(feed: DataFrame, messages: DataFrame, bucket_minutes: int =
 VERSION_COLS = ("ts", "valid_from", "valid_to", *METRICS)
 
 
-def load_versions(spark: SparkSession, data_dir: str, table: str, received_from=None, received_to=None) -> None:
+def loaded_until(spark: SparkSession, table: str) -> dt.datetime | None:
+    """The end of the newest load that a table of versions has taken in."""
+    loaded = read_if_exists(spark, loads_of(table))
+    return loaded.agg(F.max("received_to")).first()[0] if loaded is not None else None
+
+
+def loads_of(table: str) -> str:
+    return table.rstrip("/") + "_loaded"
+
+
+def load_versions(
+    spark: SparkSession, data_dir: str, table: str, received_from=None, received_to=None, counted: Sequence[DataFrame] | None = None
+) -> None:
     """Take the rows received in [received_from, received_to) into the table of versions.
 
     Only dates with such rows are read and written again. The end of the newest
     load is noted beside the table, so that repeating an older load takes nothing back.
+
+    Several loads can share the counted logs, if each load's end and the newest one noted are among their cut-offs.
     """
-    note = table.rstrip("/") + "_loaded"
-    feed, messages = read_feed_actions(spark, data_dir), read_message_actions(spark, data_dir)
+    logs = counted or (read_feed_actions(spark, data_dir), read_message_actions(spark, data_dir))
     end = parse_moment(received_to) if received_to is not None else dt.datetime(9999, 1, 1)
-    loaded = read_if_exists(spark, note)
-    known = loaded.agg(F.max("received_to")).first()[0] if loaded is not None else None
-    dates = touched_dates(feed, messages, received_from, end)
+    known = loaded_until(spark, table)
+    dates = touched_dates(*logs, received_from, end)
     newest = max(end, known) if known else end
-    rows = [received_before(log.where(on_dates(dates)), newest) for log in (feed, messages)]
-    versions = bucket_versions(*rows).select(*VERSION_COLS, "event_date")
+    arrived = [received_before(log.where(on_dates(dates)), newest) for log in logs]
+    versions = bucket_versions(*(arrived if counted else counted_logs(*arrived))).select(*VERSION_COLS, "event_date")
     replace_partitions(versions.hint("rebalance", "event_date"), table)
     if newest != known:
-        spark.createDataFrame([(newest,)], "received_to timestamp_ntz").coalesce(1).write.mode("append").parquet(note)
+        spark.createDataFrame([(newest,)], "received_to timestamp_ntz").coalesce(1).write.mode("append").parquet(loads_of(table))
 
 
 def metric_versions(spark: SparkSession, data_dir: str, cutoffs: Sequence | None = None, table: str | None = None) -> DataFrame:
-    """Load the logs by arrival, one load up to each cut-off, and return the table of versions."""
+    """Load the logs by arrival, one load up to each cut-off, and return the table of versions.
+
+    The logs are counted once for all loads; the counts grow with the buckets and the checks that saw late rows, not with the users.
+    """
     path = table or fresh_dir(spark, "metric_versions")
     cutoffs = sorted(map(parse_moment, cutoffs)) if cutoffs is not None else default_cutoffs(spark, data_dir)
+    known = loaded_until(spark, path)
+    ends = sorted({*cutoffs, known} - {None})
+    logs = counted_logs(read_feed_actions(spark, data_dir), read_message_actions(spark, data_dir), cutoffs=ends)
+    counted = [shared(log) for log in logs]
     for since, cutoff in zip([None, *cutoffs], cutoffs):
-        load_versions(spark, data_dir, path, since, cutoff)
+        load_versions(spark, data_dir, path, since, cutoff, counted)
     return spark.read.parquet(path).select(*VERSION_COLS)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from builders import feed_df, message_df
 from slotwatch.operators import forecast as smoothing
 from slotwatch.operators import rollup
 from slotwatch.plans import delivery, history, ingest, metrics, replay, versions
@@ -97,6 +98,30 @@ def test_versions_show_what_each_check_saw(spark, small_dir, scratch_dir):
         assert _rows(seen.select("ts", *versions.METRICS)) == _rows(closed.select("ts", *versions.METRICS))
 
 
+def test_loads_that_share_one_reading_of_the_logs_equal_separate_ones(spark, scratch_dir, monkeypatch):
+    """Two cut-offs fall between the same two checks; users come again after a cut-off; some values are missing (made-up rows)."""
+    feed = [
+        ("2024-03-01 10:01", 1, "view", "2024-03-01 10:02"), ("2024-03-01 10:01", 1, "view", "2024-03-01 10:02"),
+        ("2024-03-01 10:03", 1, "like", "2024-03-01 10:21"), ("2024-03-01 10:04", 2, "view", "2024-03-01 10:26"),
+        ("2024-03-01 10:05", 2, None, "2024-03-01 10:29"), ("2024-03-01 10:06", None, "view", "2024-03-02 09:00"),
+        ("2024-03-02 10:06", 3, "view", "2024-03-02 09:00"), (None, 4, "view", "2024-03-02 09:00"), ("2024-03-02 11:00", 5, "like", "2024-03-03 00:00"),
+    ]
+    messages = [("2024-03-01 10:01", 1, "2024-03-01 10:24"), ("2024-03-01 10:02", None, "2024-03-01 10:28"), ("2024-03-02 10:00", 1)]
+    feed_df(spark, feed).write.parquet(os.path.join(scratch_dir, "feed_actions.parquet"))
+    message_df(spark, messages).write.parquet(os.path.join(scratch_dir, "message_actions.parquet"))
+    cutoffs = [dt.datetime(2024, 3, 1, 10, 22), dt.datetime(2024, 3, 1, 10, 27), dt.datetime(2024, 3, 2, 12)]
+    together, apart = (os.path.join(scratch_dir, name) for name in ("together", "apart"))
+    readings, read = [], versions.read_feed_actions
+    for i, cutoff in enumerate(cutoffs):
+        versions.load_versions(spark, scratch_dir, apart, cutoffs[i - 1] if i else None, cutoff)
+        with monkeypatch.context() as patched:
+            patched.setattr(versions, "read_feed_actions", lambda *a: readings.append(a) or read(*a))
+            got = _rows(versions.metric_versions(spark, scratch_dir, cutoffs[: i + 1], together))
+        assert got == _rows(spark.read.parquet(apart).select(*versions.VERSION_COLS))
+        assert len(readings) == i + 1
+    assert _rows(versions.metric_versions(spark, scratch_dir, cutoffs[:1], together)) == got  # an older load again
+
+
 def test_backfill_resumes_without_redoing_dates(spark, small_dir, scratch_dir):
     table = os.path.join(scratch_dir, "backfill")
     part = _rows(history.alert_history_backfill(spark, small_dir, "2024-12-01", "2024-12-20", table, batch_days=10))
