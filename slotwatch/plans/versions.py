metric_versions: find each user's first check without a sort

Symptom: Counting all loads at once shuffled every user's rows twice and sorted them, and one task held more memory than when each load was counted alone.
Evidence: On 50 million rows, a fifth of them one user's, a task held up to 436 MB (201 MB with separate loads), 1,131 MB were shuffled and 352 CPU seconds used.
Fix: A user's first check is the least of the user's checks in a bucket, from one plain grouping; rows are counted by bucket and check beside it. Shuffle tasks are no longer merged for this step, so their number keeps a task's memory down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 747 s, shuffle 1.98 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 1.56 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 3739 -> 2069 s, shuffle 11.56 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 31.74 -> 9.31 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1030 -> 681 s, shuffle 1.68 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 1.55 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 201 -> 336 MB.

@@ -40,11 +40,10 @@ def counted_logs(feed: DataFrame, messages: DataFrame, bucket_minutes: int = 15,
     def counted(log: DataFrame, name: str, users: str, counts: dict) -> DataFrame:
         log = received_before(log, cutoffs[-1]) if cutoffs else log
         rows = log.where(F.col("time").isNotNull()).withColumns(keys)
-        # one row per user, bucket and check first, so that a busy user's rows are added up before they are shuffled
-        per_user = rows.groupBy("user_id", *keys).agg(F.count("*").alias(name), *[c.alias(n) for n, c in counts.items()])
-        first = F.row_number().over(Window.partitionBy("time", "user_id").orderBy("seen", "received_at")) == 1
-        new_user = per_user.withColumn(users, (first & F.col("user_id").isNotNull()).cast("long"))
-        return new_user.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (name, users, *counts)])
+        added = rows.groupBy(*keys).agg(F.count("*").alias(name), *[c.alias(n) for n, c in counts.items()])
+        # neither falls from one arrival to the next, so the least of each belong to the user's first row
+        first = rows.where(F.col("user_id").isNotNull()).groupBy("time", "user_id").agg(*[F.min(c).alias(c) for c in ("seen", "received_at")])
+        return added.unionByName(first.groupBy(*keys).agg(F.count("*").alias(users)), True)
 
     views, likes = (F.count_if(F.col("action") == action) for action in ("view", "like"))
     return [
@@ -123,7 +122,7 @@ def metric_versions(spark: SparkSession, data_dir: str, cutoffs: Sequence | None
     known = loaded_until(spark, path)
     ends = sorted({*cutoffs, known} - {None})
     logs = counted_logs(read_feed_actions(spark, data_dir), read_message_actions(spark, data_dir), cutoffs=ends)
-    counted = [shared(log) for log in logs]
+    counted = [shared(log, every_task=True) for log in logs]
     for since, cutoff in zip([None, *cutoffs], cutoffs):
         load_versions(spark, data_dir, path, since, cutoff, counted)
     return spark.read.parquet(path).select(*VERSION_COLS)

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+MERGE_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -32,14 +34,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def shared(df: DataFrame) -> DataFrame:
+def shared(df: DataFrame, every_task: bool = False) -> DataFrame:
     """Materialise a small intermediate table that several branches read.
 
     A reliable checkpoint in the shared folder: computed once, read by every
     branch (self-joins included), and recoverable after losing an executor.
+
+    Spark merges shuffle tasks until there is about one a core. With `every_task` it
+    keeps them all, so that each needs less memory where a small table sums up a large one.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if not every_task:
+        return df.checkpoint(eager=True)
+    usual = spark.conf.get(MERGE_TASKS)
+    try:
+        spark.conf.set(MERGE_TASKS, "false")
+        return df.checkpoint(eager=True).coalesce(spark.sparkContext.defaultParallelism)
+    finally:
+        spark.conf.set(MERGE_TASKS, usual)
 
 
 def build_session(app: str = "slotwatch", cores: str = "*", partitions: int = 8) -> SparkSession:

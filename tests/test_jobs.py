@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import feed_df, message_df
+from slotwatch import session
 from slotwatch.operators import forecast as smoothing
 from slotwatch.operators import rollup
 from slotwatch.plans import delivery, history, ingest, metrics, replay, versions
@@ -122,6 +123,24 @@ def test_loads_that_share_one_reading_of_the_logs_equal_separate_ones(spark, scr
     assert _rows(versions.metric_versions(spark, scratch_dir, cutoffs[:1], together)) == got  # an older load again
 
 
+def test_a_user_counts_from_the_first_check_without_a_sort(spark):
+    """The second user's like has no arrival, so it is seen as soon as the bucket closes (made-up rows)."""
+    arrivals = [(1, "view", "10:40"), (1, "view", "10:20"), (None, "view", "10:20"), (2, "like", "10:40"), (2, "view", "10:40")]
+    feed = feed_df(spark, [("2024-03-01 10:01", user, action, f"2024-03-01 {at}") for user, action, at in arrivals])
+    feed = feed.withColumn("received_at", F.when(F.col("action") == "view", F.col("received_at")))
+    counted = versions.counted_logs(feed, message_df(spark, []))[0]
+    assert "Window" not in counted._jdf.queryExecution().executedPlan().toString()
+    users = counted.groupBy(F.date_format("seen", "HH:mm")).agg(F.sum("feed_rows"), F.sum("feed_users"))
+    assert _rows(users) == [("10:15", 1, 1), ("10:30", 2, 1), ("10:45", 2, None)]
+
+
+def test_a_table_stored_with_every_task_leaves_the_setting_as_it_was(spark):
+    usual = spark.conf.get(session.MERGE_TASKS)
+    stored = session.shared(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), every_task=True)
+    assert sum(r["count"] for r in stored.collect()) == 100
+    assert spark.conf.get(session.MERGE_TASKS) == usual
+
+
 def test_backfill_resumes_without_redoing_dates(spark, small_dir, scratch_dir):
     table = os.path.join(scratch_dir, "backfill")
     part = _rows(history.alert_history_backfill(spark, small_dir, "2024-12-01", "2024-12-20", table, batch_days=10))
